@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pollwise.operators import decode as dec
 from pollwise.operators import tallies as tal
 from pollwise.operators.joins import require_unique
-from pollwise.plans.common import roster, vote_records
+from pollwise.plans.common import DECODED_VOTES_SQL, roster, vote_records
 from pollwise.session import ensure_utc
 from pollwise.sources.tables import VOTE_MESSAGES, distinct_records, read_table
 
@@ -83,3 +83,36 @@ def unmatched_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records matching no roster candidate, as one count."""
     enriched = _enriched(spark, tables_dir, ["voted_to"])
     return enriched.where(F.col("candidate_id").isNull()).agg(F.count(F.lit(1)).alias("unmatched_votes"))
+
+
+# --- The same results in plain SQL (DuckDB), used to check the plans. ------
+
+_W = "WITH " + DECODED_VOTES_SQL + " "
+
+DECODED_VOTES_SQL_RESULT = _W + (
+    "SELECT log_partition, log_offset, msg_timestamp, id, title, firstName, lastName, gender, age, "
+    "city, state, country, postal_code, voter_photo_url, voted_to, vote_timestamp FROM votes"
+)
+
+ENRICHED_VOTES_SQL = _W + (
+    "SELECT v.log_partition, v.log_offset, v.id, v.gender, v.voted_to, v.vote_timestamp, "
+    "c.candidate_id, c.candidate_name, c.party, c.photo_url "
+    "FROM votes v LEFT JOIN candidate_roster c ON v.voted_to = c.candidate_id"
+)
+
+VOTES_PER_CANDIDATE_SQL = _W + (
+    "SELECT c.candidate_id, c.candidate_name, c.party, c.photo_url, CAST(count(*) AS BIGINT) AS total_votes "
+    "FROM votes v LEFT JOIN candidate_roster c ON v.voted_to = c.candidate_id GROUP BY ALL"
+)
+
+VOTES_PER_CANDIDATE_BY_GENDER_SQL = _W + (
+    "SELECT c.candidate_id, v.gender, CAST(count(*) AS BIGINT) AS total_votes "
+    "FROM votes v LEFT JOIN candidate_roster c ON v.voted_to = c.candidate_id GROUP BY ALL"
+)
+
+VOTES_BY_GENDER_SQL = _W + "SELECT gender, CAST(count(*) AS BIGINT) AS total_votes FROM votes GROUP BY ALL"
+VOTES_BY_STATE_SQL = _W + "SELECT state, CAST(count(*) AS BIGINT) AS total_votes FROM votes GROUP BY ALL"
+VOTES_BY_CITY_SQL = _W + "SELECT state, city, CAST(count(*) AS BIGINT) AS total_votes FROM votes GROUP BY ALL"
+VOTES_BY_LOCATION_SQL = _W + (
+    "SELECT country, state, city, CAST(count(*) AS BIGINT) AS total_votes FROM votes GROUP BY ALL"
+)
