@@ -33,6 +33,7 @@ RECORD_COLUMNS = ["log_partition", "log_offset", "msg_timestamp"]
 
 _PARSED = "_vote"
 _TEXT = "_text"
+_CORRUPT = "_unparsed"
 
 
 def payload_text(value: Column) -> Column:
@@ -59,9 +60,14 @@ def with_vote_text(
     """Add the payload text and the parsed message struct, holding ``fields``
     as text (NULL unless the payload is a JSON object)."""
     text = F.col(_TEXT)
-    return df.withColumn(_TEXT, payload_text(F.col(value_col))).withColumn(
-        _PARSED,
-        F.when(text.rlike(r"^\s*\{"), F.from_json(text, _text_schema(fields or VOTE_FIELDS))),
+    schema = _text_schema(list(fields or VOTE_FIELDS) + [_CORRUPT])
+    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": _CORRUPT})
+    # Text that is not valid JSON comes back as a row of NULLs with the text
+    # in the corrupt-record field; it counts as no object at all.
+    return (
+        df.withColumn(_TEXT, payload_text(F.col(value_col)))
+        .withColumn(_PARSED, F.when(text.rlike(r"^\s*\{"), parsed))
+        .withColumn(_PARSED, F.when(F.col(f"{_PARSED}.{_CORRUPT}").isNull(), F.col(_PARSED)))
     )
 
 
