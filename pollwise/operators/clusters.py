@@ -45,6 +45,7 @@ def link_edges(lines: DataFrame, link_keys: list[list[str]] | None = None) -> Da
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Label every node of ``edges`` (columns ``id``, ``anchor``) with the
     smallest id of its component."""
+    edges = edges.checkpoint()
     both = edges.select(F.col("id").alias("src"), F.col("anchor").alias("dst")).unionByName(
         edges.select(F.col("anchor").alias("src"), F.col("id").alias("dst"))
     ).checkpoint()
@@ -53,12 +54,14 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(
             F.col("src").alias("id"), "label")
-        updated = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
+        updated = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
         # Jump: take the label of the current label, halving chain lengths.
-        jumped = updated.alias("u").join(updated.alias("l"), F.col("u.label") == F.col("l.id"), "left").select(
-            F.col("u.id").alias("id"), F.least(F.col("u.label"), F.coalesce(F.col("l.label"), F.col("u.label"))).alias("label")
+        parent = updated.select(F.col("id").alias("_pid"), F.col("label").alias("_plabel"))
+        jumped = updated.join(parent, F.col("label") == F.col("_pid"), "left").select(
+            "id", F.least(F.col("label"), F.coalesce(F.col("_plabel"), F.col("label"))).alias("label")
         ).checkpoint()
-        changed = jumped.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
+        before = labels.select("id", F.col("label").alias("_before"))
+        changed = jumped.join(before, "id").where(F.col("label") != F.col("_before")).limit(1).count()
         labels = jumped
         if changed == 0:
             return labels
