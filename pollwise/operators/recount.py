@@ -115,13 +115,20 @@ def cumulative_votes_by_hour(roster: DataFrame, votes: DataFrame) -> DataFrame:
         ids, votes["voted_to"] == ids["candidate_id"], "inner")
     hourly = counted.groupBy("candidate_id", utc_floor(F.col("vote_timestamp"), 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("n"))
-    first_hour = hourly.agg(F.min("hour")).scalar()
-    last_hour = hourly.agg(F.max("hour")).scalar()
-    # One row per candidate and hour, generated on each roster row; the
-    # candidate list is a bounded dimension and the hours span the election.
-    grid = roster.select(
+    # Roster rows learn the first and last counted hour from a window over
+    # the hourly counts (one row per candidate and hour, a small table), and
+    # each roster row then generates its own hours.
+    everything = Window.partitionBy()
+    rows = hourly.select("candidate_id", "hour").unionByName(
+        roster.select("candidate_id", F.lit(None).cast("timestamp").alias("hour")))
+    spans = rows.select(
+        "candidate_id", "hour",
+        F.min("hour").over(everything).alias("first_hour"),
+        F.max("hour").over(everything).alias("last_hour"),
+    ).where(F.col("hour").isNull())
+    grid = spans.select(
         "candidate_id",
-        F.explode(F.sequence(first_hour, last_hour, F.expr("INTERVAL 1 HOUR"))).alias("hour"),
+        F.explode(F.sequence("first_hour", "last_hour", F.expr("INTERVAL 1 HOUR"))).alias("hour"),
     )
     running = Window.partitionBy("candidate_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     return grid.join(hourly, ["candidate_id", "hour"], "left").select(
