@@ -16,6 +16,7 @@ from pollwise.sources.tables import (
     VOTER_REGISTRY,
     distinct_records,
     read_table,
+    spread_small_scan,
 )
 
 
@@ -35,7 +36,7 @@ def vote_records(
     for key in ("log_partition", "log_offset"):
         if key not in keep:
             keep.append(key)
-    raw = read_table(spark, tables_dir, VOTE_MESSAGES)
+    raw = spread_small_scan(read_table(spark, tables_dir, VOTE_MESSAGES))
     return distinct_records(decode_votes(raw, fields, keep))
 
 
@@ -49,7 +50,7 @@ def registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return read_table(spark, tables_dir, PROFILE_PAGES)
+    return spread_small_scan(read_table(spark, tables_dir, PROFILE_PAGES))
 
 
 def changelog(spark: SparkSession, tables_dir: str) -> DataFrame:

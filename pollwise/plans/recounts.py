@@ -12,7 +12,7 @@ from pollwise.operators.decode import decode_votes
 from pollwise.plans.common import DECODED_VOTES_SQL, registry, vote_records
 from pollwise.plans.tallies import checked_roster
 from pollwise.session import ensure_utc
-from pollwise.sources.tables import VOTE_MESSAGES, distinct_records, read_table
+from pollwise.sources.tables import VOTE_MESSAGES, distinct_records, read_table, spread_small_scan
 
 _KEYS = ["log_partition", "log_offset"]
 
@@ -84,7 +84,7 @@ def late_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
 
 
-    raw = read_table(spark, tables_dir, VOTE_MESSAGES)
+    raw = spread_small_scan(read_table(spark, tables_dir, VOTE_MESSAGES))
     decoded = decode_votes(raw, ["id", "vote_timestamp"], _KEYS + ["msg_timestamp"])
     return distinct_records(vt.late_votes(decoded))
 

@@ -11,7 +11,7 @@ from pollwise.operators import tallies as tal
 from pollwise.operators.joins import require_unique
 from pollwise.plans.common import DECODED_VOTES_SQL, roster, vote_records
 from pollwise.session import ensure_utc
-from pollwise.sources.tables import VOTE_MESSAGES, distinct_records, read_table
+from pollwise.sources.tables import VOTE_MESSAGES, distinct_records, read_table, spread_small_scan
 
 
 def checked_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def votes_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_votes_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded records with their problem flag, computed in one batch pass."""
     ensure_utc(spark)
-    raw = read_table(spark, tables_dir, VOTE_MESSAGES)
+    raw = spread_small_scan(read_table(spark, tables_dir, VOTE_MESSAGES))
     return distinct_records(dec.decode_votes_with_problem(raw))
 
 

@@ -29,9 +29,32 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def distinct_records(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """One row per record: exact copies of a record (same keys) collapse.
+    """One row per record: exact copies of a record collapse.
+
+    Rows equal in the record keys are exact copies, and every column a job
+    derives from a row is a function of that row, so collapsing equal rows
+    is the same as keeping one row per key. Grouping on all columns runs as
+    a hash aggregation with map-side combining (keeping "one row per key"
+    with other columns would need a sort-based aggregation). Call this after
+    projecting only the columns a job needs, so that the shuffle moves
+    narrow rows, not whole payloads.
+    """
+    missing = [k for k in (keys or RECORD_KEYS) if k not in df.columns]
+    if missing:
+        raise ValueError(f"record keys {missing} are not among the columns")
+    return df.distinct()
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a freshly read table over every core when its scan yields
+    fewer splits than the cluster has cores.
 
-    Call this after projecting only the columns a job needs, so that the
-    shuffle on the record keys moves narrow rows, not whole payloads.
+    A small file with a single row group is read by one task; decoding JSON
+    payloads is CPU-bound, so such an input is dealt round-robin to all
+    cores first. Large inputs already have more splits than cores and are
+    returned unchanged, without an extra shuffle.
     """
-    return df.dropDuplicates(keys or RECORD_KEYS)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
