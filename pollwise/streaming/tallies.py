@@ -114,8 +114,9 @@ def start_tally(
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(changelog_writer(changelog_dir, topic))
-        .queryName(query_name or f"tally_{topic}")
     )
+    if query_name:
+        writer = writer.queryName(query_name)
     writer = writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
     return writer.start()
 
