@@ -70,41 +70,61 @@ def _segment(seq: Column, size: int) -> Column:
     return F.floor(seq / F.lit(size)).cast("bigint")
 
 
-def previous_in_key(
+def neighbor_in_key(
     records: DataFrame,
     keys: list[str],
+    order: list[str],
     columns: list[str],
-    order: str = "seq",
-    segment_size: int = SEGMENT_SIZE,
+    segment: Column,
+    direction: str = "previous",
 ) -> DataFrame:
-    """Add ``previous_<c>`` for each column: the values of the latest earlier
-    record of the same key (NULL-safe keys) by ``order``.
-
-    The window runs per (key, segment of ``order``), and the last record of
-    the nearest earlier non-empty segment of the key fills in for each
-    segment's first row, so one key holding most records still spreads over
-    many tasks.
+    """Add ``<direction>_<c>`` for each of ``columns`` (and of ``order``):
+    the values of the nearest record of the same key (NULL-safe) before it
+    (``previous``) or after it (``next``) in ``order``.
+
+    ``segment`` must grow with ``order`` (for example a range of ``seq`` or
+    a day of a timestamp). The window runs per (key, segment), and the edge
+    record of the nearest non-empty neighbouring segment of the key fills
+    in at each segment's edge, so one key holding most records still
+    spreads over many tasks.
     """
     seg = "_seg"
-    df = records.withColumn(seg, _segment(F.col(order), segment_size))
-    within = Window.partitionBy(*keys, seg).orderBy(order)
-    for c in columns + [order]:
-        df = df.withColumn(f"previous_{c}", F.lag(c).over(within))
-    df = df.withColumn("_first", F.row_number().over(within) == 1)
-
-    last = F.max_by(F.struct(*[F.col(c) for c in columns + [order]]), F.col(order))
-    summary = df.groupBy(*keys, seg).agg(last.alias("_last"))
-    by_key = Window.partitionBy(*keys).orderBy(seg)
+    forward = direction == "previous"
+    carried = columns + [c for c in order if c not in columns]
+    df = records.withColumn(seg, segment)
+    ordering = [F.col(c).asc() if forward else F.col(c).desc() for c in order]
+    within = Window.partitionBy(*keys, seg).orderBy(*ordering)
+    for c in carried:
+        df = df.withColumn(f"{direction}_{c}", F.lag(c).over(within))
+    df = df.withColumn("_edge", F.row_number().over(within) == 1)
+
+    edge_pick = F.max_by if forward else F.min_by
+    edge = edge_pick(F.struct(*[F.col(c) for c in carried]), F.struct(*[F.col(c) for c in order]))
+    summary = df.groupBy(*keys, seg).agg(edge.alias("_last"))
+    by_key = Window.partitionBy(*keys).orderBy(F.col(seg).asc() if forward else F.col(seg).desc())
     carry = summary.select(*keys, seg, F.lag("_last").over(by_key).alias("_carry"))
 
     cond = [df[seg] == carry[seg]] + [df[k].eqNullSafe(carry[k]) for k in keys]
     joined = df.join(carry, cond, "left").select(df["*"], carry["_carry"])
-    for c in columns + [order]:
+    for c in carried:
         joined = joined.withColumn(
-            f"previous_{c}",
-            F.when(F.col("_first"), F.col(f"_carry.{c}")).otherwise(F.col(f"previous_{c}")),
+            f"{direction}_{c}",
+            F.when(F.col("_edge"), F.col(f"_carry.{c}")).otherwise(F.col(f"{direction}_{c}")),
         )
-    return joined.drop(seg, "_first", "_carry")
+    return joined.drop(seg, "_edge", "_carry")
+
+
+def previous_in_key(
+    records: DataFrame,
+    keys: list[str],
+    columns: list[str],
+    order: str = "seq",
+    segment_size: int = SEGMENT_SIZE,
+) -> DataFrame:
+    """Add ``previous_<c>`` for each column (and ``previous_<order>``): the
+    values of the latest earlier record of the same key by ``order``, scanned
+    in segments of ``segment_size`` records."""
+    return neighbor_in_key(records, keys, [order], columns, _segment(F.col(order), segment_size))
 
 
 def running_leader(

@@ -13,86 +13,78 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from pollwise.functions.hashing import DEFAULT_SEED, seeded_hash
 from pollwise.functions.text import age_band, full_name, lenient_int
 from pollwise.functions.times import parse_vote_time
 from pollwise.operators.decode import VOTER_FIELDS
+from pollwise.operators.changelog import neighbor_in_key
 from pollwise.operators.joins import bounded_broadcast, require_unique
 
 CANDIDATE_SEED = "candidates"
 ADDRESS = ["city", "state", "postal_code"]
 
 
-def _s(*names: str) -> StructType:
-    return StructType([StructField(n, StringType()) for n in names])
-
-
-# Only the profile fields that registration reads; the JSON reader skips the
-# rest. Leaves are read as text: a numeric postcode keeps its digits.
-PROFILE_SCHEMA = StructType([
-    StructField("results", ArrayType(StructType([
-        StructField("login", _s("uuid")),
-        StructField("name", _s("title", "first", "last")),
-        StructField("gender", StringType()),
-        StructField("dob", _s("age")),
-        StructField("location", _s("city", "state", "country", "postcode")),
-        StructField("picture", _s("large")),
-    ]))),
-])
-
-PERSON_COLUMNS = ["id", "title", "firstName", "lastName", "gender", "age", "city", "state",
-                  "country", "postal_code", "photo_url"]
+# The nested fields registration reads, by output column.
+PROFILE_PATHS = {
+    "id": "$.login.uuid",
+    "title": "$.name.title",
+    "firstName": "$.name.first",
+    "lastName": "$.name.last",
+    "gender": "$.gender",
+    "age": "$.dob.age",
+    "city": "$.location.city",
+    "state": "$.location.state",
+    "country": "$.location.country",
+    "postal_code": "$.location.postcode",
+    "photo_url": "$.picture.large",
+}
+PERSON_COLUMNS = list(PROFILE_PATHS)
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Pages with their parsed ``_doc`` (NULL when not status 200 or not a
-    JSON object with a results array)."""
-    body = F.col("body")
-    doc = F.when(
-        (F.col("http_status") == 200) & body.rlike(r"^\s*\{"),
-        F.from_json(body, PROFILE_SCHEMA),
-    )
-    return pages.withColumn("_doc", doc)
+    """Pages with ``_results``, the parsed ``results`` array of each status
+    200 page whose body is a JSON object holding one (NULL otherwise).
+
+    The body is parsed once into Spark's semi-structured variant type; each
+    record is then read leniently, so one malformed record (not an object, or
+    a nested part of the wrong type) spoils only its own fields, never the
+    page.
+    """
+    doc = F.call_function("try_parse_json", F.col("body"))
+    results = F.call_function("try_variant_get", doc, F.lit("$.results"), F.lit("array<variant>"))
+    ok = (F.col("http_status") == 200) & F.col("body").rlike(r"^\s*\{")
+    return pages.withColumn("_results", F.when(ok, results))
 
 
 def page_outcomes(pages: DataFrame) -> DataFrame:
     """Count of pages by outcome: ``ok``, ``bad_status`` or ``unparsed``."""
-    parsed = parsed_pages(pages)
     outcome = (
         F.when(F.col("http_status") != 200, F.lit("bad_status"))
-        .when(F.col("_doc").isNull() | F.col("_doc.results").isNull(), F.lit("unparsed"))
+        .when(F.col("_results").isNull(), F.lit("unparsed"))
         .otherwise(F.lit("ok"))
     )
-    return parsed.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("pages"))
+    return parsed_pages(pages).groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("pages"))
+
+
+def _member(path: str) -> Column:
+    return F.call_function("try_variant_get", F.col("_p"), F.lit(path), F.lit("string"))
 
 
 def flatten_profiles(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per person record of every parsed page: ``page_id``, ``pos``
     (1-based place in ``results``) and the 11 person columns, renamed the way
-    the registries name them."""
+    the registries name them. A missing path, JSON null or a value of the
+    wrong kind gives NULL; a numeric postcode becomes its digits (leading
+    zeros are already lost in the number); ``age`` is INT when it is an
+    integer number or integer text."""
     keep = list(keep or [])
-    exploded = parsed_pages(pages).select(
-        "page_id", *keep, F.posexplode(F.col("_doc.results")).alias("_pos", "_p")
-    )
-    p = "_p"
-    return exploded.select(
-        "page_id",
-        (F.col("_pos") + 1).cast("int").alias("pos"),
-        *keep,
-        F.col(f"{p}.login.uuid").alias("id"),
-        F.col(f"{p}.name.title").alias("title"),
-        F.col(f"{p}.name.first").alias("firstName"),
-        F.col(f"{p}.name.last").alias("lastName"),
-        F.col(f"{p}.gender").alias("gender"),
-        lenient_int(F.col(f"{p}.dob.age")).alias("age"),
-        F.col(f"{p}.location.city").alias("city"),
-        F.col(f"{p}.location.state").alias("state"),
-        F.col(f"{p}.location.country").alias("country"),
-        F.col(f"{p}.location.postcode").alias("postal_code"),
-        F.col(f"{p}.picture.large").alias("photo_url"),
-    )
+    exploded = parsed_pages(pages).select("page_id", *keep, F.posexplode(F.col("_results")).alias("_pos", "_p"))
+    columns = [
+        (lenient_int(_member(path)) if name == "age" else _member(path)).alias(name)
+        for name, path in PROFILE_PATHS.items()
+    ]
+    return exploded.select("page_id", (F.col("_pos") + 1).cast("int").alias("pos"), *keep, *columns)
 
 
 def voter_profiles(pages: DataFrame) -> DataFrame:
@@ -160,25 +152,31 @@ def moved_voters(registry: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
-def address_periods(records: DataFrame) -> DataFrame:
+# Address history is scanned in segments of this many seconds of fetch time.
+HISTORY_SEGMENT_SECONDS = 7 * 24 * 3600
+
+
+def address_periods(records: DataFrame, segment_seconds: int = HISTORY_SEGMENT_SECONDS) -> DataFrame:
     """Slowly changing address history: per id, one period per run of equal
     addresses in (fetched_at, page_id, pos) order.
 
     ``records`` has id, city, state, postal_code, fetched_at, page_id, pos.
+    Both scans (previous record, next period start) run per id and week of
+    fetch time with a carry from neighbouring weeks, so a person fetched on a
+    large share of all pages still spreads over many tasks.
     """
-    order = Window.partitionBy("id").orderBy("fetched_at", "page_id", "pos")
-    prev = F.struct(*[F.lag(c).over(order) for c in ADDRESS])
-    same_as_prev = F.struct(*[F.col(c) for c in ADDRESS]).eqNullSafe(prev)
-    starts = records.withColumn("_n", F.row_number().over(order)).withColumn(
-        "_start", (F.col("_n") == 1) | ~same_as_prev
-    ).where("_start")
-    periods = Window.partitionBy("id").orderBy("fetched_at", "page_id", "pos")
-    nxt = F.lead("fetched_at").over(periods)
-    return starts.select(
+    order = ["fetched_at", "page_id", "pos"]
+    week = F.floor(F.unix_seconds(F.col("fetched_at")) / F.lit(segment_seconds)).cast("bigint")
+    prev = neighbor_in_key(records.select("id", *ADDRESS, *order), ["id"], order, ADDRESS, week, "previous")
+    changed = F.col("previous_fetched_at").isNull() | ~F.struct(*[F.col(c) for c in ADDRESS]).eqNullSafe(
+        F.struct(*[F.col(f"previous_{c}") for c in ADDRESS]))
+    starts = prev.where(changed).select("id", *ADDRESS, *order)
+    nxt = neighbor_in_key(starts, ["id"], order, [], week, "next")
+    return nxt.select(
         "id", *ADDRESS,
         F.col("fetched_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        F.col("next_fetched_at").alias("valid_to"),
+        F.col("next_fetched_at").isNull().alias("is_current"),
     )
 
 

@@ -161,3 +161,20 @@ def test_registry_clusters_match_union_find(spark, folder):
     pairs = [(a, b) for ids in groups.values() for a in ids for b in ids if a < b]
     got = {r.id: (r.cluster_id, r.cluster_size) for r in registration.registration_clusters(spark, folder).collect()}
     assert got == _union_find(pairs)
+
+
+@pytest.mark.parametrize("seconds", [1, 3600, 10**9])
+def test_segmented_address_history_matches_plain_windows(spark, folder, seconds):
+    from pollwise.operators.registry import ADDRESS, address_periods, flatten_profiles
+
+    pages = spark.read.parquet(f"{folder}/profile_pages.parquet")
+    people = flatten_profiles(pages, keep=["fetched_at"]).where(F.col("id").isNotNull() & (F.col("id") != ""))
+    records = people.select("id", *ADDRESS, "fetched_at", "page_id", "pos")
+    got = address_periods(records, segment_seconds=seconds)
+    w = Window.partitionBy("id").orderBy("fetched_at", "page_id", "pos")
+    marked = records.withColumn("_n", F.row_number().over(w)).withColumn(
+        "_prev", F.struct(*[F.lag(c).over(w).alias(c) for c in ADDRESS]))
+    starts = marked.where((F.col("_n") == 1) | ~F.struct(*[F.col(c) for c in ADDRESS]).eqNullSafe(F.col("_prev")))
+    want = starts.select("id", *ADDRESS, F.col("fetched_at").alias("valid_from"),
+                         F.lead("fetched_at").over(w).alias("valid_to"))
+    assert sorted(map(str, got.drop("is_current").collect())) == sorted(map(str, want.collect()))

@@ -101,3 +101,19 @@ def test_address_history_merge_closes_open_periods(spark):
         ("A", False, False), ("B", False, False), ("C", True, True)]
     everything = rg.address_periods(first.unionByName(later)).orderBy("valid_from").collect()
     assert [tuple(r) for r in everything] == [tuple(r) for r in merged]
+
+
+def test_a_malformed_record_spoils_only_itself(spark):
+    # Made-up page: a good record, junk elements, a record whose login is not
+    # an object, and a record with a fractional age.
+    body = ('{"results": [{"login": {"uuid": "a"}, "name": {"first": "X"}}, "junk", null, 5, '
+            '{"login": "x", "name": {"first": "Y"}, "dob": {"age": " 41"}}, '
+            '{"login": {"uuid": "b"}, "dob": {"age": 33.5}, "location": {"postcode": 501}}]}')
+    pages = spark.createDataFrame([(1, "voters", 1, None, 200, body), (2, "voters", 2, None, 503, None)],
+                                  "page_id long, request_seed string, page_no int, fetched_at timestamp, "
+                                  "http_status int, body string")
+    rows = [(r.pos, r.id, r.firstName, r.age, r.postal_code) for r in rg.flatten_profiles(pages).orderBy("pos").collect()]
+    assert rows == [(1, "a", "X", None, None), (2, None, None, None, None), (3, None, None, None, None),
+                    (4, None, None, None, None), (5, None, "Y", 41, None), (6, "b", None, None, "501")]
+    outcomes = {r.outcome: r.pages for r in rg.page_outcomes(pages).collect()}
+    assert outcomes == {"ok": 1, "bad_status": 1}
