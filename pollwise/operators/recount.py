@@ -11,26 +11,35 @@ from pyspark.sql import functions as F
 from pollwise.functions.text import age_band
 from pollwise.functions.times import utc_floor
 from pollwise.operators.joins import bounded_broadcast
+from pollwise.operators.tallies import ORDINAL
 
 def zero() -> Column:
     return F.lit(0).cast("bigint")
 
 
 def per_choice(votes: DataFrame, **extra: Column) -> DataFrame:
-    """Per ``voted_to`` text: ``n`` records and any extra aggregates."""
-    return votes.groupBy("voted_to").agg(F.count(F.lit(1)).alias("n"), *[c.alias(k) for k, c in extra.items()])
+    """Per chosen candidate: ``n`` records and any extra aggregates. Votes
+    tagged with roster ordinals are grouped by ordinal, others by the
+    ``voted_to`` text."""
+    key = ORDINAL if ORDINAL in votes.columns else "voted_to"
+    return votes.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *[c.alias(k) for k, c in extra.items()])
 
 
 def on_roster(roster: DataFrame, choices: DataFrame, columns: list[str]) -> DataFrame:
-    """Roster rows joined to per-choice aggregates (exact id match). The
-    aggregate side comes out of a shuffle, so adaptive execution measures it
-    and broadcasts it only when it is actually small."""
+    """Roster rows joined to per-choice aggregates (exact id match, or the
+    roster ordinal when the aggregates are keyed by it). The aggregate side
+    comes out of a shuffle, so adaptive execution measures it and broadcasts
+    it only when it is actually small."""
+    if ORDINAL in choices.columns:
+        return roster.select(ORDINAL, *columns).join(choices, ORDINAL, "left").drop(ORDINAL)
     return roster.select(*columns).join(choices, F.col("candidate_id") == F.col("voted_to"), "left").drop("voted_to")
 
 
 def roster_totals(roster: DataFrame, votes: DataFrame, roster_columns: list[str]) -> DataFrame:
     """Per roster candidate: ``total_votes`` (0 if none) and ``latest_vote``,
-    the latest vote time among its records."""
+    the latest vote time among its records. ``votes`` are decoded records,
+    or records tagged with the ordinals of ``roster`` (see
+    :func:`pollwise.operators.tallies.tag_candidates`)."""
     choices = per_choice(votes, latest_vote=F.max("vote_timestamp"))
     joined = on_roster(roster, choices, roster_columns)
     return joined.withColumn("total_votes", F.coalesce(F.col("n"), zero())).drop("n")
@@ -79,9 +88,9 @@ def leader_margin(roster: DataFrame, votes: DataFrame) -> DataFrame:
 
 
 def gender_split_recount(roster: DataFrame, votes: DataFrame, genders: tuple[str, ...] = ("male", "female")) -> DataFrame:
-    choices = votes.groupBy("voted_to").agg(
-        *[F.count(F.when(F.col("gender") == F.lit(g), True)).alias(f"{g}_votes") for g in genders]
-    )
+    choices = per_choice(votes, **{
+        f"{g}_votes": F.count(F.when(F.col("gender") == F.lit(g), True)) for g in genders
+    })
     joined = on_roster(roster, choices, ["candidate_id", "candidate_name"])
     return joined.select("candidate_id", "candidate_name",
                          *[F.coalesce(F.col(f"{g}_votes"), zero()).alias(f"{g}_votes") for g in genders])

@@ -9,7 +9,7 @@ records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollwise.operators.joins import bounded_broadcast
@@ -63,3 +63,36 @@ def votes_by_city(votes: DataFrame) -> DataFrame:
 
 def votes_by_location(votes: DataFrame) -> DataFrame:
     return count_by(votes, ["country", "state", "city"])
+
+
+# --- Batch tallies with narrow shuffles ---------------------------------------
+#
+# Counting records exactly needs one shuffle on the record id to drop copies.
+# Replacing the chosen candidate's id text by the candidate's small integer
+# ordinal before that shuffle (a map-side lookup in the broadcast roster)
+# keeps the shuffled rows at a few bytes each; the roster columns are joined
+# back only to the final counts.
+
+ORDINAL = "_candidate_ordinal"
+
+
+def roster_ordinals(roster: DataFrame) -> DataFrame:
+    """Roster with a dense integer ordinal per candidate id. The roster is a
+    bounded dimension (checked before it is broadcast), so ranking it in
+    one window is cheap."""
+    rank = F.dense_rank().over(Window.orderBy("candidate_id"))
+    return roster.withColumn(ORDINAL, rank.cast("int"))
+
+
+def tag_candidates(votes: DataFrame, ordinals: DataFrame, how: str = "left") -> DataFrame:
+    """Add the ordinal of the roster candidate ``voted_to`` names exactly
+    (NULL when none; ``how="inner"`` keeps matched votes only)."""
+    side = bounded_broadcast(ordinals.select(F.col("candidate_id").alias("_cid"), ORDINAL))
+    return votes.join(side, votes["voted_to"] == side["_cid"], how).drop("_cid")
+
+
+def with_roster_columns(counts: DataFrame, ordinals: DataFrame, columns: list[str]) -> DataFrame:
+    """Join roster columns back to per-ordinal results (NULL ordinal: NULL
+    columns)."""
+    side = bounded_broadcast(ordinals.select(ORDINAL, *columns))
+    return counts.join(side, ORDINAL, "left")

@@ -10,7 +10,7 @@ from pollwise.operators import recount as rc
 from pollwise.operators import voters as vt
 from pollwise.operators.decode import decode_votes
 from pollwise.plans.common import DECODED_VOTES_SQL, registry, vote_records
-from pollwise.plans.tallies import checked_roster
+from pollwise.plans.tallies import checked_roster, tagged_records
 from pollwise.session import ensure_utc
 from pollwise.sources.tables import VOTE_MESSAGES, distinct_records, read_table, spread_small_scan
 
@@ -21,9 +21,16 @@ def _votes(spark: SparkSession, tables_dir: str, fields: list[str], extra: list[
     return vote_records(spark, tables_dir, fields, _KEYS + list(extra or []))
 
 
+def _matched(spark: SparkSession, tables_dir: str, fields: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Records naming a roster candidate, tagged with its ordinal; other
+    records are dropped before the deduplicating shuffle."""
+    records, ordinals = tagged_records(spark, tables_dir, fields, how="inner")
+    return ordinals, records
+
+
 def recount_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Official recount: every roster candidate's total and the winner."""
-    return rc.recount(checked_roster(spark, tables_dir), _votes(spark, tables_dir, ["voted_to", "vote_timestamp"]))
+    return rc.recount(*_matched(spark, tables_dir, ["vote_timestamp"]))
 
 
 def write_recount(spark: SparkSession, tables_dir: str, result_dir: str) -> None:
@@ -38,15 +45,15 @@ def write_recount(spark: SparkSession, tables_dir: str, result_dir: str) -> None
 
 
 def vote_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rc.vote_share(checked_roster(spark, tables_dir), _votes(spark, tables_dir, ["voted_to", "vote_timestamp"]))
+    return rc.vote_share(*_matched(spark, tables_dir, ["vote_timestamp"]))
 
 
 def leader_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rc.leader_margin(checked_roster(spark, tables_dir), _votes(spark, tables_dir, ["voted_to", "vote_timestamp"]))
+    return rc.leader_margin(*_matched(spark, tables_dir, ["vote_timestamp"]))
 
 
 def gender_split_recount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rc.gender_split_recount(checked_roster(spark, tables_dir), _votes(spark, tables_dir, ["gender", "voted_to"]))
+    return rc.gender_split_recount(*_matched(spark, tables_dir, ["gender"]))
 
 
 def unmatched_votes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,9 @@ from pollwise.session import ensure_utc
 from pollwise.sources.tables import VOTE_MESSAGES, distinct_records, read_table, spread_small_scan
 
 
+_KEYS = ["log_partition", "log_offset"]
+
+
 def checked_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The roster, after checking that no candidate id repeats."""
     cands = roster(spark, tables_dir)
@@ -44,12 +47,35 @@ def _enriched(spark: SparkSession, tables_dir: str, fields: list[str]) -> DataFr
     return tal.enrich_votes(votes, checked_roster(spark, tables_dir))
 
 
+def tagged_records(
+    spark: SparkSession, tables_dir: str, fields: list[str], how: str = "left"
+) -> tuple[DataFrame, DataFrame]:
+    """Decoded ``fields`` of every record with the chosen candidate's roster
+    ordinal, copies of a record collapsed after the candidate lookup so the
+    deduplicating shuffle moves integers instead of id texts. Returns the
+    records and the roster with its ordinals."""
+    ensure_utc(spark)
+    ordinals = tal.roster_ordinals(checked_roster(spark, tables_dir))
+    raw = spread_small_scan(read_table(spark, tables_dir, VOTE_MESSAGES))
+    decoded = dec.decode_votes(raw, ["voted_to"] + [f for f in fields if f != "voted_to"], _KEYS)
+    tagged = tal.tag_candidates(decoded, ordinals, how).select(*_KEYS, tal.ORDINAL, *[f for f in fields if f != "voted_to"])
+    return distinct_records(tagged), ordinals
+
+
 def votes_per_candidate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tal.votes_per_candidate(_enriched(spark, tables_dir, ["voted_to"]))
+    """Records per candidate with roster details; unknown and malformed
+    votes pooled in one group whose candidate columns are NULL."""
+    records, ordinals = tagged_records(spark, tables_dir, [])
+    counts = tal.count_by(records, [tal.ORDINAL])
+    return tal.with_roster_columns(counts, ordinals, tal.CANDIDATE_COLUMNS).select(
+        *tal.CANDIDATE_COLUMNS, tal.TOTAL)
 
 
 def votes_per_candidate_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tal.votes_per_candidate_by_gender(_enriched(spark, tables_dir, ["gender", "voted_to"]))
+    """Records per matched candidate (NULL when unmatched) and gender text."""
+    records, ordinals = tagged_records(spark, tables_dir, ["gender"])
+    counts = tal.count_by(records, [tal.ORDINAL, "gender"])
+    return tal.with_roster_columns(counts, ordinals, ["candidate_id"]).select("candidate_id", "gender", tal.TOTAL)
 
 
 def _plain(spark: SparkSession, tables_dir: str, fields: list[str]) -> DataFrame:
