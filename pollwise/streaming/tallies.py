@@ -48,20 +48,25 @@ _FIELDS = {
 }
 
 
-def vote_event_stream(raw: DataFrame, fields: list[str], delay: str = EVENT_TIME_DELAY) -> DataFrame:
+def vote_event_stream(
+    raw: DataFrame, fields: list[str], delay: str = EVENT_TIME_DELAY, drop_copies: bool = True
+) -> DataFrame:
     """Decoded vote records with event time declared.
 
-    Exact copies of a record collapse before decoding (keyed state on the
-    record id). ``vote_timestamp`` must be among ``fields``.
+    With ``drop_copies``, exact copies of a record (a landed table that holds
+    a record twice) collapse before decoding, at the cost of one state row
+    per record id. A broker never delivers two records with one (partition,
+    offset), so a broker-fed job can turn it off. ``vote_timestamp`` must be
+    among ``fields``.
     """
-    deduped = raw.dropDuplicates(RECORD_KEYS)
+    deduped = raw.dropDuplicates(RECORD_KEYS) if drop_copies else raw
     decoded = decode_votes(deduped, fields, keep=RECORD_KEYS)
     return decoded.withWatermark("vote_timestamp", delay)
 
 
-def tally_stream(raw: DataFrame, roster: DataFrame | None, topic: str) -> DataFrame:
+def tally_stream(raw: DataFrame, roster: DataFrame | None, topic: str, drop_copies: bool = True) -> DataFrame:
     """The running count for one tally topic."""
-    events = vote_event_stream(raw, _FIELDS[topic])
+    events = vote_event_stream(raw, _FIELDS[topic], drop_copies=drop_copies)
     if topic != PER_GENDER:
         events = enrich_votes(events, roster)
     return count_by(events, TALLY_KEYS[topic])
@@ -106,11 +111,12 @@ def start_tally(
     checkpoint_dir: str,
     trigger: dict | None = None,
     query_name: str | None = None,
+    drop_copies: bool = True,
 ) -> StreamingQuery:
     """Start one tally query publishing to ``changelog_dir``; its counters
     and offsets live in ``checkpoint_dir``."""
     writer = (
-        tally_stream(raw, roster, topic)
+        tally_stream(raw, roster, topic, drop_copies)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(changelog_writer(changelog_dir, topic))
@@ -127,11 +133,13 @@ def start_tally_job(
     changelog_dir: str,
     checkpoint_root: str,
     trigger: dict | None = None,
+    drop_copies: bool = True,
 ) -> list[StreamingQuery]:
     """Start the three tallies from one definition, each with its own
     checkpoint folder under ``checkpoint_root``."""
     return [
-        start_tally(raw_stream(), roster, topic, changelog_dir, f"{checkpoint_root}/{topic}", trigger)
+        start_tally(raw_stream(), roster, topic, changelog_dir, f"{checkpoint_root}/{topic}", trigger,
+                    drop_copies=drop_copies)
         for topic in (PER_CANDIDATE, PER_CANDIDATE_GENDER, PER_GENDER)
     ]
 
