@@ -41,14 +41,17 @@ def vote_records(
 
 
 def roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The candidate roster table."""
     return read_table(spark, tables_dir, CANDIDATE_ROSTER)
 
 
 def registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The voter registry table, as landed text."""
     return read_table(spark, tables_dir, VOTER_REGISTRY)
 
 
 def profile_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed profile pages, spread over all cores when the scan is a single split."""
     ensure_utc(spark)
     return spread_small_scan(read_table(spark, tables_dir, PROFILE_PAGES))
 

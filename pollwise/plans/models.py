@@ -24,6 +24,7 @@ def turnout_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bot_voter_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per voter id, behaviour features (records, same-choice repeats, rate, resends, bad times) and a score learned from all ids; the top tail is flagged."""
     ensure_utc(spark)
     raw = spread_small_scan(read_table(spark, tables_dir, VOTE_MESSAGES)).withColumn("payload_hash", F.xxhash64("value"))
     votes = distinct_records(decode_votes(raw, ["id", "voted_to", "vote_timestamp"], _KEYS + ["msg_timestamp", "payload_hash"]))
@@ -31,6 +32,7 @@ def bot_voter_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vote_arrival_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per minute for the next hour, from a line fitted to the last hour of arrivals, with a band."""
     ensure_utc(spark)
     records = distinct_records(read_table(spark, tables_dir, VOTE_MESSAGES).select(*_KEYS, "msg_timestamp"))
     return md.arrival_forecast(md.arrivals_per_minute(records))

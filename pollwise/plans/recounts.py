@@ -45,42 +45,52 @@ def write_recount(spark: SparkSession, tables_dir: str, result_dir: str) -> None
 
 
 def vote_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each roster candidate's records and its percentage of all votes for roster candidates (NULL when none)."""
     return rc.vote_share(*_matched(spark, tables_dir, ["vote_timestamp"]))
 
 
 def leader_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Winner and runner-up of a recount from the raw votes, with the margin; no row when nothing matched the roster."""
     return rc.leader_margin(*_matched(spark, tables_dir, ["vote_timestamp"]))
 
 
 def gender_split_recount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Male and female record counts per roster candidate, from the raw votes (exact gender text)."""
     return rc.gender_split_recount(*_matched(spark, tables_dir, ["gender"]))
 
 
 def unmatched_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per candidate id text that matches no roster id (NULL one group): how many records named it."""
     return rc.unmatched_votes(checked_roster(spark, tables_dir), _votes(spark, tables_dir, ["voted_to"]))
 
 
 def votes_by_candidate_age_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per roster candidate and the voter's age band as sent in the vote."""
     return rc.votes_by_candidate_age_bucket(checked_roster(spark, tables_dir), _votes(spark, tables_dir, ["age", "voted_to"]))
 
 
 def votes_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per UTC minute of casting time, late votes in the minute they were cast: the turnout curve."""
     return rc.votes_per_minute(_votes(spark, tables_dir, ["vote_timestamp"]))
 
 
 def cumulative_votes_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running record count per roster candidate at the end of every hour from the first to the last counted hour: the race chart."""
     return rc.cumulative_votes_by_hour(checked_roster(spark, tables_dir), _votes(spark, tables_dir, ["voted_to", "vote_timestamp"]))
 
 
 def votes_from_unregistered_voters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Voter ids that vote without a registry line, with their records and first arrival."""
     return vt.unregistered_votes(_votes(spark, tables_dir, ["id"], ["msg_timestamp"]), registry(spark, tables_dir))
 
 
 def repeat_voters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Voter ids with two or more records, with distinct candidates named and first and last arrival."""
     return vt.repeat_voters(_votes(spark, tables_dir, ["id", "voted_to"], ["msg_timestamp"]))
 
 
 def duplicate_vote_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-identical payloads carried by several records (producer retries), with the first record carrying each."""
     raw = read_table(spark, tables_dir, VOTE_MESSAGES).select(*_KEYS, "value")
     return vt.duplicate_messages(distinct_records(raw))
 
@@ -88,6 +98,7 @@ def duplicate_vote_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     # The lateness filter is row-wise, so it runs before the deduplicating
     # shuffle and only late records are shuffled.
+    """Records cast more than the one-minute event-time delay before they arrived, with the lag in whole seconds."""
     ensure_utc(spark)
 
 
@@ -97,10 +108,12 @@ def late_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_voters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten voter ids with the most records (ties by id), to expose flooding senders."""
     return vt.top_voters(_votes(spark, tables_dir, ["id"]))
 
 
 def audit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A reproducible one-in-a-hundred sample of records for manual audit, keyed on the record id so it never depends on partitioning."""
     ensure_utc(spark)
 
 
@@ -113,19 +126,23 @@ def audit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def votes_per_candidate_one_per_voter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-person-one-vote recount: each voter id's first record only, counted per roster candidate."""
     first = vt.first_vote_per_voter(_votes(spark, tables_dir, ["id", "voted_to", "vote_timestamp"], ["msg_timestamp"]))
     return vt.one_vote_per_voter(checked_roster(spark, tables_dir), first)
 
 
 def first_vote_per_voter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each voter id's first record by arrival time, partition and offset (NULL and empty ids dropped)."""
     return vt.first_vote_per_voter(_votes(spark, tables_dir, ["id", "voted_to", "vote_timestamp"], ["msg_timestamp"]))
 
 
 def approx_distinct_voters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct voter ids behind each roster candidate's records (well within 5%)."""
     return vt.approx_distinct_voters(checked_roster(spark, tables_dir), _votes(spark, tables_dir, ["id", "voted_to"]))
 
 
 def approx_vote_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 50/90/99/99.9% quantiles of arrival minus casting time, to size the event-time delay."""
     return vt.approx_lag_quantiles(_votes(spark, tables_dir, ["vote_timestamp"], ["msg_timestamp"]))
 
 

@@ -16,10 +16,12 @@ _KEYS = ["log_partition", "log_offset"]
 
 
 def flatten_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One flat person row per record of every parsed profile page, fields renamed as the registries name them."""
     return rg.flatten_profiles(profile_pages(spark, tables_dir))
 
 
 def register_voters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The voter registry after upserting the latest profile record of every voter id; all columns as text."""
     return rg.register_voters(registry(spark, tables_dir), rg.voter_profiles(profile_pages(spark, tables_dir)))
 
 
@@ -32,6 +34,7 @@ def write_voters_file(spark: SparkSession, tables_dir: str, voters_path: str) ->
 
 
 def register_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The candidate roster from the latest candidate page, each candidate with a different seeded party label."""
     people = rg.candidate_page_people(profile_pages(spark, tables_dir))
     return rg.candidate_roster(people, rg.party_labels(spark, 5))
 
@@ -45,52 +48,64 @@ def write_candidates_file(spark: SparkSession, tables_dir: str, candidates_path:
 
 
 def new_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People in voter profile pages not yet registered: first fetch time and number of pages holding them."""
     return rg.new_registrations(registry(spark, tables_dir), rg.voter_profiles(profile_pages(spark, tables_dir)))
 
 
 def moved_voters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered voters whose latest profile address matches none of their registry lines."""
     return rg.moved_voters(registry(spark, tables_dir), rg.voter_profiles(profile_pages(spark, tables_dir)))
 
 
 def voter_address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address periods of every person from repeated profile fetches: one row per address held."""
     people = rg.flatten_profiles(profile_pages(spark, tables_dir), keep=["fetched_at"])
     known = people.where(F.col("id").isNotNull() & (F.col("id") != F.lit("")))
     return rg.address_periods(known.select("id", *rg.ADDRESS, "fetched_at", "page_id", "pos"))
 
 
 def registry_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registry column: lines, NULL lines, blank lines and distinct values."""
     return rg.registry_quality_report(registry(spark, tables_dir))
 
 
 def duplicate_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Voter ids on two or more registry lines, and whether those lines disagree."""
     return rg.duplicate_registrations(registry(spark, tables_dir))
 
 
 def registry_by_state_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered voter ids per (state, gender) as recorded, NULL a value of its own."""
     return rg.registry_by_state_gender(registry(spark, tables_dir))
 
 
 def turnout_by_age_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered voters, those who voted and the share, per age band of the smallest valid registered age."""
     return rg.turnout_by_age_bucket(registry(spark, tables_dir), vote_records(spark, tables_dir, ["id"], _KEYS))
 
 
 def turnout_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered voters, those who voted and the share, per registered gender text."""
     return rg.turnout_by_gender(registry(spark, tables_dir), vote_records(spark, tables_dir, ["id"], _KEYS))
 
 
 def turnout_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered voters, those who voted and the share, per registered state."""
     return rg.turnout_by_state(registry(spark, tables_dir), vote_records(spark, tables_dir, ["id"], _KEYS))
 
 
 def registration_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Voter ids that are probably one person (shared name with postcode or photo), as connected clusters."""
     return cluster_ids(registry(spark, tables_dir))
 
 
 def assign_vote_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every registry line with a seeded, uniformly chosen candidate and a fixed vote time: stand-in vote events."""
     return rg.assign_vote_choices(registry(spark, tables_dir), roster(spark, tables_dir))
 
 
 def publish_vote_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The producer's JSON message for every stand-in vote event (all members text, NULL as empty)."""
     events = rg.assign_vote_choices(registry(spark, tables_dir), roster(spark, tables_dir))
     return producer_messages(events, keep=["id"])
 

@@ -12,60 +12,74 @@ from pollwise.plans.tallies import votes_per_candidate as recount_per_candidate
 
 
 def decode_tally_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published tally changelogs decoded into typed columns, ordered by ``seq`` within each topic."""
     return changelog(spark, tables_dir)
 
 
 def latest_candidate_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest published total of each candidate (the unmatched group included)."""
     return res.latest_candidate_totals(changelog(spark, tables_dir))
 
 
 def latest_candidate_gender_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest published total of each (candidate, gender) pair."""
     return res.latest_candidate_gender_totals(changelog(spark, tables_dir))
 
 
 def latest_gender_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest published total of each gender text."""
     return res.latest_gender_totals(changelog(spark, tables_dir))
 
 
 def scoreboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every roster candidate with its latest published total (0 when none), in candidates-file order."""
     return res.scoreboard(roster(spark, tables_dir), res.latest_candidate_totals(changelog(spark, tables_dir)))
 
 
 def current_leader(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first candidate to reach the highest published total, with name, party and photo."""
     return res.current_leader(changelog(spark, tables_dir), roster(spark, tables_dir))
 
 
 def running_leader(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leader after each published per-candidate total, in changelog order."""
     return res.leader_by_record(changelog(spark, tables_dir)).select(
         "seq", "candidate_id", "total_votes", "leader_id", "leader_votes"
     )
 
 
 def lead_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of leader in the changelog, with the previous leader."""
     return res.lead_changes(changelog(spark, tables_dir))
 
 
 def gender_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest male and female totals per roster candidate, zero-filled, with the position by name descending."""
     return res.gender_pivot(roster(spark, tables_dir), res.latest_candidate_gender_totals(changelog(spark, tables_dir)))
 
 
 def gender_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two-slice gender view: latest male and female totals, 0 when absent."""
     return res.gender_totals(res.latest_gender_totals(changelog(spark, tables_dir))).select("label", "total_votes")
 
 
 def gender_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each of the two genders' share of the male-plus-female total, as a percentage."""
     return res.gender_totals(res.latest_gender_totals(changelog(spark, tables_dir)))
 
 
 def changelog_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changelog records repeating the previous total of their key: at-least-once replays."""
     return res.changelog_replays(changelog(spark, tables_dir))
 
 
 def regressing_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changelog records whose total fell below the previous total of their key."""
     return res.regressing_totals(changelog(spark, tables_dir))
 
 
 def reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest published per-candidate totals against a recount from the raw votes, id by id."""
     return res.reconcile_totals(
         roster(spark, tables_dir),
         res.latest_candidate_totals(changelog(spark, tables_dir)),
@@ -79,6 +93,7 @@ def live_results_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merged_latest_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest total of every key of all three changelog topics, in one table."""
     return res.merged_latest_totals(changelog(spark, tables_dir)).select(
         "topic", "candidate_id", "gender", "total_votes", "seq"
     )

@@ -64,14 +64,17 @@ def _run_tally(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
 
 
 def stream_votes_per_candidate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running count per candidate as a stream publishing changed totals; returns each candidate's final total."""
     return _run_tally(spark, tables_dir, PER_CANDIDATE)
 
 
 def stream_votes_per_candidate_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running count per candidate and gender as a stream; returns each pair's final total."""
     return _run_tally(spark, tables_dir, PER_CANDIDATE_GENDER)
 
 
 def stream_votes_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running count per gender as a stream; returns each gender's final total."""
     return _run_tally(spark, tables_dir, PER_GENDER)
 
 
@@ -102,6 +105,7 @@ def publish_tally_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_live_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live result table refreshed from the changelog stream; returns the last version written."""
     work = new_work_dir(spark, "live_results")
     query = live.start_live_results(
         spark, topic_stream(spark, tables_dir, TALLY_FEED), roster(spark, tables_dir),
@@ -112,6 +116,7 @@ def refresh_live_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_latest_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming upsert of the changelogs into a table of latest totals; returns its last version."""
     work = new_work_dir(spark, "latest_totals")
     query = live.start_latest_totals(
         spark, topic_stream(spark, tables_dir, TALLY_FEED), f"{work}/table", f"{work}/checkpoint", RUN_ONCE)
@@ -120,6 +125,7 @@ def merge_latest_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the raw topic, decode each record, flag problems and land it; returns the landed votes."""
     work = new_work_dir(spark, "ingest_votes")
     query = sv.start_ingest(topic_stream(spark, tables_dir, VOTE_MESSAGES), f"{work}/votes",
                             f"{work}/quarantine", f"{work}/checkpoint", RUN_ONCE)
@@ -128,6 +134,7 @@ def ingest_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_unmatched_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream out every record naming no roster candidate; returns the alert table."""
     work = new_work_dir(spark, "unmatched_alerts")
     query = sv.start_unmatched_alerts(topic_stream(spark, tables_dir, VOTE_MESSAGES),
                                       checked_roster(spark, tables_dir), f"{work}/alerts",
@@ -137,6 +144,7 @@ def stream_unmatched_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_vote_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming first-vote-per-voter filter; returns each voter id's first record."""
     work = new_work_dir(spark, "first_votes")
     query = sv.start_first_votes(topic_stream(spark, tables_dir, VOTE_MESSAGES), f"{work}/log",
                                  f"{work}/checkpoint", RUN_ONCE)
@@ -146,6 +154,7 @@ def dedup_vote_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_complete_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-candidate tally rewriting the whole result table each micro-batch; returns the final table."""
     work = new_work_dir(spark, "complete_snapshot")
     query = sv.start_complete_snapshot(topic_stream(spark, tables_dir, VOTE_MESSAGES),
                                        checked_roster(spark, tables_dir), f"{work}/table",
@@ -155,6 +164,7 @@ def stream_complete_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_vote_rate_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Votes per event-time minute, emitted once the one-minute delay has passed; returns the finalised minutes."""
     work = new_work_dir(spark, "vote_rate")
     query = sv.start_vote_rate_by_minute(topic_stream(spark, tables_dir, VOTE_MESSAGES), f"{work}/table",
                                          f"{work}/checkpoint", RUN_ONCE)

@@ -83,18 +83,22 @@ def _plain(spark: SparkSession, tables_dir: str, fields: list[str]) -> DataFrame
 
 
 def votes_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per gender text over all votes, matched or not."""
     return tal.votes_by_gender(_plain(spark, tables_dir, ["gender"]))
 
 
 def votes_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per state text as sent in the vote."""
     return tal.votes_by_state(_plain(spark, tables_dir, ["state"]))
 
 
 def votes_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per (state, city), since city names repeat across states."""
     return tal.votes_by_city(_plain(spark, tables_dir, ["state", "city"]))
 
 
 def votes_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per (country, state, city)."""
     return tal.votes_by_location(_plain(spark, tables_dir, ["country", "state", "city"]))
 
 
