@@ -143,3 +143,19 @@ def cumulative_votes_by_hour(roster: DataFrame, votes: DataFrame) -> DataFrame:
     return grid.join(hourly, ["candidate_id", "hour"], "left").select(
         "candidate_id", "hour", F.sum(F.coalesce(F.col("n"), zero())).over(running).cast("bigint").alias("cumulative_votes")
     )
+
+
+def candidate_momentum(roster: DataFrame, votes: DataFrame) -> DataFrame:
+    """Per roster candidate and UTC hour of casting: its records, all matched
+    records of that hour, and its share of them. Shows swings that the
+    cumulative race chart smooths over. Only (candidate, hour) pairs with a
+    record appear."""
+    ids = bounded_broadcast(roster.select("candidate_id"))
+    counted = votes.where(F.col("vote_timestamp").isNotNull()).join(
+        ids, votes["voted_to"] == ids["candidate_id"], "inner")
+    hourly = counted.groupBy("candidate_id", utc_floor(F.col("vote_timestamp"), 3600).alias("hour")).agg(
+        F.count(F.lit(1)).alias("votes"))
+    # One row per candidate and hour: a small table, summed per hour.
+    per_hour = F.sum("votes").over(Window.partitionBy("hour"))
+    return hourly.select("candidate_id", "hour", "votes", per_hour.alias("hour_votes")).withColumn(
+        "share", F.col("votes") / F.col("hour_votes"))

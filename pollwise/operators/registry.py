@@ -315,3 +315,26 @@ def assign_vote_choices(registry: DataFrame, roster: DataFrame, seed: int = DEFA
         F.col("candidate_id").alias("voted_to"),
         parse_vote_time(F.lit(text)).alias("vote_timestamp"),
     )
+
+
+def registration_summary(pages: DataFrame, registry: DataFrame) -> DataFrame:
+    """One row per measure of a registration run: pages by outcome, person
+    records read, distinct people, and how many of them the upsert inserts
+    (not yet registered) or updates (already registered)."""
+    outcomes = page_outcomes(pages).select(F.concat(F.lit("pages_"), F.col("outcome")).alias("measure"),
+                                           F.col("pages").cast("bigint").alias("value"))
+    people = voter_profiles(pages)
+    ids = people.select("id").distinct()
+    registered = registry.select("id").where(F.col("id").isNotNull()).distinct().withColumn("_known", F.lit(1))
+    flagged = ids.join(registered, "id", "left")
+    counts = people.agg(F.count(F.lit(1)).alias("n")).select(F.lit("profile_records").alias("measure"), F.col("n").alias("value"))
+    split = flagged.agg(
+        F.count(F.lit(1)).alias("people"),
+        F.count(F.when(F.col("_known").isNull(), True)).alias("inserted"),
+        F.count("_known").alias("updated"),
+    ).select(F.explode(F.array(
+        F.struct(F.lit("people").alias("measure"), F.col("people").alias("value")),
+        F.struct(F.lit("inserted").alias("measure"), F.col("inserted").alias("value")),
+        F.struct(F.lit("updated").alias("measure"), F.col("updated").alias("value")),
+    )).alias("_m")).select("_m.measure", "_m.value")
+    return outcomes.unionByName(counts).unionByName(split)

@@ -79,6 +79,11 @@ def cumulative_votes_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rc.cumulative_votes_by_hour(checked_roster(spark, tables_dir), _votes(spark, tables_dir, ["voted_to", "vote_timestamp"]))
 
 
+def candidate_momentum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per roster candidate and hour: its records and its share of that hour's matched records."""
+    return rc.candidate_momentum(checked_roster(spark, tables_dir), _votes(spark, tables_dir, ["voted_to", "vote_timestamp"]))
+
+
 def votes_from_unregistered_voters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Voter ids that vote without a registry line, with their records and first arrival."""
     return vt.unregistered_votes(_votes(spark, tables_dir, ["id"], ["msg_timestamp"]), registry(spark, tables_dir))
@@ -258,3 +263,11 @@ ONE_VOTE_PER_VOTER_SQL = _W + (
     "SELECT c.candidate_id, CAST(coalesce(n, 0) AS BIGINT) AS total_votes FROM candidate_roster c "
     "LEFT JOIN per ON voted_to = c.candidate_id"
 )
+
+CANDIDATE_MOMENTUM_SQL = _W + (
+    "m AS (SELECT c.candidate_id, to_timestamp(3600 * floor(epoch(v.vote_timestamp) / 3600)) AS hour "
+    "FROM votes v JOIN candidate_roster c ON v.voted_to = c.candidate_id WHERE v.vote_timestamp IS NOT NULL), "
+    "h AS (SELECT candidate_id, hour, count(*) AS votes FROM m GROUP BY ALL) "
+    "SELECT candidate_id, hour, CAST(votes AS BIGINT) AS votes, CAST(sum(votes) OVER (PARTITION BY hour) AS BIGINT) "
+    "AS hour_votes, votes / sum(votes) OVER (PARTITION BY hour) AS share FROM h"
+)

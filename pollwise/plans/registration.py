@@ -33,6 +33,11 @@ def write_voters_file(spark: SparkSession, tables_dir: str, voters_path: str) ->
     return rg.page_outcomes(pages)
 
 
+def registration_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of a registration run: pages by outcome, records read, people, inserts and updates."""
+    return rg.registration_summary(profile_pages(spark, tables_dir), registry(spark, tables_dir))
+
+
 def register_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The candidate roster from the latest candidate page, each candidate with a different seeded party label."""
     people = rg.candidate_page_people(profile_pages(spark, tables_dir))
@@ -223,3 +228,16 @@ CANDIDATE_ROSTER_SQL = "WITH " + _PEOPLE + (
     "gender AS candidate_gender, age AS candidate_age, lr.party, photo_url, pos AS roster_pos "
     "FROM c JOIN lr ON c.rk = lr.rk"
 )
+
+REGISTRATION_SUMMARY_SQL = "WITH " + _PEOPLE + _VOTER_PEOPLE + (
+    ", outcome AS (SELECT CASE WHEN http_status <> 200 THEN 'bad_status' "
+    "WHEN coalesce(try(json_type(body)) = 'OBJECT', false) AND json_type(body, '$.results') = 'ARRAY' THEN 'ok' "
+    "ELSE 'unparsed' END AS o FROM profile_pages), "
+    "ids AS (SELECT DISTINCT id FROM vp), "
+    "known AS (SELECT ids.id, EXISTS (SELECT 1 FROM voter_registry r WHERE r.id = ids.id) AS k FROM ids) "
+    "SELECT 'pages_' || o AS measure, CAST(count(*) AS BIGINT) AS value FROM outcome GROUP BY o "
+    "UNION ALL SELECT 'profile_records', CAST(count(*) AS BIGINT) FROM vp "
+    "UNION ALL SELECT 'people', CAST(count(*) AS BIGINT) FROM known "
+    "UNION ALL SELECT 'inserted', CAST(count(*) FILTER (WHERE NOT k) AS BIGINT) FROM known "
+    "UNION ALL SELECT 'updated', CAST(count(*) FILTER (WHERE k) AS BIGINT) FROM known"
+)

@@ -60,6 +60,8 @@ CASES = {
     "turnout_by_gender": (registration.turnout_by_gender, registration.TURNOUT_BY_GENDER_SQL),
     "turnout_by_state": (registration.turnout_by_state, registration.TURNOUT_BY_STATE_SQL),
     "assign_vote_choices": (registration.assign_vote_choices, registration.ASSIGNED_VOTE_CHOICES_SQL),
+    "registration_summary": (registration.registration_summary, registration.REGISTRATION_SUMMARY_SQL),
+    "candidate_momentum": (recounts.candidate_momentum, recounts.CANDIDATE_MOMENTUM_SQL),
 }
 
 
