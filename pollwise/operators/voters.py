@@ -90,12 +90,13 @@ def audit_sample(votes: DataFrame, one_in: int = 100, seed: int = 22) -> DataFra
     return votes.where(F.pmod(seeded_hash(key, seed), F.lit(one_in)) == 0)
 
 
-def first_vote_per_voter(votes: DataFrame) -> DataFrame:
+def first_vote_per_voter(votes: DataFrame, keep_unknown: bool = False) -> DataFrame:
     """Each voter id's first record by (arrival time, partition, offset);
-    NULL and empty ids dropped."""
+    NULL and empty ids dropped unless ``keep_unknown``."""
     order = F.struct("msg_timestamp", "log_partition", "log_offset")
     first = F.min_by(F.struct("log_partition", "log_offset", "msg_timestamp", "voted_to", "vote_timestamp"), order)
-    return _known_id(votes).groupBy("id").agg(first.alias("_f")).select(
+    source = votes if keep_unknown else _known_id(votes)
+    return source.groupBy("id").agg(first.alias("_f")).select(
         "id", "_f.log_partition", "_f.log_offset", "_f.msg_timestamp", "_f.voted_to", "_f.vote_timestamp"
     )
 

@@ -101,15 +101,11 @@ def duplicate_vote_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # The lateness filter is row-wise, so it runs before the deduplicating
-    # shuffle and only late records are shuffled.
     """Records cast more than the one-minute event-time delay before they arrived, with the lag in whole seconds."""
-    ensure_utc(spark)
-
-
-    raw = spread_small_scan(read_table(spark, tables_dir, VOTE_MESSAGES))
-    decoded = decode_votes(raw, ["id", "vote_timestamp"], _KEYS + ["msg_timestamp"])
-    return distinct_records(vt.late_votes(decoded))
+    # Copies collapse before the lateness test: a test on decoded fields
+    # placed right after decoding would be pushed into the decoding step and
+    # re-run the JSON parse.
+    return vt.late_votes(_votes(spark, tables_dir, ["id", "vote_timestamp"], ["msg_timestamp"]))
 
 
 def top_voters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,8 +116,6 @@ def top_voters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reproducible one-in-a-hundred sample of records for manual audit, keyed on the record id so it never depends on partitioning."""
     ensure_utc(spark)
-
-
     raw = read_table(spark, tables_dir, VOTE_MESSAGES)
     # Sampling keys on the record id only, so it runs before decoding and
     # before the deduplicating shuffle.

@@ -58,8 +58,14 @@ def tagged_records(
     ordinals = tal.roster_ordinals(checked_roster(spark, tables_dir))
     raw = spread_small_scan(read_table(spark, tables_dir, VOTE_MESSAGES))
     decoded = dec.decode_votes(raw, ["voted_to"] + [f for f in fields if f != "voted_to"], _KEYS)
-    tagged = tal.tag_candidates(decoded, ordinals, how).select(*_KEYS, tal.ORDINAL, *[f for f in fields if f != "voted_to"])
-    return distinct_records(tagged), ordinals
+    # The lookup is a left join even when only matched votes are wanted: an
+    # inner join would let the optimizer push a NOT NULL test on the decoded
+    # id into the decoding step, re-running the JSON parse for the test.
+    tagged = tal.tag_candidates(decoded, ordinals, "left").select(*_KEYS, tal.ORDINAL, *[f for f in fields if f != "voted_to"])
+    records = distinct_records(tagged)
+    if how == "inner":
+        records = records.where(F.col(tal.ORDINAL).isNotNull())
+    return records, ordinals
 
 
 def votes_per_candidate(spark: SparkSession, tables_dir: str) -> DataFrame:

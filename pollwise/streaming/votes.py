@@ -81,13 +81,14 @@ def start_first_votes(raw: DataFrame, log_dir: str, checkpoint_dir: str, trigger
     offset) in checkpointed per-id state.
 
     The minimum is a streaming aggregate, combined map-side, so a flooding
-    voter costs one partial row per task. Each micro-batch emits the ids
+    voter costs one partial row per task. NULL and empty ids are kept as two
+    groups of their own and dropped by the reader. Each micro-batch emits the ids
     whose first record is new (or, for out-of-order arrivals, earlier than
     the one held) to a per-batch log; :func:`read_first_votes` keeps the
     latest emission per id.
     """
     decoded = decode_votes(raw, ["id", "voted_to", "vote_timestamp"])
-    first = first_vote_per_voter(decoded)
+    first = first_vote_per_voter(decoded, keep_unknown=True)
     return (
         first.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
         .foreachBatch(first_votes_writer(log_dir))
@@ -96,7 +97,7 @@ def start_first_votes(raw: DataFrame, log_dir: str, checkpoint_dir: str, trigger
 
 
 def read_first_votes(spark: SparkSession, log_dir: str) -> DataFrame:
-    log = read_log(spark, log_dir)
+    log = read_log(spark, log_dir).where(F.col("id").isNotNull() & (F.col("id") != F.lit("")))
     cols = [c for c in log.columns if c not in ("id", "batch_id")]
     latest = F.max_by(F.struct(*cols), F.col("batch_id"))
     return log.groupBy("id").agg(latest.alias("_r")).select("id", *[F.col(f"_r.{c}").alias(c) for c in cols])
@@ -126,7 +127,10 @@ def vote_rate_by_minute(raw: DataFrame, delay: str = EVENT_TIME_DELAY) -> DataFr
     """Votes per one-minute event-time window. A window is emitted once the
     event-time delay has passed its end; votes arriving later are dropped."""
     decoded = decode_votes(raw.dropDuplicates(RECORD_KEYS), ["vote_timestamp"], keep=RECORD_KEYS)
-    timed = decoded.where(F.col("vote_timestamp").isNotNull()).withWatermark("vote_timestamp", delay)
+    timed = decoded.withWatermark("vote_timestamp", delay)
+    # Records without a vote time fall in a NULL window, which never closes
+    # and is never emitted; testing the time right after decoding would be
+    # pushed into the decoding step and re-run the JSON parse.
     return timed.groupBy(F.window("vote_timestamp", "1 minute")).agg(F.count(F.lit(1)).alias("total_votes")).select(
         F.col("window.start").alias("minute"), F.col("window.end").alias("minute_end"), "total_votes")
 
