@@ -54,14 +54,15 @@ def vote_event_stream(
     """Decoded vote records with event time declared.
 
     With ``drop_copies``, exact copies of a record (a landed table that holds
-    a record twice) collapse before decoding, at the cost of one state row
-    per record id. A broker never delivers two records with one (partition,
+    a record twice) collapse, at the cost of one state row per record id. A broker never delivers two records with one (partition,
     offset), so a broker-fed job can turn it off. ``vote_timestamp`` must be
     among ``fields``.
     """
-    deduped = raw.dropDuplicates(RECORD_KEYS) if drop_copies else raw
-    decoded = decode_votes(deduped, fields, keep=RECORD_KEYS)
-    return decoded.withWatermark("vote_timestamp", delay)
+    # Decoding first lets the copy-removing shuffle move the few decoded
+    # fields instead of whole payloads.
+    decoded = decode_votes(raw, fields, keep=RECORD_KEYS)
+    deduped = decoded.dropDuplicates(RECORD_KEYS) if drop_copies else decoded
+    return deduped.withWatermark("vote_timestamp", delay)
 
 
 def tally_stream(raw: DataFrame, roster: DataFrame | None, topic: str, drop_copies: bool = True) -> DataFrame:

@@ -59,7 +59,7 @@ def start_unmatched_alerts(
     to an alert table as it arrives; the file sink's commit log keeps a
     restart from writing an alert twice."""
     ids = bounded_broadcast(roster.select("candidate_id"))
-    decoded = decode_votes(raw.dropDuplicates(RECORD_KEYS), ["id", "voted_to"])
+    decoded = decode_votes(raw, ["id", "voted_to"]).dropDuplicates(RECORD_KEYS)
     alerts = decoded.join(ids, decoded["voted_to"] == ids["candidate_id"], "left_anti").select(
         *RECORD_KEYS, "msg_timestamp", "id", "voted_to")
     return (
@@ -126,7 +126,7 @@ def start_complete_snapshot(
 def vote_rate_by_minute(raw: DataFrame, delay: str = EVENT_TIME_DELAY) -> DataFrame:
     """Votes per one-minute event-time window. A window is emitted once the
     event-time delay has passed its end; votes arriving later are dropped."""
-    decoded = decode_votes(raw.dropDuplicates(RECORD_KEYS), ["vote_timestamp"], keep=RECORD_KEYS)
+    decoded = decode_votes(raw, ["vote_timestamp"], keep=RECORD_KEYS).dropDuplicates(RECORD_KEYS)
     timed = decoded.withWatermark("vote_timestamp", delay)
     # Records without a vote time fall in a NULL window, which never closes
     # and is never emitted; testing the time right after decoding would be
