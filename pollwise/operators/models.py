@@ -39,12 +39,15 @@ def turnout_training_set(registry: DataFrame, votes: DataFrame) -> DataFrame:
 
 
 def turnout_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in _CATEGORIES]
+    """Index and one-hot encode age band, gender and state, then fit a
+    regularised logistic regression on the ``voted`` label."""
+    # One indexer over all categorical columns: a single pass over the data.
+    indexer = StringIndexer(inputCols=_CATEGORIES, outputCols=[f"{c}_ix" for c in _CATEGORIES], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in _CATEGORIES], outputCols=[f"{c}_vec" for c in _CATEGORIES],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in _CATEGORIES], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="voted", regParam=0.01, maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def turnout_propensity(registry: DataFrame, votes: DataFrame) -> tuple[DataFrame, float]:
