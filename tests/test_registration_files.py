@@ -117,3 +117,10 @@ def test_a_malformed_record_spoils_only_itself(spark):
                     (4, None, None, None, None), (5, None, "Y", 41, None), (6, "b", None, None, "501")]
     outcomes = {r.outcome: r.pages for r in rg.page_outcomes(pages).collect()}
     assert outcomes == {"ok": 1, "bad_status": 1}
+
+
+def test_party_assignment_does_not_depend_on_partitioning(spark, people):
+    labels = rg.party_labels(spark, 5)
+    first = {r.candidate_id: r.party for r in rg.candidate_roster(people, labels).collect()}
+    again = {r.candidate_id: r.party for r in rg.candidate_roster(people.repartition(7), labels.repartition(3)).collect()}
+    assert first == again
