@@ -10,7 +10,7 @@ from pollwise.operators import registry as rg
 from pollwise.operators.clusters import registration_clusters as cluster_ids
 from pollwise.operators.decode import producer_messages
 from pollwise.plans.common import DECODED_VOTES_SQL, profile_pages, registry, roster, vote_records
-from pollwise.sources.files import csv_sink
+from pollwise.sources.files import csv_scan_inferred, csv_scan_strings, csv_sink, write_messages
 
 _KEYS = ["log_partition", "log_offset"]
 
@@ -109,6 +109,15 @@ def assign_vote_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rg.assign_vote_choices(registry(spark, tables_dir), roster(spark, tables_dir))
 
 
+def publish_vote_events_from_files(spark: SparkSession, voters_csv: str, candidates_csv: str, topic_dir: str) -> None:
+    """Read the voters file (every column as text) and the candidates file,
+    give every voter line a seeded candidate, and append one producer message
+    per line, with no message key, to a topic folder."""
+    voters = csv_scan_strings(spark, voters_csv)
+    candidates = csv_scan_inferred(spark, candidates_csv)
+    write_messages(producer_messages(rg.assign_vote_choices(voters, candidates)), topic_dir)
+
+
 def publish_vote_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The producer's JSON message for every stand-in vote event (all members text, NULL as empty)."""
     events = rg.assign_vote_choices(registry(spark, tables_dir), roster(spark, tables_dir))

@@ -124,3 +124,17 @@ def test_party_assignment_does_not_depend_on_partitioning(spark, people):
     first = {r.candidate_id: r.party for r in rg.candidate_roster(people, labels).collect()}
     again = {r.candidate_id: r.party for r in rg.candidate_roster(people.repartition(7), labels.repartition(3)).collect()}
     assert first == again
+
+
+def test_vote_events_published_from_files(spark, data_root, scratch):
+    from pollwise.operators.decode import decode_votes
+    from pollwise.plans.registration import assign_vote_choices, publish_vote_events_from_files
+
+    folder = f"{data_root}/sf0.001"
+    csv_sink(spark.read.parquet(f"{folder}/voter_registry.parquet"), f"{scratch}/voters")
+    csv_sink(spark.read.parquet(f"{folder}/candidate_roster.parquet"), f"{scratch}/candidates")
+    publish_vote_events_from_files(spark, f"{scratch}/voters", f"{scratch}/candidates", f"{scratch}/topic")
+    landed = spark.read.parquet(f"{scratch}/topic")
+    back = decode_votes(landed, ["id", "voted_to"], keep=[])
+    want = assign_vote_choices(spark, folder).select(F.coalesce("id", F.lit("")).alias("id"), "voted_to")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
