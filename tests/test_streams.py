@@ -139,3 +139,15 @@ def test_stream_tallies_equal_batch_tallies(spark, data_root, scratch):
     got = {(r.candidate_id, r.total_votes) for r in res.latest_candidate_totals(feed).collect()}
     want = {(r.candidate_id, r.total_votes) for r in tallies.votes_per_candidate(spark, folder).collect()}
     assert got == want
+
+
+def test_vote_rate_emits_closed_minutes_and_drops_late_votes(spark, scratch):
+    topic = _deliveries(scratch)
+    for delivery in (1, 2, 3, 4):
+        se.write_delivery(topic, delivery)
+        sv.start_vote_rate_by_minute(landed_topic_stream(spark, topic), f"{scratch}/rates", f"{scratch}/checkpoint",
+                                     ONCE).awaitTermination()
+    rows = sorted((r.minute.strftime("%H:%M"), r.total_votes) for r in spark.read.parquet(f"{scratch}/rates").collect())
+    # 10:00 closes once a 10:10 vote moves event time on; the 09:00 vote
+    # arrives after that and is dropped; 10:10 is still open.
+    assert rows == [("10:00", 3)]
