@@ -50,19 +50,23 @@ def turnout_pipeline() -> Pipeline:
     return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
-def turnout_propensity(registry: DataFrame, votes: DataFrame) -> tuple[DataFrame, float]:
-    """Fit on the training ids, score every registered voter. Returns the
-    scores and the area under the ROC curve on the held-out ids."""
+def turnout_propensity(registry: DataFrame, votes: DataFrame) -> DataFrame:
+    """Fit on the training ids and score every registered voter."""
     data = turnout_training_set(registry, votes).cache()
     fitted = turnout_pipeline().fit(data.where(~F.col("held_out")))
     scored = fitted.transform(data).withColumn("propensity", vector_to_array("probability")[1])
-    held = scored.where(F.col("held_out"))
-    auc = BinaryClassificationEvaluator(labelCol="voted", rawPredictionCol="rawPrediction").evaluate(held)
-    out = scored.select(
+    return scored.select(
         "id", "age_bucket", F.col("gender_norm").alias("gender"), F.col("state_norm").alias("state"),
         F.col("voted").cast("boolean").alias("voted"), "held_out", "propensity",
     )
-    return out, auc
+
+
+def held_out_auc(scores: DataFrame) -> float:
+    """Area under the ROC curve of the propensity on the held-out ids; kept
+    apart from scoring so a job that only publishes scores does not pay for
+    the evaluation pass."""
+    held = scores.where(F.col("held_out")).select("propensity", F.col("voted").cast("double").alias("label"))
+    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="propensity").evaluate(held)
 
 
 # --- Automated-voter scores ----------------------------------------------------

@@ -19,8 +19,7 @@ def turnout_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every registered voter with its modelled chance of voting, learned by
     logistic regression from age band, gender and state; ``held_out`` marks
     the ids kept out of training for evaluation."""
-    scores, _ = md.turnout_propensity(registry(spark, tables_dir), vote_records(spark, tables_dir, ["id"], _KEYS))
-    return scores
+    return md.turnout_propensity(registry(spark, tables_dir), vote_records(spark, tables_dir, ["id"], _KEYS))
 
 
 def bot_voter_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

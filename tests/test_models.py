@@ -19,8 +19,8 @@ def test_turnout_model_learns_a_clear_signal(spark):
             vote_rows.append((f"v{i}",))
     registry = spark.createDataFrame(reg_rows, "id string, age string, gender string, state string")
     votes = spark.createDataFrame(vote_rows, "id string")
-    scores, auc = md.turnout_propensity(registry, votes)
-    assert auc > 0.9
+    scores = md.turnout_propensity(registry, votes)
+    assert md.held_out_auc(scores) > 0.9
     by_band = {r.age_bucket: r.p for r in scores.groupBy("age_bucket").agg(F.avg("propensity").alias("p")).collect()}
     assert abs(by_band["18-24"] - 0.8) < 0.05 and by_band["65+"] < 0.05
     assert scores.count() == 2000
