@@ -37,12 +37,21 @@ def ingest_writer(votes_dir: str, quarantine_dir: str) -> Callable[[DataFrame, i
     return land
 
 
+def _without_copies(df: DataFrame, drop_copies: bool) -> DataFrame:
+    """Collapse exact copies of a record (same partition and offset), which a
+    replayed landed table may hold. This keeps one state row per record; a
+    broker never delivers two records at one position, so broker-fed jobs
+    pass ``drop_copies=False`` and keep no such state."""
+    return df.dropDuplicates(RECORD_KEYS) if drop_copies else df
+
+
 def start_ingest(
-    raw: DataFrame, votes_dir: str, quarantine_dir: str, checkpoint_dir: str, trigger: dict | None = None
+    raw: DataFrame, votes_dir: str, quarantine_dir: str, checkpoint_dir: str, trigger: dict | None = None,
+    drop_copies: bool = True,
 ) -> StreamingQuery:
     """Decode the raw vote topic with the fixed vote schema, flag bad records
     and land the result; exact copies of a record are landed once."""
-    decoded = decode_votes_with_problem(raw.dropDuplicates(RECORD_KEYS))
+    decoded = decode_votes_with_problem(_without_copies(raw, drop_copies))
     return (
         decoded.writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(ingest_writer(votes_dir, quarantine_dir))
@@ -53,13 +62,14 @@ def start_ingest(
 
 
 def start_unmatched_alerts(
-    raw: DataFrame, roster: DataFrame, alerts_dir: str, checkpoint_dir: str, trigger: dict | None = None
+    raw: DataFrame, roster: DataFrame, alerts_dir: str, checkpoint_dir: str, trigger: dict | None = None,
+    drop_copies: bool = True,
 ) -> StreamingQuery:
     """Append every record whose ``voted_to`` matches no roster id (exactly)
     to an alert table as it arrives; the file sink's commit log keeps a
     restart from writing an alert twice."""
     ids = bounded_broadcast(roster.select("candidate_id"))
-    decoded = decode_votes(raw, ["id", "voted_to"]).dropDuplicates(RECORD_KEYS)
+    decoded = _without_copies(decode_votes(raw, ["id", "voted_to"]), drop_copies)
     alerts = decoded.join(ids, decoded["voted_to"] == ids["candidate_id"], "left_anti").select(
         *RECORD_KEYS, "msg_timestamp", "id", "voted_to")
     return (
@@ -111,11 +121,12 @@ def snapshot_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
 
 
 def start_complete_snapshot(
-    raw: DataFrame, roster: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None
+    raw: DataFrame, roster: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None,
+    drop_copies: bool = True,
 ) -> StreamingQuery:
     """Per-candidate tally that rewrites the whole result table (every group
     seen so far) after each micro-batch."""
-    tally = tally_stream(raw, roster, PER_CANDIDATE)
+    tally = tally_stream(raw, roster, PER_CANDIDATE, drop_copies)
     return (
         tally.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
         .foreachBatch(snapshot_writer(table_dir))
@@ -123,10 +134,10 @@ def start_complete_snapshot(
     )
 
 
-def vote_rate_by_minute(raw: DataFrame, delay: str = EVENT_TIME_DELAY) -> DataFrame:
+def vote_rate_by_minute(raw: DataFrame, delay: str = EVENT_TIME_DELAY, drop_copies: bool = True) -> DataFrame:
     """Votes per one-minute event-time window. A window is emitted once the
     event-time delay has passed its end; votes arriving later are dropped."""
-    decoded = decode_votes(raw, ["vote_timestamp"], keep=RECORD_KEYS).dropDuplicates(RECORD_KEYS)
+    decoded = _without_copies(decode_votes(raw, ["vote_timestamp"], keep=RECORD_KEYS), drop_copies)
     timed = decoded.withWatermark("vote_timestamp", delay)
     # Records without a vote time fall in a NULL window, which never closes
     # and is never emitted; testing the time right after decoding would be
@@ -136,10 +147,10 @@ def vote_rate_by_minute(raw: DataFrame, delay: str = EVENT_TIME_DELAY) -> DataFr
 
 
 def start_vote_rate_by_minute(
-    raw: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None
+    raw: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None, drop_copies: bool = True
 ) -> StreamingQuery:
     return (
-        vote_rate_by_minute(raw).writeStream.format("parquet").outputMode("append")
+        vote_rate_by_minute(raw, drop_copies=drop_copies).writeStream.format("parquet").outputMode("append")
         .option("path", table_dir).option("checkpointLocation", checkpoint_dir)
         .trigger(**_default(trigger)).queryName("vote_rate_by_minute").start()
     )

@@ -46,6 +46,20 @@ def test_ingest_lands_each_record_once_with_problems(spark, scratch):
     assert problems == {6: "not_object"}
 
 
+def test_broker_fed_ingest_keeps_no_copy_state(spark, scratch):
+    # A copy-free topic, as a broker delivers it: switching copy removal off
+    # lands the same records without a per-record state store.
+    topic = _deliveries(scratch)
+    for delivery in (1, 2, 3, 4):
+        se.write_delivery(topic, delivery)
+        query = sv.start_ingest(landed_topic_stream(spark, topic), f"{scratch}/votes", f"{scratch}/quarantine",
+                                f"{scratch}/checkpoint", ONCE, drop_copies=False)
+        query.awaitTermination()
+        assert query.recentProgress and all(not p["stateOperators"] for p in query.recentProgress)
+    landed = read_log(spark, f"{scratch}/votes")
+    assert sorted(r.log_offset for r in landed.collect()) == list(range(7))
+
+
 def test_first_votes_keep_the_earliest_record_per_voter(spark, scratch):
     topic = _deliveries(scratch)
     # Deliver out of order: the repeat vote of v1 (delivery 3) first.
