@@ -6,9 +6,9 @@ components of these links.
 
 Links are never enumerated as all pairs of a group: each group links every
 member to the group's smallest id (a star), which preserves connectivity
-with one edge per member. Components come from iterative minimum-label
-propagation over those edges; each round's labels are checkpointed to the
-shared checkpoint folder, which cuts the lineage and survives executor loss.
+with one edge per member. Components come from repeated star contraction of those
+edges; each round's edges are written to the shared checkpoint folder, which
+cuts the lineage and survives executor loss.
 """
 
 from __future__ import annotations
@@ -16,11 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollwise.session import written_once
+
 LINK_KEYS = [
     ["firstName", "lastName", "postal_code"],
     ["firstName", "lastName", "voter_photo_url"],
 ]
-MAX_ROUNDS = 100
 
 
 def star_edges(lines: DataFrame, keys: list[str]) -> DataFrame:
@@ -42,30 +43,33 @@ def link_edges(lines: DataFrame, link_keys: list[list[str]] | None = None) -> Da
     return edges.distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (columns ``id``, ``anchor``) with the
-    smallest id of its component."""
-    edges = edges.checkpoint()
-    both = edges.select(F.col("id").alias("src"), F.col("anchor").alias("dst")).unionByName(
-        edges.select(F.col("anchor").alias("src"), F.col("id").alias("dst"))
-    ).checkpoint()
-    labels = both.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("label"))
-    labels = labels.select("id", F.least(F.col("label"), F.col("id")).alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(
-            F.col("src").alias("id"), "label")
-        updated = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")).checkpoint()
-        # Jump: take the label of the current label, halving chain lengths.
-        parent = updated.select(F.col("id").alias("_pid"), F.col("label").alias("_plabel"))
-        jumped = updated.join(parent, F.col("label") == F.col("_pid"), "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_plabel"), F.col("label"))).alias("label")
-        ).checkpoint()
-        before = labels.select("id", F.col("label").alias("_before"))
-        changed = jumped.join(before, "id").where(F.col("label") != F.col("_before")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    smallest id of its component.
+
+    Alternates two star operations: every node hands its larger neighbours,
+    then its smaller ones, to the smallest node it knows. Both keep the
+    components, and after a logarithmic number of rounds each component is one
+    star around its smallest id; the rounds end when the edges stay the same.
+    """
+    pair = [F.greatest("id", "anchor").alias("id"), F.least("id", "anchor").alias("anchor")]
+    edges = written_once(edges.where("id != anchor").select(*pair).distinct(), "components")
+    mark = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("anchor").alias("id"), F.col("id").alias("anchor")))
+        lowest = both.groupBy("id").agg(F.least("id", F.min("anchor")).alias("low"))
+        larger = written_once(
+            both.where("anchor > id").join(lowest, "id")
+            .select(F.col("anchor").alias("id"), F.col("low").alias("anchor")).distinct(), "components")
+        lowest = larger.groupBy("id").agg(F.min("anchor").alias("low"))
+        edges = written_once(
+            larger.join(lowest, "id").where("anchor != low").select(F.col("anchor").alias("id"), F.col("low").alias("anchor"))
+            .unionByName(lowest.withColumnRenamed("low", "anchor")).distinct(), "components")
+        before, mark = mark, edges.agg(F.count("*"), F.bit_xor(F.xxhash64("id", "anchor"))).first()
+        if mark == before:
+            break
+    roots = edges.select(F.col("anchor").alias("id"), F.col("anchor").alias("label")).distinct()
+    return edges.withColumnRenamed("anchor", "label").unionByName(roots)
 
 
 def registration_clusters(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -86,3 +86,15 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_folder(spark)}/pollwise/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared folder and read it back.
+
+    This cuts the lineage of iterative and many-step jobs: later steps reread
+    the written rows, also after an executor is lost, instead of computing them
+    again. Parquet keeps column pruning and exact size statistics.
+    """
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
