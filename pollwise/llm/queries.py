@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollwise.llm.fingerprints import near_duplicates
 from pollwise.llm.mixing import mix_sources, words_taken
+from pollwise.llm.packing import packed_documents
 from pollwise.sources.tables import read_table
 
 
@@ -13,3 +17,19 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all documents by source weight takes."""
     taken = words_taken(mix_sources(read_table(spark, tables_dir, "documents")))
     return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences.
+
+    The environment variable TOKENIZER_DIR names the folder of the tokenizer.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packed_documents(read_table(spark, tables_dir, "documents"), tokenizer)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fingerprint of each document and the group of near duplicates it belongs to."""
+    found = near_duplicates(read_table(spark, tables_dir, "documents"))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
