@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollwise.llm.fingerprints import near_duplicates
+from pollwise.llm.language_model import score_texts
 from pollwise.llm.mixing import mix_sources, words_taken
 from pollwise.llm.packing import packed_documents
+from pollwise.llm.quality import site_quality
+from pollwise.llm.toxicity import fit_toxicity, score_toxicity
 from pollwise.sources.tables import read_table
 
 
@@ -33,3 +36,24 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = near_duplicates(read_table(spark, tables_dir, "documents"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic each document is, by a model that never saw a quarter of the labels."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = score_toxicity(docs, fit_toxicity(docs, labels, "toxic", ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "score", F.col("toxic").cast("int").alias("predicted"), "passages")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document is good, by its text, its source and its source's language section."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return site_quality(docs.select("doc_id", "text", F.col("source").alias("host"), F.col("lang").alias("path")), labels)
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under language models that never saw a seventh of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    found = score_texts(read_table(spark, tables_dir, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
