@@ -6,26 +6,26 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents that a classifier is fitted on, at most.
+#: Labelled documents that a classifier is fitted on, about.
 MOST_LABELLED = 40_000
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, allowed: Column | None = None, most: int = MOST_LABELLED) -> DataFrame:
-    """At most ``most`` documents with a label: doc_id, text, label (0 or 1), fold (0 to 3).
+    """About ``most`` documents with a label, or all if there are fewer: doc_id, text, label (0 or 1), fold (0 to 3).
 
-    The rows with the smallest hash are taken, so reruns agree, and their ids are
-    few enough to be sent to every machine. ``allowed`` limits which ids may be used.
+    A hash of the id decides, so reruns agree, and the ids are few enough to be
+    sent to every machine. ``allowed`` limits which ids may be used.
     Of equal texts one counts; null labels and null texts don't.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label in (0, 1)")
     if allowed is not None:
         known = known.where(allowed)
-    hashed = F.xxhash64("doc_id")
-    chosen = known.dropDuplicates(["doc_id"]).orderBy(hashed, "doc_id").limit(most)
+    share = most / max(most, known.count())
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).dropDuplicates(["doc_id"])
     return (
         docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
         .withColumn("_same", F.sha1("text")).dropDuplicates(["_same"])
-        .select("doc_id", "text", "label", F.pmod(F.shiftright(hashed, 8), F.lit(4)).alias("fold"))
+        .select("doc_id", "text", "label", F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(4)).alias("fold"))
     )
 
 

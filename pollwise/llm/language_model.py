@@ -79,7 +79,16 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def frequent_words(counts: DataFrame) -> Vocabulary:
-    rows = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()
+    """The most frequent words: all down to the lowest frequency class that KNOWN_WORDS still holds whole."""
+    grade = F.floor(F.log2("n") * 32)
+    least, total = None, 0
+    for row in sorted(counts.groupBy(grade.alias("grade")).count().collect(), reverse=True):
+        total += row["count"]
+        if total > KNOWN_WORDS:
+            break
+        least = row["grade"]
+    rows = counts.where(grade >= least).collect() if least is not None else []
+    rows.sort(key=lambda row: (-row["n"], row["word"]))
     words = [bytes(row["word"]) for row in rows]
     symbol = np.array([at if at < SYMBOL_WORDS else ending(word) for at, word in enumerate(words)], np.int64)
     return Vocabulary({word: at for at, word in enumerate(words)}, symbol, np.array([row["n"] for row in rows], np.int64))

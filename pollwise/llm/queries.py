@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pollwise.llm.binary_codes import near_vectors
 from pollwise.llm.fingerprints import near_duplicates
 from pollwise.llm.language_model import score_texts
 from pollwise.llm.mixing import mix_sources, words_taken
+from pollwise.llm.neighbour_graph import nearest_vectors
 from pollwise.llm.packing import packed_documents
 from pollwise.llm.quality import site_quality
 from pollwise.llm.toxicity import fit_toxicity, score_toxicity
@@ -57,3 +59,13 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     found = score_texts(read_table(spark, tables_dir, "documents"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicate vectors that each embedding belongs to."""
+    return near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest other embeddings of every twentieth one."""
+    return nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
