@@ -34,3 +34,12 @@ def sum_before(rows: DataFrame, group: str, part: str, order: list[str], value:
         .withColumn(name, F.col("_parts_before") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
         .drop("_parts_before")
     )
+
+
+#: Rows of a few numbers each that are sent to every machine rather than shuffled to meet, at most: under 100 MB.
+MOST_SENT = 1_000_000
+
+
+def sent_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, narrow and already written, marked to be sent to every machine if they are few; else joins shuffle them."""
+    return F.broadcast(rows) if rows.limit(MOST_SENT + 1).count() <= MOST_SENT else rows

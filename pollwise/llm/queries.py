@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pollwise.llm.binary_codes import near_vectors
 from pollwise.llm.fingerprints import near_duplicates
 from pollwise.llm.language_model import score_texts
+from pollwise.llm.lines import repeated_lines
 from pollwise.llm.mixing import mix_sources, words_taken
 from pollwise.llm.neighbour_graph import nearest_vectors
 from pollwise.llm.packing import packed_documents
@@ -69,3 +70,8 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nearest other embeddings of every twentieth one."""
     return nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of a document that repeats an earlier line, exactly or but for two characters."""
+    return repeated_lines(read_table(spark, tables_dir, "documents"))
