@@ -20,9 +20,9 @@ LEAST_CHARS = 40
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line (from 0), text and key (a hash of the text) of every line that is long enough."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.length("text") >= LEAST_CHARS)
-    return lines.withColumn("key", F.xxhash64("text"))
+    """doc_id, line (from 0), text, chars (its length) and key (a hash of the text) of every line that is long enough."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    return lines.withColumn("chars", F.length("text")).where(F.col("chars") >= LEAST_CHARS).withColumn("key", F.xxhash64("text"))
 
 
 def _segment(length: Column, nth: int, segments: int) -> tuple[Column, Column]:
@@ -34,7 +34,7 @@ def _segment(length: Column, nth: int, segments: int) -> tuple[Column, Column]:
 
 def shared_segments(most_edits: int) -> Column:
     """All (segment, own) of a line: hashes of substrings that can equal a segment of an equal or shorter line, and whether they are its own segments."""
-    found, length = [], F.length("text")
+    found, length = [], F.col("chars")
     for shorter in range(most_edits + 1):
         for nth in range(most_edits + 1):
             begin, size = _segment(length - shorter, nth, most_edits + 1)
@@ -47,7 +47,7 @@ def shared_segments(most_edits: int) -> Column:
 
 
 def close_to_earlier(lines: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
-    """key of those ``lines`` (key, doc_id, line, text; each text once) within ``most_edits`` edits of an earlier one.
+    """key of those ``lines`` (key, doc_id, line, text, chars; each text once) within ``most_edits`` edits of an earlier one.
 
     First only hashes meet, one row for each segment: most occur in one line. The
     texts of the others are compared inside a semi-join, which never lists the
@@ -81,7 +81,7 @@ def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
     again = sent_if_small(firsts.where("n > 1").select("key", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line")))
     distinct = (
         split_lines(docs).join(again, "key", "left")
-        .where("first_doc is null or (doc_id = first_doc and line = first_line)").select("key", "doc_id", "line", "text")
+        .where("first_doc is null or (doc_id = first_doc and line = first_line)").select("key", "doc_id", "line", "text", "chars")
     )
     near = written_once(close_to_earlier(distinct, most_edits).withColumn("near", F.lit(True)), "lines")
     copies = firsts.where("n > 1").select("key", "first").join(near, "key", "full")

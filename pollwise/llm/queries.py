@@ -15,6 +15,7 @@ from pollwise.llm.mixing import mix_sources, words_taken
 from pollwise.llm.neighbour_graph import nearest_vectors
 from pollwise.llm.packing import packed_documents
 from pollwise.llm.quality import site_quality
+from pollwise.llm.repeats import without_repeats
 from pollwise.llm.toxicity import fit_toxicity, score_toxicity
 from pollwise.sources.tables import read_table
 
@@ -75,3 +76,9 @@ def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of a document that repeats an earlier line, exactly or but for two characters."""
     return repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes or more that occur elsewhere too."""
+    found = without_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
