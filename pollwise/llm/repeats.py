@@ -2,8 +2,8 @@
 
 Every string of WIDTH bytes has an anchor: the smallest hash among its short
 substrings. Equal strings have equal anchors, so a stretch of text whose strings
-share an anchor needs comparing only with stretches of that anchor. Most anchors
-occur once, and stretches that are equal throughout are counted by their digest.
+share an anchor needs comparing only with stretches of that anchor, and with itself
+if the anchor lies in it twice. Most anchors occur once, and stretches that are equal throughout are counted by their digest.
 Only what is left is sorted, in shards that hold all stretches of their anchors.
 """
 
@@ -31,8 +31,8 @@ SHARD_STRETCHES = 5_000
 AT_ONCE = 4_000_000
 
 
-def anchors(text: bytes, width: int = WIDTH) -> np.ndarray:
-    """The anchor of each string of ``width`` bytes in a text of at least that length."""
+def anchors(text: bytes, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of each string of ``width`` bytes in a text of at least that length, and the hashes they are chosen from."""
     part = np.frombuffer(text, np.uint8).astype(np.uint64)
     for size in (1, 2, 4):
         part = part[:-size] | part[size:] << np.uint64(8 * size)
@@ -40,22 +40,23 @@ def anchors(text: bytes, width: int = WIDTH) -> np.ndarray:
     for at in range(0, GRAM, 8):
         mixed = (mixed ^ part[at : at + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    window, size = width - GRAM + 1, 1
+    hashes, window, size = mixed.view(np.int64), width - GRAM + 1, 1
     while 2 * size <= window:
         mixed = np.minimum(mixed[:-size], mixed[size:])
         size *= 2
     rest = window - size
-    return np.minimum(mixed[: len(mixed) - rest], mixed[rest:]).view(np.int64)
+    return np.minimum(mixed[: len(mixed) - rest], mixed[rest:]).view(np.int64), hashes
 
 
-def _stretches(text: bytes, width: int) -> Iterator[tuple[int, int, int, int]]:
-    """(anchor, first string, number of strings, digest) of each stretch with one anchor."""
+def _stretches(text: bytes, width: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """(anchor, first string, number of strings, digest, places of the anchor) of each stretch with one anchor."""
     for at in range(0, len(text) - width + 1, AT_ONCE):
-        found = anchors(text[at : at + AT_ONCE + width - 1], width)
+        found, hashes = anchors(text[at : at + AT_ONCE + width - 1], width)
         cuts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
         for begin, end, anchor in zip(cuts.tolist(), [*cuts[1:].tolist(), len(found)], found[cuts].tolist(), strict=True):
             piece = text[at + begin : at + end + width - 1]
-            yield anchor, at + begin, end - begin, xxhash.xxh64_intdigest(piece) - (1 << 63)
+            places = np.count_nonzero(hashes[begin : end + width - GRAM] == anchor)
+            yield anchor, at + begin, end - begin, xxhash.xxh64_intdigest(piece) - (1 << 63), places
 
 
 def _spans(flags: np.ndarray) -> tuple[list[int], list[int]]:
@@ -78,17 +79,19 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                 found = list(_stretches(text.as_py(), width))
                 parts += found
                 rows += [row] * len(found)
-            columns = np.array(parts, np.int64).reshape(-1, 4).T
+            columns = np.array(parts, np.int64).reshape(-1, 5).T
             at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(at), batch.column(1).take(at), *map(pa.array, np.ascontiguousarray(columns))],
-                names=["doc_id", "same", "anchor", "begin", "strings", "digest"])
+                names=["doc_id", "same", "anchor", "begin", "strings", "digest", "places"])
 
     stretches = written_once(
-        whole.where(F.length("bytes") >= width).mapInArrow(scan, f"doc_id {kind}, same long, anchor long, begin long, strings long, digest long"), "stretches")
+        whole.where(F.length("bytes") >= width).mapInArrow(scan, f"doc_id {kind}, same long, anchor long, begin long, strings long, digest long, places long"), "stretches")
     shared = written_once(
-        stretches.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("digest") == F.max("digest")).alias("equal")).where("n > 1").drop("n"), "stretches")
-    met = written_once(stretches.join(sent_if_small(shared), "anchor"), "stretches")
+        stretches.groupBy("anchor")
+        .agg(F.sum("places").alias("places"), ((F.min("digest") == F.max("digest")) & (F.count("*") > 1)).alias("equal"))
+        .where("places > 1").drop("places"), "stretches")
+    met = written_once(stretches.drop("places").join(sent_if_small(shared), "anchor"), "stretches")
     equal = met.where("equal").select("doc_id", "same", "begin", (F.col("begin") + F.col("strings")).alias("end"))
 
     kinds = written_once(
