@@ -98,13 +98,16 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         met.where("not equal").groupBy("anchor", "digest")
         .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "same", "begin", "strings")).alias("at")).select("anchor", "digest", "n", "at.*"), "stretches")
     shards = max(1, kinds.count() // SHARD_STRETCHES)
-    large = kinds.groupBy("anchor").count().where(F.col("count") > SHARD_STRETCHES).select("anchor", F.lit(True).alias("large"))
-    pieces = written_once(
-        whole.join(sent_if_small(kinds), ["doc_id", "same"]).dropDuplicates(["anchor", "digest"])
-        .select("anchor", "digest", "n", F.expr(f"substring(bytes, int(begin) + 1, int(strings) + {width - 1})").alias("piece"))
-        .join(large, "anchor", "left"), "stretches")
+    large = written_once(kinds.groupBy("anchor").count().where(F.col("count") > SHARD_STRETCHES).select("anchor"), "stretches")
+
+    def pieces(how: str) -> DataFrame:
+        """The bytes of one stretch of each kind, of anchors with many kinds or of the others."""
+        wanted = kinds.join(sent_if_small(large), "anchor", how)
+        return whole.join(sent_if_small(wanted), ["doc_id", "same"]).select(
+            "anchor", "digest", "n", F.expr(f"substring(bytes, int(begin) + 1, int(strings) + {width - 1})").alias("piece"))
 
     def sort(shard: pd.DataFrame) -> pd.DataFrame:
+        shard = shard.drop_duplicates(["anchor", "digest"])  # from rows that repeat a document
         flags = repeated_starts(shard["piece"].tolist(), width)
         spans = [_spans(found | (n > 1)) for found, n in zip(flags, shard["n"], strict=True)]
         return pd.DataFrame({"anchor": shard["anchor"], "digest": shard["digest"], "first": [s[0] for s in spans], "last": [s[1] for s in spans]})
@@ -118,13 +121,13 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                     names=["anchor", "digest", "n", "first", "string"])
 
     sorted_spans = (
-        pieces.where("large is null").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+        pieces("left_anti").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)))
         .applyInPandas(sort, "anchor long, digest long, first array<long>, last array<long>")
         .select("anchor", "digest", F.explode(F.arrays_zip("first", "last")).alias("span")).select("anchor", "digest", "span.*")
     )
     single = written_once(
-        pieces.where("large").select("anchor", "digest", "n", "piece")
-        .mapInArrow(strings, "anchor long, digest long, n long, first long, string binary"), "stretches")
+        pieces("left_semi").mapInArrow(strings, "anchor long, digest long, n long, first long, string binary")
+        .dropDuplicates(["anchor", "digest", "first"]), "stretches")
     often = single.groupBy("string").agg(F.sum("n").alias("total")).where("total > 1")
     string_spans = single.join(often, "string").select("anchor", "digest", "first", (F.col("first") + 1).alias("last"))
     spans = written_once(sorted_spans.unionByName(string_spans), "stretches")
