@@ -101,6 +101,22 @@ def first_vote_per_voter(votes: DataFrame, keep_unknown: bool = False) -> DataFr
     )
 
 
+def first_vote_changes(votes: DataFrame) -> DataFrame:
+    """:func:`first_vote_per_voter` for a stream in update mode: of the ids a
+    micro-batch touches, only those whose first record came with it.
+
+    ``votes`` also has ``seen_at``, one time for all records of a micro-batch.
+    A later record, or a copy of the first one, raises the latest ``seen_at``
+    of its id above that of the first record, so the id is not emitted again.
+    """
+    order = F.struct("msg_timestamp", "log_partition", "log_offset", "seen_at")
+    first = F.min_by(F.struct("log_partition", "log_offset", "msg_timestamp", "voted_to", "vote_timestamp", "seen_at"), order)
+    changes = votes.groupBy("id").agg(first.alias("_f"), F.max("seen_at").alias("_touched"))
+    return changes.where(F.col("_f.seen_at") == F.col("_touched")).select(
+        "id", "_f.log_partition", "_f.log_offset", "_f.msg_timestamp", "_f.voted_to", "_f.vote_timestamp"
+    )
+
+
 def one_vote_per_voter(roster: DataFrame, first_votes: DataFrame) -> DataFrame:
     choices = first_votes.groupBy("voted_to").agg(F.count(F.lit(1)).alias("n"))
     joined = on_roster(roster, choices, ["candidate_id"])

@@ -154,13 +154,13 @@ def dedup_vote_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_complete_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-candidate tally rewriting the whole result table each micro-batch; returns the final table."""
+    """Per-candidate tally rewriting the whole result table each micro-batch; returns its last version."""
     work = new_work_dir(spark, "complete_snapshot")
     query = sv.start_complete_snapshot(topic_stream(spark, tables_dir, VOTE_MESSAGES),
                                        checked_roster(spark, tables_dir), f"{work}/table",
                                        f"{work}/checkpoint", RUN_ONCE)
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/table")
+    return read_latest(spark, f"{work}/table")
 
 
 def stream_vote_rate_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ failure rewrites exactly what it wrote the first time):
   ``batch_id=N`` folder, overwriting it. Readers compact the log by key.
   Appending costs O(batch), so it suits large key spaces.
 * **Versioned snapshot**: micro-batch N reads version N-1, merges its rows by
-  key and writes version N. Readers take the highest version. Rewriting costs
+  key and writes version N. Readers take the highest version whose write has
+  finished, so a refresh never disturbs them. Rewriting costs
   O(table), so it suits small key spaces (tallies, result tables).
 """
 
@@ -55,8 +56,9 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    versions = [int(n[len(_VERSION):]) for n in _children(spark, root) if n.startswith(_VERSION)]
-    return max(versions) if versions else None
+    """The highest version whose write has finished (it holds Spark's success marker)."""
+    versions = sorted((int(n[len(_VERSION):]) for n in _children(spark, root) if n.startswith(_VERSION)), reverse=True)
+    return next((v for v in versions if "_SUCCESS" in _children(spark, version_folder(root, v))), None)
 
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
@@ -64,7 +66,7 @@ def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame:
-    """The highest version of a versioned snapshot table."""
+    """The highest finished version of a versioned snapshot table."""
     version = latest_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no version written under {root}")

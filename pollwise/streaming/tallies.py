@@ -73,20 +73,23 @@ def tally_stream(raw: DataFrame, roster: DataFrame | None, topic: str, drop_copi
     return count_by(events, TALLY_KEYS[topic])
 
 
-def changelog_rows(batch: DataFrame, batch_id: int, topic: str) -> DataFrame:
+def changelog_rows(batch: DataFrame, batch_id: int, topic: str, stride: int = SEQ_STRIDE) -> DataFrame:
     """A micro-batch's changed totals as keyed JSON messages.
 
     ``key`` is the JSON of the group key and ``value`` the JSON of the whole
     row (NULL fields left out, as readers expect). Offsets order the records
     by batch, then by key. A batch holds at most one row per tally key, so
-    ranking it in one window is cheap.
+    ranking it in one window is cheap. A batch with more keys than its range of
+    offsets fails instead of mixing its records with the next batch's.
     """
     keys = TOPIC_KEYS[topic]
     key_json = F.to_json(F.struct(*[F.col(k) for k in keys]))
-    rank = F.row_number().over(Window.orderBy(key_json)) - 1
+    nth = F.row_number().over(Window.orderBy(key_json)) - 1
+    too_many = F.raise_error(F.lit(f"a batch of {topic} changed more than {stride} keys")).cast("int")
+    rank = F.when(nth < stride, nth).otherwise(too_many)
     return batch.select(
         F.lit(0).alias("log_partition"),
-        (F.lit(batch_id).cast("bigint") * F.lit(SEQ_STRIDE) + rank).alias("log_offset"),
+        (F.lit(batch_id).cast("bigint") * F.lit(stride) + rank).alias("log_offset"),
         F.current_timestamp().alias("msg_timestamp"),
         key_json.alias("key"),
         F.to_json(F.struct(*[F.col(c) for c in batch.columns])).cast("binary").alias("value"),

@@ -13,9 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pollwise.operators.changelog import PER_CANDIDATE
 from pollwise.operators.decode import decode_votes, decode_votes_with_problem
 from pollwise.operators.joins import bounded_broadcast
-from pollwise.operators.voters import first_vote_per_voter
+from pollwise.operators.voters import first_vote_changes
 from pollwise.sources.tables import RECORD_KEYS
-from pollwise.streaming.tables import read_log, write_batch
+from pollwise.streaming.tables import read_log, write_batch, write_version
 from pollwise.streaming.tallies import EVENT_TIME_DELAY, tally_stream
 
 
@@ -80,8 +80,11 @@ def start_unmatched_alerts(
 
 
 def first_votes_writer(log_dir: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function appending first votes; records without a
+    voter id are dropped here, where the test cannot be pushed into decoding."""
+
     def append(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, log_dir, batch_id)
+        write_batch(batch.where(F.col("id").isNotNull() & (F.col("id") != F.lit(""))), log_dir, batch_id)
 
     return append
 
@@ -91,14 +94,13 @@ def start_first_votes(raw: DataFrame, log_dir: str, checkpoint_dir: str, trigger
     offset) in checkpointed per-id state.
 
     The minimum is a streaming aggregate, combined map-side, so a flooding
-    voter costs one partial row per task. NULL and empty ids are kept as two
-    groups of their own and dropped by the reader. Each micro-batch emits the ids
-    whose first record is new (or, for out-of-order arrivals, earlier than
-    the one held) to a per-batch log; :func:`read_first_votes` keeps the
-    latest emission per id.
+    voter costs one partial row per task. Each micro-batch appends to a
+    per-batch log the ids whose first record came with it: an id appears once,
+    and again only to correct it when an earlier record arrives late.
+    :func:`read_first_votes` keeps the latest emission per id.
     """
-    decoded = decode_votes(raw, ["id", "voted_to", "vote_timestamp"])
-    first = first_vote_per_voter(decoded, keep_unknown=True)
+    decoded = decode_votes(raw, ["id", "voted_to", "vote_timestamp"]).withColumn("seen_at", F.current_timestamp())
+    first = first_vote_changes(decoded)
     return (
         first.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
         .foreachBatch(first_votes_writer(log_dir))
@@ -107,25 +109,26 @@ def start_first_votes(raw: DataFrame, log_dir: str, checkpoint_dir: str, trigger
 
 
 def read_first_votes(spark: SparkSession, log_dir: str) -> DataFrame:
-    log = read_log(spark, log_dir).where(F.col("id").isNotNull() & (F.col("id") != F.lit("")))
+    log = read_log(spark, log_dir)
     cols = [c for c in log.columns if c not in ("id", "batch_id")]
     latest = F.max_by(F.struct(*cols), F.col("batch_id"))
     return log.groupBy("id").agg(latest.alias("_r")).select("id", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
 def snapshot_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
-    def overwrite(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        write_version(batch, table_dir, batch_id)
 
-    return overwrite
+    return replace
 
 
 def start_complete_snapshot(
     raw: DataFrame, roster: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None,
     drop_copies: bool = True,
 ) -> StreamingQuery:
-    """Per-candidate tally that rewrites the whole result table (every group
-    seen so far) after each micro-batch."""
+    """Per-candidate tally that writes the whole result table (every group
+    seen so far) as a new version after each micro-batch; ``read_latest``
+    gives the newest complete one."""
     tally = tally_stream(raw, roster, PER_CANDIDATE, drop_copies)
     return (
         tally.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)

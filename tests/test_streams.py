@@ -1,7 +1,9 @@
 """Streaming jobs fed one delivery at a time, restarted from their
 checkpoints between deliveries, compared with the batch results."""
 
+import json
 import os
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,7 +19,7 @@ from pollwise.streaming import results as live
 from pollwise.streaming import tallies as tl
 from pollwise.streaming import votes as sv
 from pollwise.streaming.sources import landed_topic_stream
-from pollwise.streaming.tables import read_latest, read_log
+from pollwise.streaming.tables import read_latest, read_log, write_version
 
 ONCE = {"availableNow": True}
 
@@ -74,6 +76,39 @@ def test_first_votes_keep_the_earliest_record_per_voter(spark, scratch):
     assert {r.id: r.log_offset for r in got.collect()}["v1"] == 0
 
 
+def test_a_voter_is_emitted_once_and_again_only_to_correct_it(spark, scratch):
+    topic = f"{scratch}/topic"
+    os.makedirs(topic)
+
+    def deliver(name, *records):
+        # Made-up votes: (offset, minute of arrival, voter).
+        rows = [{"log_partition": 0, "log_offset": offset, "msg_timestamp": datetime(2026, 11, 3, 12, minute, tzinfo=timezone.utc),
+                 "value": json.dumps({"id": voter, "voted_to": "c1"}).encode()} for offset, minute, voter in records]
+        pq.write_table(pa.Table.from_pylist(rows), f"{topic}/{name}.parquet")
+        sv.start_first_votes(landed_topic_stream(spark, topic), f"{scratch}/log", f"{scratch}/checkpoint", ONCE).awaitTermination()
+        return sorted((r.id, r.log_offset) for r in read_log(spark, f"{scratch}/log").collect())
+
+    assert deliver("a", (1, 10, "v1"), (2, 11, "v1"), (3, 11, "")) == [("v1", 1)]
+    assert deliver("b", (4, 12, "v1"), (5, 12, "v2")) == [("v1", 1), ("v2", 5)]
+    assert deliver("c", (1, 10, "v1"), (5, 12, "v2")) == [("v1", 1), ("v2", 5)]  # copies landed again
+    assert deliver("d", (0, 9, "v1")) == [("v1", 0), ("v1", 1), ("v2", 5)]  # an earlier record, late
+    assert {r.id: r.log_offset for r in sv.read_first_votes(spark, f"{scratch}/log").collect()} == {"v1": 0, "v2": 5}
+
+
+def test_readers_skip_a_version_that_is_still_being_written(spark, scratch):
+    write_version(spark.range(3), f"{scratch}/table", 7)
+    os.makedirs(f"{scratch}/table/version=000000000008/_temporary")
+    assert read_latest(spark, f"{scratch}/table").count() == 3
+
+
+def test_a_batch_with_more_keys_than_offsets_fails(spark):
+    batch = spark.createDataFrame([("female", 1), ("male", 2), ("other", 3)], "gender string, total_votes long")
+    offsets = [r.log_offset for r in tl.changelog_rows(batch, 2, "votes_by_gender", stride=3).collect()]
+    assert offsets == [6, 7, 8]
+    with pytest.raises(Exception, match="more than 2 keys"):
+        tl.changelog_rows(batch, 2, "votes_by_gender", stride=2).collect()
+
+
 def test_unmatched_alerts_are_written_once_across_restarts(spark, scratch):
     topic = _deliveries(scratch)
     roster = spark.read.parquet(f"{scratch}/candidate_roster.parquet")
@@ -94,7 +129,7 @@ def test_complete_snapshot_equals_batch_after_every_delivery(spark, scratch):
         seen.add(delivery)
         sv.start_complete_snapshot(landed_topic_stream(spark, topic), roster, f"{scratch}/table",
                                    f"{scratch}/checkpoint", ONCE).awaitTermination()
-        table = {r.candidate_id: r.total_votes for r in spark.read.parquet(f"{scratch}/table").collect()}
+        table = {r.candidate_id: r.total_votes for r in read_latest(spark, f"{scratch}/table").collect()}
         assert sum(table.values()) == len(se.message_rows(seen))
     assert table == {"c1": 2, "c2": 2, "c3": 1, None: 2}
 
