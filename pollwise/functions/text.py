@@ -13,8 +13,8 @@ UNKNOWN_BAND = "unknown"
 _SIGNED_DIGITS = r"^\s*(-?[0-9]+)\s*$"
 _DIGITS = r"^\s*([0-9]+)\s*$"
 
-# JSON types whose text a lenient decoder keeps: strings and numbers.
-_KEPT_JSON_TYPES = r"^(STRING|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
+#: Reader options that accept standard JSON only.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def full_name(title: Column, first: Column, last: Column) -> Column:
@@ -38,18 +38,32 @@ def age_band(age: Column) -> Column:
     return expr.otherwise(F.lit(OLDEST_BAND[1]))
 
 
+def is_braced(text: Column) -> Column:
+    """Whether the text, white space aside, starts and ends as a JSON object does."""
+    bare = F.btrim(text, F.lit(" \t\r\n"))
+    return bare.startswith("{") & bare.endswith("}")
+
+
+def in_array(text: Column) -> Column:
+    """The text as the element of a JSON array: a reader then meets whatever follows the first value."""
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
 def json_member_text(raw: Column, message: Column, member: str) -> Column:
     """Keep a decoded member only when it was a JSON string or number.
 
     ``raw`` is the member as ``from_json`` renders it into a STRING field:
-    strings as they are, every other JSON value as its JSON text. Only text
-    starting with ``{``, ``[``, ``t`` or ``f`` can be an object, array or
-    boolean; for those rare rows the member's JSON type is looked up, and
-    anything other than a string or number becomes NULL.
+    strings as they are, every other JSON value as its JSON text. Only the texts
+    ``true`` and ``false`` and those starting with ``{`` or ``[`` can stand for
+    another kind. For those few, ``message`` (a JSON array holding the object) is
+    read again with the member declared as that kind, which a string is not.
     """
-    ambiguous = F.substring(raw, 1, 1).isin("{", "[", "t", "f")
-    member_value = F.call_function(
-        "variant_get", F.call_function("try_parse_json", message), F.lit(f"$.{member}")
+    def is_a(kind: str) -> Column:
+        return F.from_json(message, f"array<struct<`{member}`: {kind}>>", STRICT_JSON)[0][member].isNotNull()
+
+    return (
+        F.when(raw.isin("true", "false"), F.when(~is_a("boolean"), raw))
+        .when(raw.startswith("{"), F.when(~is_a("map<string, string>"), raw))
+        .when(raw.startswith("["), F.when(~is_a("array<string>"), raw))
+        .otherwise(raw)
     )
-    kind = F.call_function("schema_of_variant", member_value)
-    return F.when(ambiguous, F.when(kind.rlike(_KEPT_JSON_TYPES), raw)).otherwise(raw)

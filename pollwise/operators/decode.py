@@ -3,8 +3,9 @@
 A vote record carries UTF-8 JSON with the voter's 11 registry fields, the
 chosen candidate (``voted_to``) and the vote time. Decoding is lenient:
 
-* a NULL value, bytes that are not UTF-8, text that is not JSON, or JSON that
-  is not an object give a row whose 13 fields are all NULL (it still counts);
+* a NULL value, bytes that are not UTF-8, text that is not one standard JSON
+  value, or JSON that is not an object give a row whose 13 fields are all NULL
+  (it still counts); of a repeated member the last one holds;
 * a member is kept as text when it is a JSON string (exactly as written) or a
   number (its decimal text); a missing member, JSON null, object, array or
   boolean gives NULL;
@@ -19,9 +20,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from pollwise.functions.text import json_member_text, lenient_int
+from pollwise.functions.text import STRICT_JSON, in_array, is_braced, json_member_text, lenient_int
 from pollwise.functions.times import format_vote_time, parse_vote_time
 
 VOTER_FIELDS = [
@@ -33,7 +34,6 @@ RECORD_COLUMNS = ["log_partition", "log_offset", "msg_timestamp"]
 
 _PARSED = "_vote"
 _TEXT = "_text"
-_CORRUPT = "_unparsed"
 
 
 def payload_text(value: Column) -> Column:
@@ -46,7 +46,7 @@ def _text_schema(fields: list[str]) -> StructType:
 
 
 def _typed_field(name: str) -> Column:
-    raw = json_member_text(F.col(f"{_PARSED}.{name}"), F.col(_TEXT), name)
+    raw = json_member_text(F.col(f"{_PARSED}.{name}"), in_array(F.col(_TEXT)), name)
     if name == "age":
         return lenient_int(raw).alias(name)
     if name == "vote_timestamp":
@@ -60,14 +60,11 @@ def with_vote_text(
     """Add the payload text and the parsed message struct, holding ``fields``
     as text (NULL unless the payload is a JSON object)."""
     text = F.col(_TEXT)
-    schema = _text_schema(list(fields or VOTE_FIELDS) + [_CORRUPT])
-    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": _CORRUPT})
-    # Text that is not valid JSON comes back as a row of NULLs with the text
-    # in the corrupt-record field; it counts as no object at all.
+    parsed = F.from_json(in_array(text), ArrayType(_text_schema(list(fields or VOTE_FIELDS))), STRICT_JSON)
     return (
         df.withColumn(_TEXT, payload_text(F.col(value_col)))
-        .withColumn(_PARSED, F.when(text.rlike(r"^\s*\{"), parsed))
-        .withColumn(_PARSED, F.when(F.col(f"{_PARSED}.{_CORRUPT}").isNull(), F.col(_PARSED)))
+        .withColumn(_PARSED, F.when(is_braced(text), parsed))
+        .withColumn(_PARSED, F.when(F.size(_PARSED) == 1, F.col(_PARSED)[0]))
     )
 
 

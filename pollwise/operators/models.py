@@ -131,7 +131,8 @@ def bot_scores(activity: DataFrame, flag_quantile: float = 0.999) -> DataFrame:
 
 # --- Vote arrival forecast ----------------------------------------------------
 
-TRAILING_MINUTES = 60
+#: Age in minutes at which an arrival count weighs half as much as the latest.
+HALF_LIFE_MINUTES = 30
 HORIZON_MINUTES = 60
 
 
@@ -147,10 +148,10 @@ def arrivals_per_minute(records: DataFrame) -> DataFrame:
         "minute", F.coalesce(F.col("arrivals"), F.lit(0)).cast("bigint").alias("arrivals"))
 
 
-def arrival_forecast(per_minute: DataFrame, trailing: int = TRAILING_MINUTES, horizon: int = HORIZON_MINUTES) -> DataFrame:
-    """Least-squares line through the trailing minutes of arrivals, extended
-    ``horizon`` minutes past the last one, with a band of two residual
-    standard deviations. The per-minute series is small (one row per
+def arrival_forecast(per_minute: DataFrame, half_life: float = HALF_LIFE_MINUTES, horizon: int = HORIZON_MINUTES) -> DataFrame:
+    """Least-squares line through all minutes of arrivals, recent ones weighing
+    most, extended ``horizon`` minutes past the last one, with a band of two
+    (equally weighted) residual standard deviations. The per-minute series is small (one row per
     minute) and cached; the fit is a handful of sums, and only the two
     coefficients and the residual spread reach the driver."""
     series = per_minute.cache()
@@ -161,13 +162,15 @@ def arrival_forecast(per_minute: DataFrame, trailing: int = TRAILING_MINUTES, ho
             [], "minute timestamp, forecast_votes double, lower double, upper double")
     last_lit = F.lit(last).cast("timestamp")
     x = (F.unix_seconds(F.col("minute")) - F.unix_seconds(last_lit)) / F.lit(60.0)
-    recent = series.where(x > -trailing).select(x.alias("x"), F.col("arrivals").cast("double").alias("y"))
-    sums = recent.agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-                      F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy")).first()
+    points = series.select(x.alias("x"), F.col("arrivals").cast("double").alias("y"), F.pow(F.lit(2.0), x / half_life).alias("w"))
+    weighted = lambda value: F.sum(F.col("w") * value)
+    sums = points.agg(F.sum("w").alias("n"), weighted(F.col("x")).alias("sx"), weighted(F.col("y")).alias("sy"),
+                      weighted(F.col("x") * F.col("x")).alias("sxx"), weighted(F.col("x") * F.col("y")).alias("sxy")).first()
     denom = sums.n * sums.sxx - sums.sx * sums.sx
     slope = (sums.n * sums.sxy - sums.sx * sums.sy) / denom if denom else 0.0
     intercept = (sums.sy - slope * sums.sx) / sums.n
-    resid = recent.agg(F.stddev_pop(F.col("y") - (F.lit(intercept) + F.lit(slope) * F.col("x")))).first()[0] or 0.0
+    off = F.col("y") - (F.lit(intercept) + F.lit(slope) * F.col("x"))
+    resid = points.agg(F.sqrt(weighted(off * off) / F.sum("w"))).first()[0]
     series.unpersist()
     steps = per_minute.sparkSession.range(1, horizon + 1).select(F.col("id").alias("step"))
     point = F.greatest(F.lit(intercept) + F.lit(slope) * F.col("step"), F.lit(0.0))

@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollwise.functions.hashing import DEFAULT_SEED, seeded_hash
-from pollwise.functions.text import age_band, full_name, lenient_int
+from pollwise.functions.text import age_band, full_name, in_array, is_braced, lenient_int
 from pollwise.functions.times import parse_vote_time
 from pollwise.operators.decode import VOTER_FIELDS
 from pollwise.operators.changelog import neighbor_in_key
 from pollwise.operators.joins import bounded_broadcast, require_unique
+from pollwise.session import accept_repeated_members
 
 CANDIDATE_SEED = "candidates"
 ADDRESS = ["city", "state", "postal_code"]
@@ -49,11 +50,14 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     The body is parsed once into Spark's semi-structured variant type; each
     record is then read leniently, so one malformed record (not an object, or
     a nested part of the wrong type) spoils only its own fields, never the
-    page.
+    page. Of a repeated member the last one holds; a body with more text after
+    its object does not parse.
     """
-    doc = F.call_function("try_parse_json", F.col("body"))
-    results = F.call_function("try_variant_get", doc, F.lit("$.results"), F.lit("array<variant>"))
-    ok = (F.col("http_status") == 200) & F.col("body").rlike(r"^\s*\{")
+    accept_repeated_members(pages.sparkSession)
+    doc = F.call_function("try_parse_json", in_array(F.col("body")))
+    results = F.call_function("try_variant_get", doc, F.lit("$[0].results"), F.lit("array<variant>"))
+    second = F.call_function("try_variant_get", doc, F.lit("$[1]"), F.lit("variant"))
+    ok = (F.col("http_status") == 200) & is_braced(F.col("body")) & second.isNull()
     return pages.withColumn("_results", F.when(ok, results))
 
 
@@ -68,7 +72,11 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
 
 
 def _member(path: str) -> Column:
-    return F.call_function("try_variant_get", F.col("_p"), F.lit(path), F.lit("string"))
+    """A string or number of a person record as text; NULL for any other kind."""
+    text = F.call_function("try_variant_get", F.col("_p"), F.lit(path), F.lit("string"))
+    kind = F.call_function("schema_of_variant", F.call_function("try_variant_get", F.col("_p"), F.lit(path), F.lit("variant")))
+    unclear = text.isin("true", "false") | text.startswith("{") | text.startswith("[")
+    return F.when(~unclear | (kind == "STRING"), text)
 
 
 def flatten_profiles(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -180,19 +188,16 @@ def address_periods(records: DataFrame, segment_seconds: int = HISTORY_SEGMENT_S
     )
 
 
-def merge_address_history(history: DataFrame, records: DataFrame) -> DataFrame:
-    """Merge new profile records into an existing history table.
+def merge_address_history(history: DataFrame, earlier: DataFrame, records: DataFrame) -> DataFrame:
+    """Merge new profile ``records`` into the history table made from the ``earlier`` ones.
 
-    Each stored period acts as a record at its ``valid_from``; re-deriving
-    periods over those and the new records closes open periods that a new
-    address follows and leaves unchanged periods as they were.
+    People without new records keep their periods. The others' periods are made
+    anew from all their records: a period does not tell when its address was
+    seen again, which decides where a record that arrives late belongs.
     """
-    as_records = history.select(
-        "id", *ADDRESS, F.col("valid_from").alias("fetched_at"),
-        F.lit(-1).cast("bigint").alias("page_id"), F.lit(0).alias("pos"),
-    )
-    fresh = records.select("id", *ADDRESS, "fetched_at", F.col("page_id").cast("bigint"), F.col("pos").cast("int"))
-    return address_periods(as_records.unionByName(fresh))
+    touched = records.select("id").distinct()
+    again = earlier.join(touched, "id", "left_semi").select(records.columns).unionByName(records)
+    return history.join(touched, "id", "left_anti").select(history.columns).unionByName(address_periods(again))
 
 
 def registry_quality_report(registry: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pollwise.sources.tables import (
     VOTER_REGISTRY,
     distinct_records,
     read_table,
-    spread_small_scan,
+    spread_single_split,
 )
 
 
@@ -36,7 +36,7 @@ def vote_records(
     for key in ("log_partition", "log_offset"):
         if key not in keep:
             keep.append(key)
-    raw = spread_small_scan(read_table(spark, tables_dir, VOTE_MESSAGES))
+    raw = spread_single_split(read_table(spark, tables_dir, VOTE_MESSAGES))
     return distinct_records(decode_votes(raw, fields, keep))
 
 
@@ -53,7 +53,7 @@ def registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed profile pages, spread over all cores when the scan is a single split."""
     ensure_utc(spark)
-    return spread_small_scan(read_table(spark, tables_dir, PROFILE_PAGES))
+    return spread_single_split(read_table(spark, tables_dir, PROFILE_PAGES))
 
 
 def changelog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pollwise.operators import models as md
 from pollwise.operators.decode import decode_votes
 from pollwise.plans.common import registry, vote_records
 from pollwise.session import ensure_utc
-from pollwise.sources.tables import VOTE_MESSAGES, distinct_records, read_table, spread_small_scan
+from pollwise.sources.tables import VOTE_MESSAGES, distinct_records, read_table, spread_single_split
 
 _KEYS = ["log_partition", "log_offset"]
 
@@ -25,7 +25,7 @@ def turnout_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bot_voter_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per voter id, behaviour features (records, same-choice repeats, rate, resends, bad times) and a score learned from all ids; the top tail is flagged."""
     ensure_utc(spark)
-    raw = spread_small_scan(read_table(spark, tables_dir, VOTE_MESSAGES)).withColumn("payload_hash", F.xxhash64("value"))
+    raw = spread_single_split(read_table(spark, tables_dir, VOTE_MESSAGES)).withColumn("payload_hash", F.xxhash64("value"))
     votes = distinct_records(decode_votes(raw, ["id", "voted_to", "vote_timestamp"], _KEYS + ["msg_timestamp", "payload_hash"]))
     return md.bot_scores(md.voter_activity(votes, registry(spark, tables_dir)))
 

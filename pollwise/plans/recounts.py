@@ -12,7 +12,7 @@ from pollwise.operators.decode import decode_votes
 from pollwise.plans.common import DECODED_VOTES_SQL, registry, vote_records
 from pollwise.plans.tallies import checked_roster, tagged_records
 from pollwise.session import ensure_utc
-from pollwise.sources.tables import VOTE_MESSAGES, distinct_records, read_table, spread_small_scan
+from pollwise.sources.tables import VOTE_MESSAGES, distinct_records, read_table, spread_single_split
 
 _KEYS = ["log_partition", "log_offset"]
 

@@ -11,7 +11,7 @@ from pollwise.operators import tallies as tal
 from pollwise.operators.joins import require_unique
 from pollwise.plans.common import DECODED_VOTES_SQL, roster, vote_records
 from pollwise.session import ensure_utc
-from pollwise.sources.tables import VOTE_MESSAGES, distinct_records, read_table, spread_small_scan
+from pollwise.sources.tables import VOTE_MESSAGES, distinct_records, read_table, spread_single_split
 
 
 _KEYS = ["log_partition", "log_offset"]
@@ -56,7 +56,7 @@ def tagged_records(
     records and the roster with its ordinals."""
     ensure_utc(spark)
     ordinals = tal.roster_ordinals(checked_roster(spark, tables_dir))
-    raw = spread_small_scan(read_table(spark, tables_dir, VOTE_MESSAGES))
+    raw = spread_single_split(read_table(spark, tables_dir, VOTE_MESSAGES))
     decoded = dec.decode_votes(raw, ["voted_to"] + [f for f in fields if f != "voted_to"], _KEYS)
     # The lookup is a left join even when only matched votes are wanted: an
     # inner join would let the optimizer push a NOT NULL test on the decoded
@@ -111,7 +111,7 @@ def votes_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_votes_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded records with their problem flag, computed in one batch pass."""
     ensure_utc(spark)
-    raw = spread_small_scan(read_table(spark, tables_dir, VOTE_MESSAGES))
+    raw = spread_single_split(read_table(spark, tables_dir, VOTE_MESSAGES))
     return distinct_records(dec.decode_votes_with_problem(raw))
 
 

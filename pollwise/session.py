@@ -65,6 +65,11 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let the session's JSON parser keep the last of a repeated member instead of rejecting the document."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -37,16 +37,13 @@ def distinct_records(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return df.dropDuplicates(keys or RECORD_KEYS)
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a freshly read table over every core when its scan yields
-    fewer splits than the cluster has cores.
-
-    A small file with a single row group is read by one task; decoding JSON
-    payloads is CPU-bound, so such an input is dealt round-robin to all
-    cores first. Large inputs already have more splits than cores and are
-    returned unchanged, without an extra shuffle.
+def spread_single_split(df: DataFrame) -> DataFrame:
+    """Deal a freshly read table out to every core when its scan is one split.
+
+    A file with a single row group is read by one task, and decoding JSON
+    payloads is CPU-bound. One split has a bounded size, so the extra shuffle
+    has too; a scan of more splits is returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() == 1:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df

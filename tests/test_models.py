@@ -31,11 +31,21 @@ def test_forecast_extends_an_exact_line(spark):
     # Made-up arrivals: minute k carries k + 1 records.
     rows = [(start + timedelta(minutes=k), k + 1) for k in range(90)]
     per_minute = spark.createDataFrame(rows, "minute timestamp, arrivals long")
-    out = md.arrival_forecast(per_minute, trailing=60, horizon=5).orderBy("minute").collect()
+    out = md.arrival_forecast(per_minute, horizon=5).orderBy("minute").collect()
     assert [round(r.forecast_votes, 6) for r in out] == [91.0, 92.0, 93.0, 94.0, 95.0]
     assert all(round(r.upper - r.lower, 6) == 0 for r in out)
 
 
+def test_forecast_of_a_held_out_hour_beats_the_mean_of_the_history(spark):
+    start = datetime(2026, 11, 3, 11, 0)
+    # Made-up arrivals that rise slowly for six hours, then fall faster; the last hour is held out.
+    counts = [200 + k // 2 + k % 7 if k < 360 else 380 - (k - 360) + k % 7 for k in range(540)]
+    rows = [(start + timedelta(minutes=k), n) for k, n in enumerate(counts[:480])]
+    out = md.arrival_forecast(spark.createDataFrame(rows, "minute timestamp, arrivals long")).orderBy("minute").collect()
+    off = lambda guesses: sum(abs(guess - n) for guess, n in zip(guesses, counts[480:], strict=True))
+    assert off([r.forecast_votes for r in out]) < off([sum(counts[:480]) / 480] * 60) / 2
+
+
 def test_arrivals_fill_empty_minutes(spark):
     t = datetime(2026, 11, 3, 11, 0, 30)
     records = spark.createDataFrame([(t,), (t,), (t + timedelta(minutes=3),)], "msg_timestamp timestamp")

@@ -1,11 +1,13 @@
 """Profile documents to registries and back through CSV files."""
 
 import json
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from pollwise.operators import registry as rg
+from pollwise.operators.decode import decode_votes
 from pollwise.sources.files import csv_scan_inferred, csv_scan_strings, csv_sink, profile_documents, write_messages
 
 # A made-up profile response: a numeric postcode, a leading-zero postcode, a
@@ -96,13 +98,49 @@ def test_address_history_merge_closes_open_periods(spark):
     later = spark.createDataFrame([("p1", "C", "S", None, "2026-09-09 00:00:00", 9, 1)],
                                   cols.replace("fetched_at timestamp", "fetched_at string")).withColumn(
         "fetched_at", F.to_timestamp("fetched_at"))
-    merged = rg.merge_address_history(history, later).orderBy("valid_from").collect()
+    merged = rg.merge_address_history(history, first, later).orderBy("valid_from").collect()
     assert [(r.city, r.valid_to is None, r.is_current) for r in merged] == [
         ("A", False, False), ("B", False, False), ("C", True, True)]
     everything = rg.address_periods(first.unionByName(later)).orderBy("valid_from").collect()
     assert [tuple(r) for r in everything] == [tuple(r) for r in merged]
 
 
+def test_merging_a_late_record_equals_one_pass_over_all(spark):
+    # Made-up fetches: B arrives last but was fetched between two sightings of A.
+    day = lambda n: datetime(2026, 9, n)
+    schema = "id string, city string, state string, postal_code string, fetched_at timestamp, page_id long, pos int"
+    rows = [("p1", "A", "S", None, day(1), 1, 1), ("p1", "A", "S", None, day(4), 4, 1), ("p2", "D", "S", None, day(1), 1, 2),
+            ("p1", "B", "S", None, day(2), 2, 1)]
+    want = sorted(map(tuple, rg.address_periods(spark.createDataFrame(rows, schema)).collect()), key=str)
+    assert len(want) == 4
+    for late in range(4):
+        old = spark.createDataFrame([row for n, row in enumerate(rows) if n != late], schema)
+        new = spark.createDataFrame([rows[late]], schema)
+        merged = rg.merge_address_history(rg.address_periods(old), old, new)
+        assert sorted(map(tuple, merged.collect()), key=str) == want
+
+
+def test_pages_parse_strictly_but_keep_repeated_members(spark):
+    # Made-up pages: repeated members, kinds other than text, and text after the object.
+    bodies = ['{"results": [{"gender": "x", "gender": "female", "login": {"uuid": true}, "location": {"city": {"a": 1}, "state": "[s]"}}], '
+              '"info": 1, "info": 2}', '{"results": [{"gender": "x"}]} tail', '{"results": []},{"results": []}']
+    pages = spark.createDataFrame([(n, 200, body) for n, body in enumerate(bodies)], "page_id long, http_status int, body string")
+    rows = rg.flatten_profiles(pages).select("page_id", "gender", "id", "city", "state").collect()
+    assert [tuple(r) for r in rows] == [(0, "female", None, None, "[s]")]
+    assert {r.outcome: r.pages for r in rg.page_outcomes(pages).collect()} == {"ok": 1, "unparsed": 2}
+
+
+def test_votes_decode_only_from_one_standard_json_object(spark):
+    # Made-up messages; the bad ones differ from JSON by quotes, trailing text or a bare NaN.
+    good = {'{"id": "f1", "gender": "female"}': ("f1", "female"), '{"id": "a", "gender": "x", "gender": "true"}': ("a", "true"),
+            '{"id": "a", "gender": true}': ("a", None), '{"id": {"b": 1}, "gender": "{b"}': (None, "{b")}
+    bad = ["{'id': 'a'}", '{"id": "a"} tail', '{"id": "a"}{"id": "b"}', '{"id": "a"},{"id": "b"}', '{"id": NaN}', '{"id": "a"}]']
+    texts = [*good, *bad]
+    raw = spark.createDataFrame([(n, text.encode()) for n, text in enumerate(texts)], "log_offset long, value binary")
+    rows = decode_votes(raw, ["id", "gender"], ["log_offset"]).orderBy("log_offset").collect()
+    assert [(r.id, r.gender) for r in rows] == [*good.values(), *[(None, None)] * len(bad)]
+
+
 def test_a_malformed_record_spoils_only_itself(spark):
     # Made-up page: a good record, junk elements, a record whose login is not
     # an object, and a record with a fractional age.
