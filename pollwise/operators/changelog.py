@@ -6,8 +6,8 @@ order column ``seq``) holds the key's current total. At-least-once delivery
 can repeat a batch, which repeats totals but never lowers them.
 
 Scans in changelog order (running leader, previous record of a key) are
-computed as segmented scans: records are cut into fixed ``seq`` ranges, each
-range is scanned in its own task, and a small per-range summary carries the
+computed as segmented scans: records are cut into equal ``seq`` ranges of about
+a million records, however sparse the offsets are; each range is scanned in its own task, and a small per-range summary carries the
 state across range boundaries. No scan funnels a whole topic, or a whole hot
 key, through one task.
 """
@@ -66,6 +66,15 @@ def latest_per_key(records: DataFrame, keys: list[str], columns: list[str], orde
     )
 
 
+def segment_width(records: DataFrame, order: str = "seq", rows: int = SEGMENT_SIZE) -> int:
+    """Width of the ranges of ``order`` that hold about ``rows`` records each."""
+    found = records.agg(F.min(order).alias("low"), F.max(order).alias("high"), F.count(order).alias("n")).first()
+    if not found.n:
+        return 1
+    span = found.high - found.low + 1
+    return max(1, min(span, span * rows // found.n))
+
+
 def _segment(seq: Column, size: int) -> Column:
     return F.floor(seq / F.lit(size)).cast("bigint")
 
@@ -119,16 +128,17 @@ def previous_in_key(
     keys: list[str],
     columns: list[str],
     order: str = "seq",
-    segment_size: int = SEGMENT_SIZE,
+    segment_size: int | None = None,
 ) -> DataFrame:
     """Add ``previous_<c>`` for each column (and ``previous_<order>``): the
     values of the latest earlier record of the same key by ``order``, scanned
-    in segments of ``segment_size`` records."""
+    in ranges of ``segment_size`` (see :func:`segment_width`)."""
+    segment_size = segment_size or segment_width(records, order)
     return neighbor_in_key(records, keys, [order], columns, _segment(F.col(order), segment_size))
 
 
 def running_leader(
-    records: DataFrame, order: str = "seq", segment_size: int = SEGMENT_SIZE
+    records: DataFrame, order: str = "seq", segment_size: int | None = None
 ) -> DataFrame:
     """Running arg-max over a per-candidate changelog, in ``order``.
 
@@ -138,6 +148,7 @@ def running_leader(
     leader before the record.
     """
     seg = "_seg"
+    segment_size = segment_size or segment_width(records, order)
     df = records.withColumn(seg, _segment(F.col(order), segment_size))
     within = Window.partitionBy(seg).orderBy(order)
     before = within.rowsBetween(Window.unboundedPreceding, -1)

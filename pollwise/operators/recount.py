@@ -40,7 +40,11 @@ def roster_totals(roster: DataFrame, votes: DataFrame, roster_columns: list[str]
     the latest vote time among its records. ``votes`` are decoded records,
     or records tagged with the ordinals of ``roster`` (see
     :func:`pollwise.operators.tallies.tag_candidates`)."""
-    choices = per_choice(votes, latest_vote=F.max("vote_timestamp"))
+    return choice_totals(roster, per_choice(votes, latest_vote=F.max("vote_timestamp")), roster_columns)
+
+
+def choice_totals(roster: DataFrame, choices: DataFrame, roster_columns: list[str]) -> DataFrame:
+    """:func:`roster_totals` from the aggregates of :func:`per_choice`."""
     joined = on_roster(roster, choices, roster_columns)
     return joined.withColumn("total_votes", F.coalesce(F.col("n"), zero())).drop("n")
 
@@ -51,10 +55,11 @@ def _leader_order() -> list[Column]:
     return [F.desc("total_votes"), F.asc_nulls_last("latest_vote"), F.asc("candidate_id")]
 
 
-def recount(roster: DataFrame, votes: DataFrame) -> DataFrame:
+def recount(roster: DataFrame, choices: DataFrame) -> DataFrame:
     """The official result: every roster candidate with its total and whether
-    it is the winner. No winner when no vote matched the roster."""
-    totals = roster_totals(roster, votes, ["candidate_id", "candidate_name", "party", "roster_pos"])
+    it is the winner. No winner when no vote matched the roster. ``choices`` has
+    the records and the latest vote of each choice (see :func:`per_choice`)."""
+    totals = choice_totals(roster, choices, ["candidate_id", "candidate_name", "party", "roster_pos"])
     # The roster is a bounded dimension, so ranking its rows in one window is
     # cheap; the votes were already reduced to one row per candidate.
     rank = F.row_number().over(Window.orderBy(*_leader_order()))

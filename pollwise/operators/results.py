@@ -15,6 +15,7 @@ from pollwise.operators.changelog import (
     latest_per_key,
     previous_in_key,
     running_leader,
+    segment_width,
     topic_records,
 )
 from pollwise.operators.joins import bounded_broadcast
@@ -74,8 +75,11 @@ def current_leader(changelog: DataFrame, roster: DataFrame) -> DataFrame:
 
 def leader_by_record(changelog: DataFrame) -> DataFrame:
     """Leader after each per-candidate record, in changelog order."""
-    records = topic_records(changelog, PER_CANDIDATE).where(F.col("candidate_id").isNotNull())
-    return running_leader(records.select("seq", "msg_timestamp", "candidate_id", "total_votes"))
+    records = topic_records(changelog, PER_CANDIDATE)
+    known = records.where(F.col("candidate_id").isNotNull())
+    # Measured without the filter, which would decode every message.
+    width = segment_width(records)
+    return running_leader(known.select("seq", "msg_timestamp", "candidate_id", "total_votes"), segment_size=width)
 
 
 def lead_changes(changelog: DataFrame) -> DataFrame:

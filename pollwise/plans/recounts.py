@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pollwise.operators import recount as rc
 from pollwise.operators import voters as vt
 from pollwise.operators.decode import decode_votes
+from pollwise.operators.tallies import ORDINAL
 from pollwise.plans.common import DECODED_VOTES_SQL, registry, vote_records
 from pollwise.plans.tallies import checked_roster, tagged_records
-from pollwise.session import ensure_utc
+from pollwise.session import ensure_utc, new_work_dir, written_once
 from pollwise.sources.tables import VOTE_MESSAGES, distinct_records, read_table, spread_single_split
 
 _KEYS = ["log_partition", "log_offset"]
@@ -29,19 +30,21 @@ def _matched(spark: SparkSession, tables_dir: str, fields: list[str]) -> tuple[D
 
 
 def recount_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Official recount: every roster candidate's total and the winner."""
-    return rc.recount(*_matched(spark, tables_dir, ["vote_timestamp"]))
+    """Official recount: every roster candidate's total and the winner, as written to the result table."""
+    work = new_work_dir(spark, "recount")
+    write_recount(spark, tables_dir, work)
+    return spark.read.parquet(f"{work}/result")
 
 
 def write_recount(spark: SparkSession, tables_dir: str, result_dir: str) -> None:
     """Write the recount as the official result table, and the number of
-    records that matched no roster candidate as a side output."""
-    roster = checked_roster(spark, tables_dir)
-    votes = _votes(spark, tables_dir, ["voted_to", "vote_timestamp"])
-    rc.recount(roster, votes).write.mode("overwrite").parquet(f"{result_dir}/result")
-    unmatched = rc.unmatched_votes(roster, votes).agg(
-        F.coalesce(F.sum("total_votes"), F.lit(0)).cast("bigint").alias("unmatched_votes"))
-    unmatched.write.mode("overwrite").parquet(f"{result_dir}/unmatched")
+    records that matched no roster candidate as a side output. Both come from
+    one pass over the votes."""
+    records, ordinals = tagged_records(spark, tables_dir, ["vote_timestamp"])
+    choices = written_once(rc.per_choice(records, latest_vote=F.max("vote_timestamp")), "choices")
+    rc.recount(ordinals, choices).write.parquet(f"{result_dir}/result")
+    unmatched = choices.where(F.col(ORDINAL).isNull()).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("unmatched_votes"))
+    unmatched.write.parquet(f"{result_dir}/unmatched")
 
 
 def vote_share(spark: SparkSession, tables_dir: str) -> DataFrame:

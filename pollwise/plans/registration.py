@@ -10,6 +10,7 @@ from pollwise.operators import registry as rg
 from pollwise.operators.clusters import registration_clusters as cluster_ids
 from pollwise.operators.decode import producer_messages
 from pollwise.plans.common import DECODED_VOTES_SQL, profile_pages, registry, roster, vote_records
+from pollwise.session import new_work_dir
 from pollwise.sources.files import csv_scan_inferred, csv_scan_strings, csv_sink, write_messages
 
 _KEYS = ["log_partition", "log_offset"]
@@ -21,16 +22,18 @@ def flatten_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_voters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The voter registry after upserting the latest profile record of every voter id; all columns as text."""
-    return rg.register_voters(registry(spark, tables_dir), rg.voter_profiles(profile_pages(spark, tables_dir)))
+    """The voters file after upserting the latest profile record of every voter id; all columns as text."""
+    work = new_work_dir(spark, "voters")
+    write_voters_file(spark, tables_dir, f"{work}/voters", f"{work}/pages")
+    return csv_scan_strings(spark, f"{work}/voters")
 
 
-def write_voters_file(spark: SparkSession, tables_dir: str, voters_path: str) -> DataFrame:
-    """Run the registration upsert and write the voters file; returns the
+def write_voters_file(spark: SparkSession, tables_dir: str, voters_path: str, pages_path: str) -> None:
+    """Run the registration upsert and write the voters file, and beside it the
     count of pages by outcome (``ok``, ``bad_status``, ``unparsed``)."""
     pages = profile_pages(spark, tables_dir)
     csv_sink(rg.register_voters(registry(spark, tables_dir), rg.voter_profiles(pages)), voters_path)
-    return rg.page_outcomes(pages)
+    rg.page_outcomes(pages).write.parquet(pages_path)
 
 
 def registration_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,17 +42,17 @@ def registration_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The candidate roster from the latest candidate page, each candidate with a different seeded party label."""
-    people = rg.candidate_page_people(profile_pages(spark, tables_dir))
-    return rg.candidate_roster(people, rg.party_labels(spark, 5))
+    """The candidates file made from the latest candidate page, each candidate with a different seeded party label."""
+    return write_candidates_file(spark, tables_dir, f"{new_work_dir(spark, 'candidates')}/candidates")
 
 
-def write_candidates_file(spark: SparkSession, tables_dir: str, candidates_path: str) -> None:
-    """Build the roster (failing before any write if it is invalid) and write
-    the candidates file."""
-    cands = register_candidates(spark, tables_dir).cache()
-    cands.count()
-    csv_sink(cands.orderBy("roster_pos").coalesce(1), candidates_path)
+def write_candidates_file(spark: SparkSession, tables_dir: str, candidates_path: str) -> DataFrame:
+    """Build the roster (failing before any write if it is invalid), write the
+    candidates file and return its rows."""
+    people = rg.candidate_page_people(profile_pages(spark, tables_dir))
+    candidates = rg.candidate_roster(people, rg.party_labels(spark, 5))
+    csv_sink(candidates.orderBy("roster_pos").coalesce(1), candidates_path)
+    return csv_scan_inferred(spark, candidates_path, candidates.schema)
 
 
 def new_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,9 +122,13 @@ def publish_vote_events_from_files(spark: SparkSession, voters_csv: str, candida
 
 
 def publish_vote_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The producer's JSON message for every stand-in vote event (all members text, NULL as empty)."""
-    events = rg.assign_vote_choices(registry(spark, tables_dir), roster(spark, tables_dir))
-    return producer_messages(events, keep=["id"])
+    """The producer's published JSON message for every stand-in vote event (all members text, NULL as empty)."""
+    work = new_work_dir(spark, "vote_events")
+    csv_sink(registry(spark, tables_dir), f"{work}/voters")
+    csv_sink(roster(spark, tables_dir), f"{work}/candidates")
+    publish_vote_events_from_files(spark, f"{work}/voters", f"{work}/candidates", f"{work}/topic")
+    messages = spark.read.parquet(f"{work}/topic").select(F.col("value").cast("string").alias("value"))
+    return messages.select(F.nullif(F.get_json_object("value", "$.id"), F.lit("")).alias("id"), "value")
 
 
 # --- The same results in plain SQL (DuckDB), used to check the plans. ------

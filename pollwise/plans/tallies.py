@@ -10,7 +10,7 @@ from pollwise.operators import decode as dec
 from pollwise.operators import tallies as tal
 from pollwise.operators.joins import require_unique
 from pollwise.plans.common import DECODED_VOTES_SQL, roster, vote_records
-from pollwise.session import ensure_utc
+from pollwise.session import ensure_utc, written_once
 from pollwise.sources.tables import VOTE_MESSAGES, distinct_records, read_table, spread_single_split
 
 
@@ -30,8 +30,8 @@ def decode_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_vote_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded votes encoded back into one compact JSON message each."""
-    return dec.encode_vote_messages(vote_records(spark, tables_dir))
+    """Decoded votes encoded back into one compact JSON message each, as written to a folder."""
+    return written_once(dec.encode_vote_messages(vote_records(spark, tables_dir)), "vote-messages")
 
 
 def enrich_votes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Properties of the operators: totals add up, scans agree with a brute-force
 ordering, results do not depend on partitioning."""
 
+import math
 import random
 
 import pytest
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from pollwise.functions.hashing import seeded_hash
 from pollwise.operators import results as res
-from pollwise.operators.changelog import previous_in_key, running_leader
+from pollwise.operators.changelog import previous_in_key, running_leader, segment_width
 from pollwise.operators.clusters import registration_clusters
-from pollwise.plans import registration, results, tallies
+from pollwise.plans import recounts, registration, results, tallies
 
 
 @pytest.fixture(scope="module")
@@ -178,3 +179,28 @@ def test_segmented_address_history_matches_plain_windows(spark, folder, seconds)
     want = starts.select("id", *ADDRESS, F.col("fetched_at").alias("valid_from"),
                          F.lead("fetched_at").over(w).alias("valid_to"))
     assert sorted(map(str, got.drop("is_current").collect())) == sorted(map(str, want.collect()))
+
+
+def test_scan_ranges_follow_the_records_not_the_gaps(spark):
+    # Offsets as the running tallies publish them: a billion apart from batch to batch.
+    records = spark.range(400).select((F.floor(F.col("id") / 4) * 1_000_000_000 + F.col("id") % 4).alias("seq"))
+    assert records.select(F.floor(F.col("seq") / segment_width(records))).distinct().count() <= 2
+    assert 4 <= records.select(F.floor(F.col("seq") / segment_width(records, rows=100))).distinct().count() <= 5
+    assert segment_width(records.where("seq < 0")) == 1
+
+
+def test_recount_writes_the_records_that_match_nobody(spark, folder, scratch):
+    recounts.write_recount(spark, folder, scratch)
+    want = recounts.unmatched_votes(spark, folder).agg(F.sum("total_votes")).first()[0]
+    assert [r.unmatched_votes for r in spark.read.parquet(f"{scratch}/unmatched").collect()] == [want]
+
+
+def test_approximate_results_stay_near_the_exact_ones(spark, folder):
+    votes = tallies.decode_votes(spark, folder).where("id <> ''")
+    exact = {r.voted_to: r.n for r in votes.groupBy("voted_to").agg(F.count_distinct("id").alias("n")).collect()}
+    for row in recounts.approx_distinct_voters(spark, folder).collect():
+        assert row.approx_voters == pytest.approx(exact.get(row.candidate_id, 0), rel=0.05)
+    timed = tallies.decode_votes(spark, folder).where("vote_timestamp is not null")
+    lags = sorted(r.lag for r in timed.select(((F.unix_micros("msg_timestamp") - F.unix_micros("vote_timestamp")) / 1e6).alias("lag")).collect())
+    for row in recounts.approx_vote_lag_quantiles(spark, folder).collect():
+        assert row.lag_seconds == pytest.approx(lags[math.ceil(row.quantile * len(lags)) - 1], rel=0.01)

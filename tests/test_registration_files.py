@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pollwise.operators import registry as rg
-from pollwise.operators.decode import decode_votes
+from pollwise.operators.decode import VOTER_FIELDS, decode_votes
+from pollwise.plans import registration as plans
 from pollwise.sources.files import csv_scan_inferred, csv_scan_strings, csv_sink, profile_documents, write_messages
 
 # A made-up profile response: a numeric postcode, a leading-zero postcode, a
@@ -176,3 +177,31 @@ def test_vote_events_published_from_files(spark, data_root, scratch):
     back = decode_votes(landed, ["id", "voted_to"], keep=[])
     want = assign_vote_choices(spark, folder).select(F.coalesce("id", F.lit("")).alias("id"), "voted_to")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_written_voters_file_reads_back_exactly(spark, data_root, scratch, scale):
+    pages, registry = (spark.read.parquet(f"{data_root}/{scale}/{name}.parquet") for name in ("profile_pages", "voter_registry"))
+    plans.write_voters_file(spark, f"{data_root}/{scale}", f"{scratch}/voters", f"{scratch}/pages")
+    written = csv_scan_strings(spark, f"{scratch}/voters")
+    want = rg.register_voters(registry, rg.voter_profiles(pages))
+    # Ids on differing registry lines may keep any of them, so they are left out here.
+    once = registry.groupBy("id").agg(F.count_distinct(F.struct(*registry.columns)).alias("n")).where("n > 1")
+    rows = lambda df: sorted(map(tuple, df.join(once, "id", "left_anti").collect()), key=str)
+    assert written.columns == want.columns and rows(written) == rows(want)
+    assert sum(r.pages for r in spark.read.parquet(f"{scratch}/pages").collect()) == pages.count()
+
+
+def test_ties_between_profile_records(spark):
+    # Made-up profile records of three people: the latest fetch wins, then the larger page, then the later position.
+    early, late = datetime(2026, 9, 1), datetime(2026, 9, 2)
+    records = [("a", late, 1, 1, "wins"), ("a", early, 9, 9, "loses"), ("b", late, 2, 1, "wins"), ("b", late, 1, 9, "loses"),
+               ("c", late, 3, 2, "wins"), ("c", late, 3, 1, "loses")]
+    people = spark.createDataFrame(records, "id string, fetched_at timestamp, page_id long, pos int, city string")
+    for name in [c for c in rg.PERSON_COLUMNS if c not in people.columns]:
+        people = people.withColumn(name, F.lit(None).cast("string"))
+    registry = spark.createDataFrame([("a", "old"), ("d", "kept")], "id string, city string")
+    for name in [c for c in VOTER_FIELDS if c not in registry.columns]:
+        registry = registry.withColumn(name, F.lit(None).cast("string"))
+    got = {r.id: r.city for r in rg.register_voters(registry, people).collect()}
+    assert got == {"a": "wins", "b": "wins", "c": "wins", "d": "kept"}
