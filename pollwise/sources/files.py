@@ -67,10 +67,12 @@ def write_messages(messages: DataFrame, folder: str) -> None:
 
 
 def publish_to_broker(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
-    """Send messages (a ``value`` text column, optional ``key``) to a broker
+    """Send messages (a ``value`` text column, optional ``key`` and ``headers``) to a broker
     topic. Needs the ``spark-sql-kafka-0-10`` package on the classpath."""
     cols = [F.col("value").cast("binary").alias("value")]
     if "key" in messages.columns:
         cols.insert(0, F.col("key").cast("binary").alias("key"))
+    if "headers" in messages.columns:
+        cols.append(F.col("headers"))
     writer = messages.select(*cols).write.format("kafka")
     writer.option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save()

@@ -43,12 +43,24 @@ def broker_topic_stream(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
+        .option("includeHeaders", "true")
     )
     for key, value in (extra_options or {}).items():
         reader = reader.option(key, value)
-    return reader.load().select(
+    return broker_records(reader.load())
+
+
+def broker_records(messages: DataFrame) -> DataFrame:
+    """A broker's messages as record columns.
+
+    Tally messages carry their place in the changelog as a header, which orders
+    them across the topic's partitions; others have the broker's own offset.
+    """
+    header = F.get(F.filter("headers", lambda h: h["key"] == "log_offset"), F.lit(0))["value"]
+    return messages.select(
+        "topic",
         F.col("partition").alias("log_partition"),
-        F.col("offset").alias("log_offset"),
+        F.coalesce(header.cast("string").cast("bigint"), F.col("offset")).alias("log_offset"),
         F.col("timestamp").alias("msg_timestamp"),
         F.col("key").alias("msg_key"),
         "value",
@@ -56,10 +68,13 @@ def broker_topic_stream(
 
 
 def to_broker_messages(df: DataFrame, topic: str) -> DataFrame:
-    """Shape keyed JSON messages (``key``, ``value``, ``batch_id``) for a
-    broker sink; the batch id travels as a header so readers can order
-    records across keys."""
-    header = F.array(F.struct(F.lit("batch_id").alias("key"), F.col("batch_id").cast("string").cast("binary").alias("value")))
+    """Shape keyed JSON messages (``key``, ``value``) for a broker sink. Their
+    ``batch_id`` and ``log_offset``, where given, travel as headers, so readers
+    can order records across keys and partitions."""
+    header = F.array(*[
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in ("batch_id", "log_offset") if name in df.columns
+    ])
     return df.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),

@@ -27,7 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pollwise.operators.changelog import PER_CANDIDATE, PER_CANDIDATE_GENDER, PER_GENDER, TOPIC_KEYS
 from pollwise.operators.decode import decode_votes
 from pollwise.operators.tallies import CANDIDATE_COLUMNS, count_by, enrich_votes
+from pollwise.sources.files import publish_to_broker
 from pollwise.sources.tables import RECORD_KEYS
+from pollwise.streaming.sources import to_broker_messages
 from pollwise.streaming.tables import batch_folder
 
 EVENT_TIME_DELAY = "1 minute"
@@ -107,23 +109,41 @@ def changelog_writer(changelog_dir: str, topic: str) -> Callable[[DataFrame, int
     return publish
 
 
+def broker_writer(bootstrap_servers: str, topic: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function publishing a tally's changes to a broker topic.
+    A replayed batch is sent again with the same headers, so readers that keep
+    the latest record of a key see no difference."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        publish_to_broker(broker_changes(batch, batch_id, topic), bootstrap_servers, topic)
+
+    return publish
+
+
+def broker_changes(batch: DataFrame, batch_id: int, topic: str) -> DataFrame:
+    """A micro-batch's changed totals as a broker takes them: key, value, headers and topic."""
+    return to_broker_messages(changelog_rows(batch, batch_id, topic).withColumn("batch_id", F.lit(batch_id)), topic)
+
+
 def start_tally(
     raw: DataFrame,
     roster: DataFrame | None,
     topic: str,
-    changelog_dir: str,
+    changelog_dir: str | None,
     checkpoint_dir: str,
     trigger: dict | None = None,
     query_name: str | None = None,
     drop_copies: bool = True,
+    publish: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    """Start one tally query publishing to ``changelog_dir``; its counters
-    and offsets live in ``checkpoint_dir``."""
+    """Start one tally query publishing to ``changelog_dir``, or through
+    ``publish`` (see :func:`broker_writer`); its counters and offsets live in
+    ``checkpoint_dir``."""
     writer = (
         tally_stream(raw, roster, topic, drop_copies)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(changelog_writer(changelog_dir, topic))
+        .foreachBatch(publish or changelog_writer(changelog_dir, topic))
     )
     if query_name:
         writer = writer.queryName(query_name)

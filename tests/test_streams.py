@@ -18,7 +18,7 @@ from pollwise.plans import recounts, results, tallies
 from pollwise.streaming import results as live
 from pollwise.streaming import tallies as tl
 from pollwise.streaming import votes as sv
-from pollwise.streaming.sources import landed_topic_stream
+from pollwise.streaming.sources import broker_records, landed_topic_stream
 from pollwise.streaming.tables import read_latest, read_log, write_version
 
 ONCE = {"availableNow": True}
@@ -160,6 +160,26 @@ def test_live_results_and_latest_totals_match_batch(spark, scratch, data_root):
         tuple(r) for r in want_latest.collect())
 
 
+def test_tallies_reach_the_live_results_through_broker_messages(spark, scratch):
+    topic = _deliveries(scratch)
+    roster = spark.read.parquet(f"{scratch}/candidate_roster.parquet")
+    name = "votes_per_candidate"
+
+    def publish(batch, batch_id):
+        # Stands in for a broker: three partitions by key, each with its own offsets.
+        sent = tl.broker_changes(batch, batch_id, name).withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(3)).cast("int"))
+        sent = sent.withColumn("offset", F.lit(batch_id).cast("long")).withColumn("timestamp", F.current_timestamp())
+        sent.write.mode("append").parquet(f"{scratch}/broker")
+
+    for delivery in (1, 2, 3, 4):
+        se.write_delivery(topic, delivery)
+        tl.start_tally(landed_topic_stream(spark, topic), roster, name, None, f"{scratch}/cp-tally", ONCE, publish=publish).awaitTermination()
+    live.start_live_results(spark, broker_records(landed_topic_stream(spark, f"{scratch}/broker")), roster, f"{scratch}/live",
+                            f"{scratch}/cp-live", ONCE).awaitTermination()
+    totals = {r.candidate_id: r.total_votes for r in read_latest(spark, f"{scratch}/live/results").collect()}
+    assert {c: n for c, n in totals.items() if n} == {"c1": 2, "c2": 2, "c3": 1}
+
+
 def test_tally_job_stops_all_queries_when_one_fails(spark, scratch):
     topic = _deliveries(scratch)
     se.write_delivery(topic, 1)
