@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pollwise.functions.text import STRICT_JSON, in_array, is_braced
+from pollwise.functions.times import parse_vote_time
 from pollwise.operators.changelog import (
     PER_CANDIDATE,
     PER_CANDIDATE_GENDER,
@@ -18,6 +20,7 @@ from pollwise.operators.changelog import (
     segment_width,
     topic_records,
 )
+from pollwise.operators.decode import payload_text
 from pollwise.operators.joins import bounded_broadcast
 
 # Exact gender values shown in the two-slice gender views.
@@ -177,3 +180,22 @@ def reconcile_totals(roster: DataFrame, feed_latest: DataFrame, recount: DataFra
         "candidate_id", "feed_total", "recount_total",
         (F.col("recount_total") - F.col("feed_total")).alias("difference"), "on_roster",
     )
+
+
+def tally_lag_by_batch(feed: DataFrame) -> DataFrame:
+    """Per published micro-batch (topic, batch_id): when it was first published,
+    the latest vote time it counted, and the seconds between them.
+
+    ``feed`` has topic, batch_id, msg_timestamp and value. A message that is no
+    JSON object, or names no time as ``yyyy-MM-dd HH:mm:ss``, counts towards the
+    publication only; a batch without any vote time has a NULL lag.
+    """
+    text = payload_text(F.col("value"))
+    message = F.from_json(in_array(text), "array<struct<last_vote_timestamp: string>>", STRICT_JSON)
+    named = F.when(is_braced(text) & (F.size(message) == 1), F.get(message, F.lit(0))["last_vote_timestamp"])
+    read = feed.select("topic", "batch_id", "msg_timestamp", named.alias("_named"))
+    time = F.when(F.col("_named").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]"), parse_vote_time(F.col("_named")))
+    batches = read.groupBy("topic", "batch_id").agg(
+        F.min("msg_timestamp").alias("published_at"), F.max(time).alias("latest_vote_time"))
+    lag = (F.unix_micros("published_at") - F.unix_micros("latest_vote_time")) / F.lit(1_000_000.0)
+    return batches.withColumn("lag_seconds", lag)

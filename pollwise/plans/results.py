@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pollwise.operators import results as res
 from pollwise.plans.common import DECODED_VOTES_SQL, TALLY_CHANGELOG_SQL, changelog, roster
 from pollwise.plans.tallies import votes_per_candidate as recount_per_candidate
+from pollwise.session import ensure_utc
+from pollwise.sources.tables import TIMED_TALLY_FEED, read_table
 
 
 def decode_tally_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,6 +101,11 @@ def merged_latest_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def tally_lag_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay between the latest vote each published micro-batch counted and its publication: the end-to-end latency."""
+    ensure_utc(spark)
+    return res.tally_lag_by_batch(read_table(spark, tables_dir, TIMED_TALLY_FEED))
+
 
 
 # --- The same results in plain SQL (DuckDB), used to check the plans. ------
@@ -209,3 +216,12 @@ LIVE_RESULTS_SQL = _W + _LATEST_CANDIDATE + ", " + _LATEST_PAIR + (
     "EXISTS (SELECT 1 FROM top WHERE top.candidate_id = r.candidate_id) AS is_leader "
     "FROM candidate_roster r LEFT JOIN lc ON lc.candidate_id = r.candidate_id"
 )
+
+TALLY_LAG_BY_BATCH_SQL = (
+    "WITH m AS (SELECT topic, batch_id, msg_timestamp, CASE WHEN try(json_type(try(decode(value)))) = 'OBJECT' "
+    "THEN json_extract_string(decode(value), '$.last_vote_timestamp') END AS t FROM timed_tally_feed), "
+    "b AS (SELECT topic, batch_id, min(msg_timestamp) AS published_at, "
+    "max(timezone('UTC', CASE WHEN regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$') "
+    "THEN try_strptime(t, '%Y-%m-%d %H:%M:%S') END)) AS latest_vote_time FROM m GROUP BY ALL) "
+    "SELECT *, (epoch_us(published_at) - epoch_us(latest_vote_time)) / 1e6 AS lag_seconds FROM b"
+)

@@ -13,6 +13,7 @@ VOTER_REGISTRY = "voter_registry"
 PROFILE_PAGES = "profile_pages"
 VOTE_MESSAGES = "vote_messages"
 TALLY_FEED = "tally_feed"
+TIMED_TALLY_FEED = "timed_tally_feed"
 
 # (log_partition, log_offset) identifies a record of a topic; rows equal in
 # these two columns are copies of one record.

@@ -7,7 +7,8 @@ from datetime import datetime, timezone
 
 import duckdb
 
-PROJECT_TABLES = ["candidate_roster", "voter_registry", "profile_pages", "vote_messages", "tally_feed"]
+PROJECT_TABLES = ["candidate_roster", "voter_registry", "profile_pages", "vote_messages", "tally_feed",
+                  "timed_tally_feed"]
 
 
 def duckdb_over(tables_dir: str, tables: list[str] | None = None) -> duckdb.DuckDBPyConnection:

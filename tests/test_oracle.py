@@ -31,6 +31,7 @@ CASES = {
     "changelog_replays": (results.changelog_replays, results.CHANGELOG_REPLAYS_SQL),
     "regressing_totals": (results.regressing_totals, results.REGRESSING_TOTALS_SQL),
     "reconcile_totals": (results.reconcile_totals, results.RECONCILE_TOTALS_SQL),
+    "tally_lag_by_batch": (results.tally_lag_by_batch, results.TALLY_LAG_BY_BATCH_SQL),
     "live_results_snapshot": (results.live_results_snapshot, results.LIVE_RESULTS_SQL),
     "recount_votes": (recounts.recount_votes, recounts.RECOUNT_SQL),
     "vote_share": (recounts.vote_share, recounts.VOTE_SHARE_SQL),
