@@ -16,6 +16,7 @@ from pollwise.functions.hashing import seeded_hash
 from pollwise.functions.text import age_band
 from pollwise.functions.times import utc_floor
 from pollwise.operators.registry import registered_voters
+from pollwise.session import written_once
 
 # --- Turnout propensity ------------------------------------------------------
 
@@ -52,7 +53,7 @@ def turnout_pipeline() -> Pipeline:
 
 def turnout_propensity(registry: DataFrame, votes: DataFrame) -> DataFrame:
     """Fit on the training ids and score every registered voter."""
-    data = turnout_training_set(registry, votes).cache()
+    data = written_once(turnout_training_set(registry, votes), "turnout")
     fitted = turnout_pipeline().fit(data.where(~F.col("held_out")))
     scored = fitted.transform(data).withColumn("propensity", vector_to_array("probability")[1])
     return scored.select(
