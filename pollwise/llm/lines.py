@@ -1,5 +1,6 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or but for a few characters.
 
+Equal lines of any length are counted by their hash; blank lines are layout and stay.
 Two lines within k edits share one of k + 1 segments, shifted by k places at most.
 Each line enters an index under its segments and looks up its own substrings where
 such a segment can lie in lines of its length or a little less. What meets is
@@ -11,18 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollwise.llm.common import sent_if_small
+from pollwise.llm.common import WORD, sent_if_small
 from pollwise.session import written_once
 
 MOST_EDITS = 2
-#: Shorter lines are left alone: headings, brackets and single words repeat by nature.
-LEAST_CHARS = 40
+#: Lines that differ are alike if they have this many characters for each edit allowed: in short ones, an edit makes another word or number.
+CHARS_PER_EDIT = 20
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, line (from 0), text, chars (its length) and key (a hash of the text) of every line that is long enough."""
+    """doc_id, line (from 0), text and key (a hash of the text) of every line that is not blank."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    return lines.withColumn("chars", F.length("text")).where(F.col("chars") >= LEAST_CHARS).withColumn("key", F.xxhash64("text"))
+    return lines.where(F.col("text").rlike(WORD)).withColumn("key", F.xxhash64("text"))
 
 
 def _segment(length: Column, nth: int, segments: int) -> tuple[Column, Column]:
@@ -72,7 +73,8 @@ def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
     """doc_id, line and near of every line of ``docs`` (doc_id, text) that repeats an earlier one.
 
     Earlier is a smaller doc_id, or the same and a smaller line number. ``near`` says
-    that the earlier line differs a little. Null texts have no lines.
+    that the earlier line differs a little; both then have CHARS_PER_EDIT characters
+    or more for each of ``most_edits``. Blank lines do not count, and null texts have no lines.
     """
     places = written_once(split_lines(docs).select("doc_id", "line", "key"), "lines")
     place = F.struct("doc_id", "line")
@@ -80,13 +82,14 @@ def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
     # Lines that occur once, the most by far, need no look-up.
     again = sent_if_small(firsts.where("n > 1").select("key", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line")))
     distinct = (
-        split_lines(docs).join(again, "key", "left")
-        .where("first_doc is null or (doc_id = first_doc and line = first_line)").select("key", "doc_id", "line", "text", "chars")
+        split_lines(docs).withColumn("chars", F.length("text")).where(F.col("chars") >= CHARS_PER_EDIT * most_edits)
+        .join(again, "key", "left").where("first_line is null or (doc_id <=> first_doc and line = first_line)")
+        .select("key", "doc_id", "line", "text", "chars")
     )
     near = written_once(close_to_earlier(distinct, most_edits).withColumn("near", F.lit(True)), "lines")
-    copies = firsts.where("n > 1").select("key", "first").join(near, "key", "full")
+    copies = written_once(firsts.where("n > 1").select("key", "first").join(near, "key", "full"), "lines")
     return (
-        places.join(copies, "key").where(F.col("near") | (place != F.col("first")))
+        places.join(sent_if_small(copies), "key").where(F.col("near") | (place != F.col("first")))
         .select("doc_id", "line", F.coalesce("near", F.lit(False)).alias("near"))
     )
 

@@ -81,11 +81,18 @@ def test_repeated_lines_equal_all_comparisons(spark):
             line[at : at + rng.randint(0, 1)] = rng.choice(["", "x", "y"])
         lines.append("".join(line))
     docs = spark.createDataFrame([(i, "\n".join(lines[4 * i : 4 * i + 4])) for i in range(40)], "doc_id long, text string")
-    long = [((i // 4, i % 4), line) for i, line in enumerate(lines) if len(line) >= 40]
-    expected = {place for at, (place, line) in enumerate(long) if any(edits(line, other) <= 2 for _, other in long[:at])}
+    alike = lambda a, b: a == b or min(len(a), len(b)) >= 40 and edits(a, b) <= 2
+    expected = {(at // 4, at % 4) for at, line in enumerate(lines) if any(alike(line, other) for other in lines[:at])}
     assert {(row.doc_id, row.line) for row in repeated_lines(docs).collect()} == expected
 
 
+def test_short_lines_repeat_only_exactly(spark):
+    texts = [(1, "All rights reserved.\n\n}\nitem 1"), (2, "item 2\n \n}\n\nAll rights reserved."), (3, "}\nAll rights reserved")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {tuple(row) for row in repeated_lines(docs).collect()} == {(2, 2, False), (2, 4, False), (3, 0, False)}
+    assert {tuple(row) for row in without_repeated_lines(docs).collect()} == {texts[0], (2, "item 2\n \n"), (3, "All rights reserved")}
+
+
 def test_near_duplicates_equal_all_comparisons(spark):
     rng = random.Random(5)
     base = [[rng.choice("abcdefghij") * 3 for _ in range(300)] for _ in range(5)]
