@@ -5,8 +5,8 @@ which tells much of their language and form. The model gives the chance of a tex
 symbols, and counts over the whole corpus give the chance of each word within its
 symbol; the product is the exact likelihood of the words.
 
-Each round of Baum-Welch sums expected counts over partitions. Early rounds, which
-only move the states apart, read parts of the corpus; the last reads all of it.
+Each round of Baum-Welch sums expected counts over partitions of the whole corpus,
+whose words are turned into symbols once, before the first round.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ STATES = 8
 #: Words that every machine knows with their counts, and those of them that are symbols.
 KNOWN_WORDS, SYMBOL_WORDS = 150_000, 20_000
 ENDINGS = 2_048
-#: Shares of the corpus that the rounds read, as divisors.
-ROUNDS = (32, 32, 16, 16, 8, 1)
+#: Rounds of Baum-Welch, each over all training texts.
+ROUNDS = 6
 #: Words that are handled at once, and the longest stretch in training.
 AT_ONCE, STRETCH = 400_000, 2_048
 #: The token that ends each text; no word is empty.
@@ -118,29 +118,32 @@ class Side:
         self.symbols[self.at[place] + row] = np.concatenate([sequences[i] for i in self.order])
 
     def forward(self, model: HiddenMarkov, keep: bool) -> tuple[np.ndarray, np.ndarray | None, np.ndarray]:
-        """Log10 chance of each sequence; the scaled forward values and the scales if kept."""
-        logs, scales = np.zeros(len(self.order)), np.empty(len(self.symbols))
+        """Log10 chance of each sequence; or, if kept, the scaled forward values and the scaled chance of each symbol by state."""
+        logs, ones = np.zeros(len(self.order)), np.ones(len(model.start))
         kept = np.empty((len(self.symbols), len(model.start))) if keep else None
+        chance = model.emit[self.symbols] if keep else None
         now = np.tile(model.start, (len(self.order), 1))
         for t, n in enumerate(self.open):
             here = slice(self.at[t], self.at[t + 1])
-            now = (now[:n] @ model.step if t else now) * model.emit[self.symbols[here]]
-            scales[here] = now.sum(axis=1)
-            now /= scales[here, None]
-            logs[:n] += np.log10(scales[here])
+            now = (now[:n] @ model.step if t else now) * (chance[here] if keep else model.emit[self.symbols[here]])
+            scale = now @ ones
+            now /= scale[:, None]
             if keep:
                 kept[here] = now
+                chance[here] /= scale[:, None]
+            else:
+                logs[:n] += np.log10(scale)
         found = np.empty(len(logs))
         found[self.order] = logs
-        return found, kept, scales
+        return found, kept, chance
 
     def expected(self, model: HiddenMarkov) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Expected counts of first states, of steps, and of states at each position."""
-        _, ahead, scales = self.forward(model, True)
+        _, ahead, chance = self.forward(model, True)
         steps, back = np.zeros_like(model.step), np.ones((self.open[-1], len(model.start)))
         for t in range(len(self.open) - 2, -1, -1):
             here, after = slice(self.at[t], self.at[t + 1]), slice(self.at[t + 1], self.at[t + 2])
-            coming = model.emit[self.symbols[after]] * back / scales[after, None]
+            coming = chance[after] * back
             steps += ahead[here][: self.open[t + 1]].T @ coming
             ahead[after] *= back
             back = np.ones((self.open[t], len(model.start)))
@@ -169,10 +172,21 @@ def first_guess(weight: np.ndarray, states: int, seed: int = 42) -> HiddenMarkov
     return HiddenMarkov(np.full(states, 1 / states), step, emit / emit.sum(axis=0))
 
 
-def improved(docs: DataFrame, known, model: HiddenMarkov, weight: np.ndarray) -> HiddenMarkov:
-    """One round of Baum-Welch over ``docs`` (text)."""
+def as_symbols(docs: DataFrame, known) -> DataFrame:
+    """symbols of each text of ``docs`` (text), as the bytes of 32-bit numbers."""
+
+    def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [symbols(tokens(text.as_py() or b""), known.value)[0].astype("<i4").tobytes() for text in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], names=["symbols"])
+
+    return docs.select(F.col("text").cast("binary")).mapInArrow(turn, "symbols binary")
+
+
+def improved(texts: DataFrame, model: HiddenMarkov, weight: np.ndarray) -> HiddenMarkov:
+    """One round of Baum-Welch over ``texts`` (symbols)."""
     states = len(model.start)
-    share = docs.sparkSession.sparkContext.broadcast(model)
+    share = texts.sparkSession.sparkContext.broadcast(model)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, steps, emit = np.zeros(states), np.zeros((states, states)), np.zeros((SYMBOL_WORDS + ENDINGS, states))
@@ -180,7 +194,7 @@ def improved(docs: DataFrame, known, model: HiddenMarkov, weight: np.ndarray) ->
         def stretches() -> Iterator[np.ndarray]:
             for batch in batches:
                 for text in batch.column(0):
-                    found, _ = symbols(tokens(text.as_py() or b""), known.value)
+                    found = np.frombuffer(text.as_py(), "<i4")
                     yield from (found[at : at + STRETCH] for at in range(0, len(found), STRETCH))
 
         for group in groups(stretches()):
@@ -197,7 +211,7 @@ def improved(docs: DataFrame, known, model: HiddenMarkov, weight: np.ndarray) ->
         yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(counts.tolist(), pa.list_(pa.float64()))], names=["name", "counts"])
 
     rows = (
-        docs.select(F.col("text").cast("binary")).mapInArrow(expect, "name long, counts array<double>")
+        texts.mapInArrow(expect, "name long, counts array<double>")
         .groupBy("name").agg(F.array(*(F.sum(F.col("counts")[state]) for state in range(states))).alias("counts")).collect()
     )
     emit, steps, start = weight[:, None] * np.full(states, 100.0), np.ones((states, states)), np.ones(states)
@@ -247,9 +261,9 @@ def score_texts(docs: DataFrame, learn: Column, states: int = STATES) -> DataFra
     weight /= weight.sum()
 
     model = first_guess(weight, states)
-    for part in ROUNDS:
-        read = training if part == 1 else training.where(F.pmod(F.xxhash64("doc_id"), F.lit(part)) == 0)
-        model = improved(read, known, model, weight)
+    texts = written_once(as_symbols(training, known), "text-symbols")
+    for _ in range(ROUNDS):
+        model = improved(texts, model, weight)
     trained = spark.sparkContext.broadcast((model, np.where(np.arange(len(shared)) < SYMBOL_WORDS, 0.0, np.log10(shared.sum(axis=1) + 1))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from pollwise.llm import language_model
 from pollwise.llm.binary_codes import near_vectors
 from pollwise.llm.fingerprints import near_duplicates, one_of_each, simhash
 from pollwise.llm.language_model import score_texts
@@ -114,6 +115,14 @@ def test_suffixes_and_repeats_equal_sorting_and_counting():
         assert [x.tolist() for x in repeated_starts(pieces, width)] == [[seen[p[at : at + width]] > 1 for at in range(len(p) - width + 1)] for p in pieces]
 
 
+def test_every_training_round_reads_all_training_texts(spark, monkeypatch):
+    read, improved = [], language_model.improved
+    monkeypatch.setattr(language_model, "improved", lambda texts, *rest: read.append(texts.count()) or improved(texts, *rest))
+    docs = spark.createDataFrame([(i, f"made up text {i}") for i in range(12)], "doc_id long, text string")
+    assert score_texts(docs, docs["doc_id"] < 10).count() == 12
+    assert len(read) > 1 and set(read) == {10}
+
+
 def test_packing_places_every_piece_without_gaps(spark):
     assert best_two_fit({6: 1, 3: 1, 4: 1, 7: 1}, 10) == [(1, [7, 3]), (1, [6, 4])]
     rng = random.Random(2)
