@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pollwise.session import written_once
+
 #: Runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -15,6 +17,16 @@ def word_count(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs``, written once, with ``_row``: a key of each row's own, never null.
+
+    Keys are in order of doc_id, null first. Rows that share a doc_id follow by a hash
+    of their text (``same``), and only rows equal in both by their place (``nth``).
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("same"), F.monotonically_increasing_id().alias("nth"))
+    return written_once(docs.withColumn("_row", key), "documents")
+
+
 def sum_before(rows: DataFrame, group: str, part: str, order: list[str], value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the earlier rows of a row's group.
 

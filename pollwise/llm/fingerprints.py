@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from pollwise.llm.common import with_row_keys
 from pollwise.operators.clusters import connected_components
 from pollwise.session import written_once
 
@@ -101,7 +102,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bi
 def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """The documents without near duplicates: of each group, the one with the smallest doc_id stays.
 
-    Of rows that repeat a doc_id, one stays.
+    Rows are documents of their own, also without a doc_id or with one that others have.
     """
-    keep = near_duplicates(docs, shingle_words, most_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(keep, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    rows = with_row_keys(docs)
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, most_bits)
+    keep = found.where("doc_id = component_id").select(F.col("doc_id.nth").alias("_nth"))
+    return rows.withColumn("_nth", F.col("_row.nth")).join(keep, "_nth", "left_semi").select(*docs.columns)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollwise.llm.common import WORD, sent_if_small
+from pollwise.llm.common import WORD, sent_if_small, with_row_keys
 from pollwise.session import written_once
 
 MOST_EDITS = 2
@@ -97,10 +97,12 @@ def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
 def without_repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
     """``docs`` with their columns, without the lines that repeat earlier ones.
 
-    A text of which nothing is left is empty; null texts stay null. Rows that
-    repeat a doc_id lose the same lines.
+    A text of which nothing is left is empty; null texts stay null. Rows are documents
+    of their own, also without a doc_id or with one that others have.
     """
-    gone = repeated_lines(docs, most_edits).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
+    rows = with_row_keys(docs)
+    found = repeated_lines(rows.select(F.col("_row").alias("doc_id"), "text"), most_edits)
+    gone = found.groupBy(F.col("doc_id.nth").alias("_nth")).agg(F.collect_set("line").alias("_gone"))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda text, at: ~F.array_contains("_gone", at)), "\n")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)
-    return docs.join(gone, "doc_id", "left").withColumn("text", text).select(*docs.columns)
+    return rows.withColumn("_nth", F.col("_row.nth")).join(gone, "_nth", "left").withColumn("text", text).select(*docs.columns)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollwise.llm.common import sum_before, word_count
+from pollwise.llm.common import sum_before, with_row_keys, word_count
 from pollwise.session import written_once
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -113,6 +113,7 @@ def mix_sources(
     most_passes: int = MOST_PASSES,
     block_words: int = BLOCK_WORDS,
     seed: int = 42,
+    shuffle_by: tuple[str, ...] = ("doc_id",),
 ) -> DataFrame:
     """The mix of ``docs`` (doc_id, text, source), one row per document and slot.
 
@@ -120,7 +121,8 @@ def mix_sources(
     place in its source), slot, begin and words: in this slot the mix takes that many
     of the document's words from word ``begin`` on. A document that the mix leaves
     out has one row with a null slot and 0 words; so have null and blank texts.
-    Repeated rows are documents of their own. The same rows give the same mix.
+    Repeated rows are documents of their own. The same rows give the same mix, in which
+    documents are shuffled by a hash of ``shuffle_by``, doc_id or fields of it.
     """
     sizes = written_once(docs.select("doc_id", "source", word_count("text").alias("size")), "mix-sizes")
     targets = written_once(source_targets(sizes, weights, share, most_passes), "mix-targets")
@@ -128,7 +130,7 @@ def mix_sources(
     placed = (
         sizes.join(targets, sizes["source"].eqNullSafe(targets["source"]))
         .select("doc_id", "size", "nth", targets["source"], "source_size", "target")
-        .withColumn("shuffled", F.xxhash64(F.lit(seed), "doc_id"))
+        .withColumn("shuffled", F.xxhash64(F.lit(seed), *shuffle_by))
         .withColumn("part", F.pmod("shuffled", F.lit(parts)))
     )
     placed = sum_before(placed, "nth", "part", ["shuffled", "doc_id", "size"], "size", "from_word")
@@ -158,14 +160,14 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix with their columns, each as often as the mix reaches its first word.
 
     Documents are never cut, so a source may miss its target by one document.
-    Texts without words do not weigh in the mix and stay once.
+    Texts without words do not weigh in the mix and stay once. Rows are documents of
+    their own, also without a doc_id or with one that others have.
     """
-    times = (
-        mix_sources(docs, **options).groupBy("doc_id", "from_word", "size")
-        .agg(F.count(F.when(F.col("begin") == 0, F.col("slot"))).alias("times"))
-        .groupBy("doc_id").agg(F.max(F.when(F.col("size") == 0, 1).otherwise(F.col("times"))).alias("_times"))
-    )
+    rows = with_row_keys(docs)
+    mix = mix_sources(rows.select(F.col("_row").alias("doc_id"), "text", "source"), shuffle_by=("doc_id.doc_id", "doc_id.same"), **options)
+    reached = F.count(F.when(F.col("begin") == 0, F.col("slot")))
+    times = mix.groupBy(F.col("doc_id.nth").alias("_nth")).agg(F.when(F.max("size") == 0, 1).otherwise(reached).alias("_times"))
     return (
-        docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_times"))))
+        rows.withColumn("_nth", F.col("_row.nth")).join(times, "_nth").withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_times"))))
         .where("_copy > 0").select(*docs.columns)
     )

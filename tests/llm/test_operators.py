@@ -123,6 +123,21 @@ def test_every_training_round_reads_all_training_texts(spark, monkeypatch):
     assert len(read) > 1 and set(read) == {10}
 
 
+def test_documents_without_own_id_stay_apart(spark):
+    rng = random.Random(6)
+    texts = [" ".join(str(rng.random()) for _ in range(30)) for _ in range(5)]
+    rows = list(zip([None, None, 7, 7, 8], texts, "aaaaa", strict=True))
+    docs = spark.createDataFrame([*rows, (None, texts[0], "a"), (9, texts[2], "a")], "doc_id long, text string, source string")
+    order = lambda found: sorted(map(tuple, found), key=str)
+    assert order(one_of_each(docs).collect()) == order(rows)
+    mixed = mixed_documents(spark.createDataFrame(rows, docs.schema), share=2.0, block_words=10).collect()
+    assert order(mixed) == order(2 * rows)
+    shared = "a line that stands in two documents which have one id"
+    pair = spark.createDataFrame([(7, f"first\n{shared}"), (7, f"{shared}\nsecond"), (None, f"third\n{shared}")], "doc_id long, text string")
+    left = [line for row in without_repeated_lines(pair).collect() for line in row.text.split("\n") if line]
+    assert sorted(left) == sorted(["first", "second", "third", shared])
+
+
 def test_packing_places_every_piece_without_gaps(spark):
     assert best_two_fit({6: 1, 3: 1, 4: 1, 7: 1}, 10) == [(1, [7, 3]), (1, [6, 4])]
     rng = random.Random(2)
