@@ -103,7 +103,8 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     def pieces(how: str) -> DataFrame:
         """The bytes of one stretch of each kind, of anchors with many kinds or of the others."""
         wanted = kinds.join(sent_if_small(large), "anchor", how)
-        return whole.join(sent_if_small(wanted), ["doc_id", "same"]).select(
+        wanted = sent_if_small(wanted.withColumnsRenamed({"doc_id": "id", "same": "hash"}))
+        return whole.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("same") == F.col("hash"))).select(
             "anchor", "digest", "n", F.expr(f"substring(bytes, int(begin) + 1, int(strings) + {width - 1})").alias("piece"))
 
     def sort(shard: pd.DataFrame) -> pd.DataFrame:
@@ -141,7 +142,8 @@ def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
     Removed is each byte that a string of ``width`` bytes covers which also starts
     elsewhere in the corpus, the same text included; all occurrences go. Null texts
-    are empty. Repeated rows are documents of their own, so their texts repeat.
+    are empty. Repeated rows are documents of their own, so their texts repeat; so are
+    rows without a doc_id.
     """
     spans = repeated_spans(docs.select("doc_id", "text"), width)
     # Equal rows (same id and text) found each other's spans; once each is enough.
@@ -167,7 +169,7 @@ def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     text = docs.select("doc_id", "text").alias("d")
-    joined = text.join(spans, (F.col("doc_id") == F.col("id")) & (F.xxhash64("d.text") == F.col("same")), "left")
+    joined = text.join(spans, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("d.text") == F.col("same")), "left")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return joined.select("doc_id", F.col("text").cast("binary"), "begins", "ends").mapInArrow(
         cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -123,6 +123,18 @@ def test_every_training_round_reads_all_training_texts(spark, monkeypatch):
     assert len(read) > 1 and set(read) == {10}
 
 
+def test_passages_of_documents_without_id_repeat(spark):
+    rng, width = random.Random(4), 200
+    make = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = make(600)
+    texts = [make(50) + passage[:400] + make(50), make(30) + passage[100:] + make(70), make(90) + passage[150:450], make(500)]
+    seen = collections.Counter(text[at : at + width] for text in texts for at in range(len(text) - width + 1))
+    removed = [len({at + i for at in range(len(text) - width + 1) if seen[text[at : at + width]] > 1 for i in range(width)}) for text in texts]
+    docs = spark.createDataFrame(list(zip([None, 1, 2, None], texts, strict=True)), "doc_id long, text string")
+    found = without_repeats(docs, width).collect()
+    assert sorted((row.n_bytes, row.n_removed) for row in found) == sorted(zip(map(len, texts), removed, strict=True))
+
+
 def test_documents_without_own_id_stay_apart(spark):
     rng = random.Random(6)
     texts = [" ".join(str(rng.random()) for _ in range(30)) for _ in range(5)]
