@@ -1,10 +1,9 @@
-"""Group near-duplicate documents by SimHash fingerprints and multi-index hashing.
+"""Group near-duplicate documents by SimHash fingerprints.
 
-Fingerprints of few differing bits are found through tables, one for each half of
-the fingerprint: every fingerprint enters its table under each value within a
-small Hamming ball around its half, next to its other half as it is. Two
-fingerprints up to twice the ball's radius apart share such an entry, whichever
-bits differ, and an entry never holds more fingerprints than a ball has points.
+Fingerprints of few differing bits are found through one table: every fingerprint
+enters it under its own value and each value that differs in one bit. Two
+fingerprints up to two bits apart share such an entry, whichever bits differ, and
+an entry never holds more than 65 fingerprints.
 So no entry grows with the corpus, however many copies a text has.
 """
 
