@@ -14,11 +14,16 @@ from pollwise.llm.lines import repeated_lines
 from pollwise.llm.mixing import mix_sources, words_taken
 from pollwise.llm.neighbour_graph import nearest_vectors
 from pollwise.llm.packing import packed_documents
+from pollwise.llm.phrases import collocations
 from pollwise.llm.quality import site_quality
 from pollwise.llm.repeats import without_repeats
+from pollwise.llm.token_counts import token_counts
 from pollwise.llm.toxicity import fit_toxicity, score_toxicity
 from pollwise.sources.tables import read_table
 
+#: Tokens of the context that documents should fit in.
+CONTEXT_TOKENS = 2048
+
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all documents by source weight takes."""
@@ -82,3 +87,18 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of each document without passages of 200 bytes or more that occur elsewhere too."""
     found = without_repeats(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens each document has, whether a context of 2048 holds it, and how many of its bytes fit.
+
+    The environment variable TOKENIZER_DIR names the folder of the tokenizer.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = token_counts(read_table(spark, tables_dir, "documents"), tokenizer, CONTEXT_TOKENS)
+    return found.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"), "n_fitting")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, tables_dir, "documents"))
