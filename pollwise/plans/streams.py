@@ -80,17 +80,17 @@ def stream_votes_by_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _run_tally_job(spark: SparkSession, tables_dir: str) -> str:
     work = new_work_dir(spark, "tally_job")
-    queries = tl.start_tally_job(
-        lambda: topic_stream(spark, tables_dir, VOTE_MESSAGES), checked_roster(spark, tables_dir),
-        f"{work}/changelog", f"{work}/checkpoints", RUN_ONCE,
+    query = tl.start_tally_job(
+        topic_stream(spark, tables_dir, VOTE_MESSAGES), checked_roster(spark, tables_dir),
+        f"{work}/changelog", f"{work}/checkpoint", RUN_ONCE,
     )
-    tl.await_all(queries)
+    query.awaitTermination()
     return f"{work}/changelog"
 
 
 def run_tally_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the three tallies together; returns the latest published total of
-    every key of every tally."""
+    """Run the three tallies from one decoded, enriched vote stream; returns the
+    latest published total of every key of every tally."""
     changelog_dir = _run_tally_job(spark, tables_dir)
     records = decode_tally_feed(tl.read_changelog(spark, changelog_dir))
     return merged_latest_totals(records).select("topic", "candidate_id", "gender", "total_votes")

@@ -6,10 +6,11 @@ output mode): a changelog that readers replay by replacing values, never by
 adding. A restart from the checkpoint resumes offsets and counters, so no
 record is lost or counted twice.
 
-Pipeline per tally: raw records -> drop exact copies of a record (same
-partition and offset) -> decode only the fields the tally reads -> declare
-event time with a one-minute delay -> join the roster (broadcast, size
-checked) -> count per key -> publish.
+Pipeline: raw records -> decode only the fields the tallies read -> drop exact
+copies of a record (same partition and offset) -> declare event time with a
+one-minute delay -> join the roster (broadcast, size checked) -> count per
+key -> publish. :func:`start_tally_job` keeps all three tallies in one such
+query, counted over grouping sets; :func:`start_tally` runs one alone.
 
 The event-time delay evicts nothing here: no tally key holds event time, so
 late votes still count.
@@ -24,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pollwise.operators.changelog import PER_CANDIDATE, PER_CANDIDATE_GENDER, PER_GENDER, TOPIC_KEYS
+from pollwise.operators.changelog import PER_CANDIDATE, PER_CANDIDATE_GENDER, PER_GENDER, TOPIC_KEYS, TOPICS
 from pollwise.operators.decode import decode_votes
-from pollwise.operators.tallies import CANDIDATE_COLUMNS, count_by, enrich_votes
+from pollwise.operators.tallies import CANDIDATE_COLUMNS, TOTAL, count_by, enrich_votes
 from pollwise.sources.files import publish_to_broker
 from pollwise.sources.tables import RECORD_KEYS
+from pollwise.streaming.copies import without_copies
 from pollwise.streaming.sources import to_broker_messages
 from pollwise.streaming.tables import batch_folder
 
@@ -56,14 +58,14 @@ def vote_event_stream(
     """Decoded vote records with event time declared.
 
     With ``drop_copies``, exact copies of a record (a landed table that holds
-    a record twice) collapse, at the cost of one state row per record id. A broker never delivers two records with one (partition,
-    offset), so a broker-fed job can turn it off. ``vote_timestamp`` must be
-    among ``fields``.
+    a record twice) collapse. A broker never delivers two records with one
+    (partition, offset), so a broker-fed job can turn it off.
+    ``vote_timestamp`` must be among ``fields``.
     """
     # Decoding first lets the copy-removing shuffle move the few decoded
     # fields instead of whole payloads.
     decoded = decode_votes(raw, fields, keep=RECORD_KEYS)
-    deduped = decoded.dropDuplicates(RECORD_KEYS) if drop_copies else decoded
+    deduped = without_copies(decoded) if drop_copies else decoded
     return deduped.withWatermark("vote_timestamp", delay)
 
 
@@ -75,6 +77,19 @@ def tally_stream(raw: DataFrame, roster: DataFrame | None, topic: str, drop_copi
     return count_by(events, TALLY_KEYS[topic])
 
 
+def all_tallies(raw: DataFrame, roster: DataFrame, drop_copies: bool = True) -> DataFrame:
+    """The running counts of all three tallies: each record is decoded and joined
+    once and counted under its key of every topic. Columns: topic, all keys, total."""
+    events = enrich_votes(vote_event_stream(raw, ["gender", "voted_to", "vote_timestamp"], drop_copies=drop_copies), roster)
+    keys = [*CANDIDATE_COLUMNS, "gender"]
+    counts = events.groupingSets([TALLY_KEYS[topic] for topic in TOPICS], *keys).agg(
+        F.grouping_id().alias("_left_out"), F.count(F.lit(1)).alias(TOTAL))
+    # The grouping id has a bit for each key that a grouping set leaves out, the last key lowest.
+    left_out = {topic: sum(1 << at for at, key in enumerate(reversed(keys)) if key not in TALLY_KEYS[topic]) for topic in TOPICS}
+    topic = F.coalesce(*[F.when(F.col("_left_out") == bits, F.lit(name)) for name, bits in left_out.items()])
+    return counts.select(topic.alias("topic"), *keys, TOTAL)
+
+
 def changelog_rows(batch: DataFrame, batch_id: int, topic: str, stride: int = SEQ_STRIDE) -> DataFrame:
     """A micro-batch's changed totals as keyed JSON messages.
 
@@ -151,26 +166,50 @@ def start_tally(
     return writer.start()
 
 
+def fan_out(publishers: dict[str, Callable[[DataFrame, int], None]]) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function handing each topic's changed totals to its own
+    publisher. When one fails the query fails, and a restart publishes the whole batch again."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for topic, send in publishers.items():
+                send(batch.where(F.col("topic") == topic).select(*TALLY_KEYS[topic], TOTAL), batch_id)
+        finally:
+            batch.unpersist()
+
+    return publish
+
+
 def start_tally_job(
-    raw_stream: Callable[[], DataFrame],
+    raw: DataFrame,
     roster: DataFrame,
-    changelog_dir: str,
-    checkpoint_root: str,
+    changelog_dir: str | None,
+    checkpoint_dir: str,
     trigger: dict | None = None,
     drop_copies: bool = True,
-) -> list[StreamingQuery]:
-    """Start the three tallies from one definition, each with its own
-    checkpoint folder under ``checkpoint_root``."""
-    return [
-        start_tally(raw_stream(), roster, topic, changelog_dir, f"{checkpoint_root}/{topic}", trigger,
-                    drop_copies=drop_copies)
-        for topic in (PER_CANDIDATE, PER_CANDIDATE_GENDER, PER_GENDER)
-    ]
+    publishers: dict[str, Callable[[DataFrame, int], None]] | None = None,
+) -> StreamingQuery:
+    """Start the three tallies as one query over one decoded, enriched stream.
+
+    Their counters share a state store in ``checkpoint_dir``, so they never
+    disagree about which votes are counted, and stop together. Each topic is
+    published to ``changelog_dir``, or through its entry of ``publishers``."""
+    publishers = publishers or {topic: changelog_writer(changelog_dir, topic) for topic in TOPICS}
+    return (
+        all_tallies(raw, roster, drop_copies)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(fan_out(publishers))
+        .trigger(**(trigger or {"processingTime": "0 seconds"}))
+        .queryName("tallies")
+        .start()
+    )
 
 
 def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.5) -> None:
     """Wait until every query ends. When one fails, stop the others and raise
-    its error, so a broken tally never runs on alone unnoticed."""
+    its error, so no query runs on alone unnoticed."""
     pending = list(queries)
     while pending:
         for query in list(pending):

@@ -15,6 +15,7 @@ from pollwise.operators.decode import decode_votes, decode_votes_with_problem
 from pollwise.operators.joins import bounded_broadcast
 from pollwise.operators.voters import first_vote_changes
 from pollwise.sources.tables import RECORD_KEYS
+from pollwise.streaming.copies import without_copies
 from pollwise.streaming.tables import read_log, write_batch, write_version
 from pollwise.streaming.tallies import EVENT_TIME_DELAY, tally_stream
 
@@ -37,12 +38,11 @@ def ingest_writer(votes_dir: str, quarantine_dir: str) -> Callable[[DataFrame, i
     return land
 
 
-def _without_copies(df: DataFrame, drop_copies: bool) -> DataFrame:
-    """Collapse exact copies of a record (same partition and offset), which a
-    replayed landed table may hold. This keeps one state row per record; a
-    broker never delivers two records at one position, so broker-fed jobs
-    pass ``drop_copies=False`` and keep no such state."""
-    return df.dropDuplicates(RECORD_KEYS) if drop_copies else df
+def _records(df: DataFrame, drop_copies: bool) -> DataFrame:
+    """The stream's records, exact copies (same partition and offset) once. Only a
+    replayed landed table holds any: a broker never delivers two records at one
+    position, so broker-fed jobs pass ``drop_copies=False`` and keep no state for it."""
+    return without_copies(df) if drop_copies else df
 
 
 def start_ingest(
@@ -51,7 +51,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Decode the raw vote topic with the fixed vote schema, flag bad records
     and land the result; exact copies of a record are landed once."""
-    decoded = decode_votes_with_problem(_without_copies(raw, drop_copies))
+    decoded = decode_votes_with_problem(_records(raw, drop_copies))
     return (
         decoded.writeStream.option("checkpointLocation", checkpoint_dir)
         .foreachBatch(ingest_writer(votes_dir, quarantine_dir))
@@ -69,7 +69,7 @@ def start_unmatched_alerts(
     to an alert table as it arrives; the file sink's commit log keeps a
     restart from writing an alert twice."""
     ids = bounded_broadcast(roster.select("candidate_id"))
-    decoded = _without_copies(decode_votes(raw, ["id", "voted_to"]), drop_copies)
+    decoded = _records(decode_votes(raw, ["id", "voted_to"]), drop_copies)
     alerts = decoded.join(ids, decoded["voted_to"] == ids["candidate_id"], "left_anti").select(
         *RECORD_KEYS, "msg_timestamp", "id", "voted_to")
     return (
@@ -140,7 +140,7 @@ def start_complete_snapshot(
 def vote_rate_by_minute(raw: DataFrame, delay: str = EVENT_TIME_DELAY, drop_copies: bool = True) -> DataFrame:
     """Votes per one-minute event-time window. A window is emitted once the
     event-time delay has passed its end; votes arriving later are dropped."""
-    decoded = _without_copies(decode_votes(raw, ["vote_timestamp"], keep=RECORD_KEYS), drop_copies)
+    decoded = _records(decode_votes(raw, ["vote_timestamp"], keep=RECORD_KEYS), drop_copies)
     timed = decoded.withWatermark("vote_timestamp", delay)
     # Records without a vote time fall in a NULL window, which never closes
     # and is never emitted; testing the time right after decoding would be

@@ -3,8 +3,10 @@ checkpoints between deliveries, compared with the batch results."""
 
 import json
 import os
+import random
 from datetime import datetime, timezone
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +20,7 @@ from pollwise.plans import recounts, results, tallies
 from pollwise.streaming import results as live
 from pollwise.streaming import tallies as tl
 from pollwise.streaming import votes as sv
+from pollwise.streaming.copies import is_covered, merge_ranges, without_copies
 from pollwise.streaming.sources import broker_records, landed_topic_stream
 from pollwise.streaming.tables import read_latest, read_log, write_version
 
@@ -184,15 +187,15 @@ def test_tally_job_stops_all_queries_when_one_fails(spark, scratch):
     topic = _deliveries(scratch)
     se.write_delivery(topic, 1)
     roster = spark.read.parquet(f"{scratch}/candidate_roster.parquet")
-    queries = tl.start_tally_job(lambda: landed_topic_stream(spark, topic), roster, f"{scratch}/changelog",
-                                 f"{scratch}/checkpoints", {"processingTime": "1 second"})
+    job = tl.start_tally_job(landed_topic_stream(spark, topic), roster, f"{scratch}/changelog",
+                             f"{scratch}/checkpoints", {"processingTime": "1 second"})
     try:
         # A made-up failure: one tally's changelog folder is a file.
         bad = tl.start_tally(landed_topic_stream(spark, topic), roster, "votes_by_gender", "/dev/null/nowhere",
                              f"{scratch}/cp-bad", {"processingTime": "1 second"})
         with pytest.raises(Exception):
-            tl.await_all(queries + [bad])
-        assert not any(q.isActive for q in queries)
+            tl.await_all([job, bad])
+        assert not job.isActive
     finally:
         for q in spark.streams.active:
             q.stop()
@@ -201,15 +204,65 @@ def test_tally_job_stops_all_queries_when_one_fails(spark, scratch):
 def test_stream_tallies_equal_batch_tallies(spark, data_root, scratch):
     folder = f"{data_root}/sf0.001"
     roster = tallies.checked_roster(spark, folder)
-    queries = tl.start_tally_job(lambda: landed_topic_stream(spark, folder, "vote_messages.parquet"), roster,
-                                 f"{scratch}/changelog", f"{scratch}/checkpoints", ONCE)
-    tl.await_all(queries)
+    tl.await_all([tl.start_tally_job(landed_topic_stream(spark, folder, "vote_messages.parquet"), roster,
+                                     f"{scratch}/changelog", f"{scratch}/checkpoints", ONCE)])
     feed = decode_tally_feed(tl.read_changelog(spark, f"{scratch}/changelog"))
     got = {(r.candidate_id, r.total_votes) for r in res.latest_candidate_totals(feed).collect()}
     want = {(r.candidate_id, r.total_votes) for r in tallies.votes_per_candidate(spark, folder).collect()}
     assert got == want
 
 
+def test_all_tallies_from_one_stream_equal_batch_after_restarts(spark, scratch, data_root):
+    folder = f"{data_root}/sf0.001"
+    roster = tallies.checked_roster(spark, folder)
+    topic = f"{scratch}/topic"
+    os.makedirs(topic)
+    landed = pq.read_table(f"{folder}/vote_messages.parquet")
+    third = (landed.num_rows + 2) // 3
+    parts = [landed.slice(at * third, third) for at in range(3)]
+    # The first delivery lands again at the end; the job is stopped and started between all of them.
+    for nth, part in enumerate([*parts, parts[0]]):
+        pq.write_table(part, f"{topic}/part-{nth}.parquet")
+        job = tl.start_tally_job(landed_topic_stream(spark, topic), roster, f"{scratch}/changelog", f"{scratch}/checkpoint", ONCE)
+        job.awaitTermination()
+        state = {part["operatorName"]: part["numRowsTotal"] for part in job.lastProgress["stateOperators"]}
+    # One range of offsets per topic partition, and one store for the counters of all tallies.
+    assert len(state) == 2 and state["applyInPandasWithState"] == len(set(landed["log_partition"].to_pylist()))
+    feed = res.merged_latest_totals(decode_tally_feed(tl.read_changelog(spark, f"{scratch}/changelog")))
+    got = {(r.topic, r.candidate_id, r.gender, r.total_votes) for r in feed.collect()}
+    want = {("votes_per_candidate", r.candidate_id, None, r.total_votes) for r in tallies.votes_per_candidate(spark, folder).collect()}
+    want |= {("votes_per_candidates_by_gender", r.candidate_id, r.gender, r.total_votes)
+             for r in tallies.votes_per_candidate_by_gender(spark, folder).collect()}
+    want |= {("votes_by_gender", None, r.gender, r.total_votes) for r in tallies.votes_by_gender(spark, folder).collect()}
+    assert got == want
+
+
+def test_offset_ranges_cover_what_was_seen():
+    rng, seen, ranges = random.Random(5), set(), (np.zeros(0, np.int64), np.zeros(0, np.int64))
+    for _ in range(60):
+        new = {rng.randrange(120) for _ in range(rng.randint(0, 6))}
+        offsets = np.array(sorted(new), np.int64)
+        assert is_covered(*ranges, offsets).tolist() == [offset in seen for offset in offsets.tolist()]
+        ranges = merge_ranges(np.append(ranges[0], offsets), np.append(ranges[1], offsets))
+        seen |= new
+        assert {at for low, high in zip(*ranges) for at in range(low, high + 1)} == seen
+        assert all(low > high + 1 for high, low in zip(ranges[1], ranges[0][1:]))
+
+
+def test_times_and_nulls_pass_the_removal_of_copies(spark, scratch):
+    os.makedirs(f"{scratch}/topic")
+    # Made-up records, one of them with a time far ahead.
+    times = [datetime(9999, 12, 31, 23, 59, 59, tzinfo=timezone.utc), None, datetime(2026, 11, 3, 12, 0, 1, tzinfo=timezone.utc)]
+    rows = [{"log_partition": 0, "log_offset": 250_000 * at, "vote_timestamp": time, "age": None if at == 1 else at} for at, time in enumerate(times)]
+    schema = pa.schema([("log_partition", pa.int32()), ("log_offset", pa.int64()), ("vote_timestamp", pa.timestamp("us", tz="UTC")), ("age", pa.int32())])
+    pq.write_table(pa.Table.from_pylist(rows * 2, schema), f"{scratch}/topic/a.parquet")
+    query = without_copies(landed_topic_stream(spark, f"{scratch}/topic")).writeStream.format("parquet").option("path", f"{scratch}/out")
+    query.option("checkpointLocation", f"{scratch}/checkpoint").trigger(**ONCE).start().awaitTermination()
+    found = spark.read.parquet(f"{scratch}/out").withColumn("vote_timestamp", F.date_format("vote_timestamp", "yyyy-MM-dd HH:mm:ss"))
+    assert sorted(map(tuple, found.collect())) == [
+        (0, 0, "9999-12-31 23:59:59", 0), (0, 250_000, None, None), (0, 500_000, "2026-11-03 12:00:01", 2)]
+
+
 def test_vote_rate_emits_closed_minutes_and_drops_late_votes(spark, scratch):
     topic = _deliveries(scratch)
     for delivery in (1, 2, 3, 4):
