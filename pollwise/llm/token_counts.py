@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from operator import sub
 from os.path import commonprefix
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-#: Words whose prefixes a worker remembers; beyond that it starts afresh.
-KNOWN_WORDS = 500_000
+#: Words whose prefixes a worker remembers; beyond that it forgets those it hasn't met for as long.
+KNOWN_WORDS = 800_000
 #: Pairs of tokens of which a worker remembers whether they can be neighbours.
 KNOWN_PAIRS = 2_000_000
 #: ASCII white space as blanks; the tokenizers meant here drop it and never join what it divides.
@@ -36,7 +37,9 @@ PLAIN = re.compile(rb"[!-@\[-~]+")
 #: What a reader takes for one character: a letter with its marks, joined emoji.
 SIGN = regex.compile(r"\X")
 #: Signs that close a word without changing how its letters are read.
-CLOSING = b".,;:!?)"
+END_SIGNS = b".,;:!?)"
+#: The places of a token: inside a word, at its end.
+INSIDE, CLOSING = 1, 2
 STEP = np.dtype("<i2")
 
 
@@ -54,53 +57,53 @@ class Encoding:
         merges = [tuple(pair) for pair in model["merges"]]
         self.inner = BPE(vocab=vocabulary, merges=merges)
         self.closing = BPE(vocab=vocabulary, merges=merges, end_of_word_suffix=self.mark)
-        #: Whether a token can stand after another ("": at the start of a word), inside a word and at its end.
-        self.inner_pairs: dict[tuple[str, str], bool] = {}
-        self.closing_pairs: dict[tuple[str, str], bool] = {}
-        #: Every ending of a token: whether it is itself a token inside a word, and at the end of one.
+        #: Every ending of a token, with INSIDE if it is itself a token inside a word and CLOSING if it is one at the end.
         endings = {bare[start:] for bare in (token.removesuffix(self.mark) for token in vocabulary) for start in range(len(bare))}
-        self.endings = {ending: (ending in vocabulary, ending + self.mark in vocabulary) for ending in endings}
+        self.endings = {ending: INSIDE * (ending in vocabulary) + CLOSING * (ending + self.mark in vocabulary) for ending in endings}
+        #: Where a token can stand after another ("": at the start of a word): INSIDE, CLOSING, both or neither.
+        self.pairs: dict[tuple[str, str], int] = {}
         # The table of the last piece: of each prefix its last token and number of tokens inside a word, and as a word.
         self.piece, self.last, self.inside, self.whole = "", [""], [0], [0]
 
-    def follows(self, pair: tuple[str, str], closes: bool) -> bool:
-        """Whether the tokenizer parts the two strings of ``pair``, written together, into just these tokens."""
-        model, known, mark = (self.closing, self.closing_pairs, self.mark) if closes else (self.inner, self.inner_pairs, "")
-        if len(known) >= KNOWN_PAIRS:
-            known.clear()
-        known[pair] = fits = [part.value for part in model.tokenize("".join(pair))] == [*filter(None, pair[:1]), pair[1] + mark]
-        return fits
+    def places(self, pair: tuple[str, str], kinds: int) -> int:
+        """Of ``kinds`` those in which the tokenizer parts the strings of ``pair``, written together, into just these tokens."""
+        found = 0
+        for kind, model, mark in ((INSIDE, self.inner, ""), (CLOSING, self.closing, self.mark)):
+            if kinds & kind and [part.value for part in model.tokenize("".join(pair))] == [*filter(None, pair[:1]), pair[1] + mark]:
+                found |= kind
+        if len(self.pairs) >= KNOWN_PAIRS:
+            self.pairs.clear()
+        self.pairs[pair] = found
+        return found
 
     def prefix_counts(self, piece: str) -> list[int]:
         """Number of tokens of each prefix of ``piece``, the empty one first, each as a word of its own.
 
         What ``piece`` shares with the one before it is not computed again.
         """
-        last, inside, whole, endings = self.last, self.inside, self.whole, self.endings
+        last, inside, whole, endings, pairs = self.last, self.inside, self.whole, self.endings, self.pairs
         shared = len(commonprefix((piece, self.piece)))
         del last[shared + 1 :], inside[shared + 1 :], whole[shared + 1 :]
         for end in range(shared + 1, len(piece) + 1):
-            opens = closes = False
+            wanted = INSIDE | CLOSING
             for start in range(end - 1, -1, -1):
                 token = piece[start:end]
                 kinds = endings.get(token)
                 if kinds is None:
                     break
+                if not kinds & wanted:
+                    continue
                 pair = (last[start], token)
-                if kinds[0] and not opens:
-                    opens = self.inner_pairs.get(pair)
-                    if opens is None:
-                        opens = self.follows(pair, False)
-                    if opens:
-                        last.append(token)
-                        inside.append(inside[start] + 1)
-                if kinds[1] and not closes:
-                    closes = self.closing_pairs.get(pair)
-                    if closes is None:
-                        closes = self.follows(pair, True)
-                    if closes:
-                        whole.append(inside[start] + 1)
-                if opens and closes:
+                found = pairs.get(pair)
+                if found is None:
+                    found = self.places(pair, kinds)
+                if found & wanted & INSIDE:
+                    last.append(token)
+                    inside.append(inside[start] + 1)
+                if found & wanted & CLOSING:
+                    whole.append(inside[start] + 1)
+                wanted &= ~found
+                if not wanted:
                     break
         self.piece = piece
         return whole.copy()
@@ -121,37 +124,41 @@ class WordSteps(dict):
         parts = json.loads(definition)
         self.encoding = Encoding(parts["model"])
         self.special = regex.compile("|".join(regex.escape(token["content"]) for token in parts["added_tokens"]) or r"(?!)")
-        self[b""] = b""
+        self.earlier: dict[bytes, bytes] = {b"": b""}
 
     def __missing__(self, word: bytes) -> bytes:
-        pieces = PIECES.findall(word) if PLAIN.fullmatch(word) and b"<|" not in word else []
-        if len(pieces) > 1:
-            found = b"".join(map(self.__getitem__, pieces))
-        elif pieces and (len(word) == 1 or word[:1] != b"'"):
-            counts = self.encoding.prefix_counts(word.decode())
-            found = struct.pack(f"<{len(word)}h", *map(sub, counts[1:], counts))
-        elif (stem := word.rstrip(CLOSING)) != word and self.normalize(stem.decode("utf-8", "replace")[-1:])[-1:].isalpha():
-            found = self[stem] + self[word[len(stem) :]]
-        else:
-            found = self.steps(word)
-        if len(self) >= KNOWN_WORDS:
+        found = self.earlier.get(word)
+        if found is None:
+            found = self.computed(word)
+        if len(self) >= KNOWN_WORDS // 2:
+            self.earlier = dict(self)
             self.clear()
-            self[b""] = b""
         self[word] = found
         return found
 
+    def computed(self, word: bytes) -> bytes:
+        pieces = PIECES.findall(word) if PLAIN.fullmatch(word) and b"<|" not in word else []
+        if len(pieces) > 1:
+            return b"".join(map(self.__getitem__, pieces))
+        if pieces and (len(word) == 1 or word[:1] != b"'"):
+            counts = self.encoding.prefix_counts(word.decode())
+            return struct.pack(f"<{len(word)}h", *map(sub, counts[1:], counts))
+        if (stem := word.rstrip(END_SIGNS)) != word and self.normalize(stem.decode("utf-8", "replace")[-1:])[-1:].isalpha():
+            return self[stem] + self[word[len(stem) :]]
+        return self.steps(word)
+
     def steps(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        signs = [word] if len(text.encode()) != len(word) else list(text) if word.isascii() else SIGN.findall(text)
         counts = self.counts(text)
-        steps, at, before = np.zeros(len(word), STEP), 0, 0
-        chars = 0
-        for sign in signs:
-            chars = len(text) if sign is word else chars + len(sign)
-            steps[at] = counts[chars] - before
+        if len(text.encode()) != len(word):
+            # Bytes that aren't text are read as other signs, so the word has one step in all.
+            return struct.pack("<h", counts[-1]).ljust(2 * len(word), b"\0")
+        steps, chars, before = [], 0, 0
+        for sign in text if text.isalpha() else SIGN.findall(text):
+            chars += len(sign)
+            steps += [counts[chars] - before, *[0] * (len(sign.encode()) - 1)]
             before = counts[chars]
-            at += len(sign) if word.isascii() or sign is word else len(sign.encode())
-        return steps.tobytes()
+        return struct.pack(f"<{len(steps)}h", *steps)
 
     def counts(self, text: str) -> list[int]:
         """Number of tokens of ``text`` up to each of its characters; right wherever a character as read ends."""
@@ -164,10 +171,10 @@ class WordSteps(dict):
 
     def plain_counts(self, text: str) -> list[int]:
         """:meth:`counts` of a text without special tokens."""
-        normal, ends, signs = self.normalize(text), range(len(text) + 1), SIGN.findall(text)
-        if not len(signs) == len(text) == len(normal):
+        normal, ends = self.normalize(text), range(len(text) + 1)
+        if not (text.isascii() or text.isalpha() and is_normalized("NFC", text) and len(normal) == len(text)):
             normal, ends = "", [0]
-            for sign in signs:
+            for sign in SIGN.findall(text):
                 normal += self.normalize(sign)
                 ends += [len(normal)] * len(sign)
         counts, total, done = [0] * (len(normal) + 1), 0, 0
