@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollwise.llm.common import sent_if_small
+from pollwise.llm.common import MOST_SENT, sent_if_small
 from pollwise.session import written_once
 
 #: Signs that no phrase crosses.
@@ -36,23 +36,40 @@ def word_windows(docs: DataFrame, longest: int) -> DataFrame:
     return words.select("lang", F.inline(following)).toDF("lang", *[f"w{nth}" for nth in range(1, longest + 1)])
 
 
-def frequent_windows(docs: DataFrame, longest: int, least: int) -> DataFrame:
-    """Number of :func:`word_windows`, each cut before the first pair of words that occurs less than ``least`` times.
+def words_key(first: int, length: int) -> Column:
+    return F.xxhash64("lang", *[f"w{nth}" for nth in range(first, first + length)])
 
-    No phrase around such a pair is frequent, so cutting there changes no count that
-    matters, and leaves few different windows.
-    """
-    pairs = written_once(word_windows(docs, 2).where("w2 is not null").groupBy("lang", "w1", "w2").count().where(F.col("count") >= least)
-                         .select("lang", F.col("w1").alias("a"), F.col("w2").alias("b"), F.lit(True).alias("known")), "pairs")
-    windows = word_windows(docs, longest)
-    for nth in range(1, longest):
-        side = sent_if_small(pairs).withColumnRenamed("lang", "l")
-        joined = windows.join(side, (F.col("lang") == F.col("l")) & (F.col(f"w{nth}") == F.col("a")) & (F.col(f"w{nth + 1}") == F.col("b")), "left")
-        windows = joined.select("lang", *[
-            (F.when(F.col("known"), F.col(f"w{at}")) if at == nth + 1 else F.col(f"w{at}")).alias(f"w{at}") for at in range(1, longest + 1)])
-    # What follows a cut goes too.
+
+def cut_windows(windows: DataFrame, often: list[DataFrame], longest: int) -> DataFrame:
+    """End each window before it would hold a pair, triple, ... that is in none of the lists ``often``."""
+    columns = [f"w{nth}" for nth in range(1, longest + 1)]
+    for length, keys in enumerate(often, 2):
+        for last in range(length, longest + 1):
+            found = windows.withColumn("key", words_key(last - length + 1, length)).join(F.broadcast(keys), "key", "left")
+            goes_on = F.col("known").isNotNull() & F.col(f"w{last - 1}").isNotNull()
+            windows = found.select("lang", *[F.when(goes_on, F.col(name)).alias(name) if name == f"w{last}" else name for name in columns])
     for nth in range(3, longest + 1):
         windows = windows.withColumn(f"w{nth}", F.when(F.col(f"w{nth - 1}").isNotNull(), F.col(f"w{nth}")))
+    return windows
+
+
+def frequent_windows(docs: DataFrame, longest: int, least: int) -> DataFrame:
+    """Number of :func:`word_windows`, without the ends that can't belong to a phrase found ``least`` times.
+
+    A phrase is no more frequent than the pairs and triples inside it. Those are counted by
+    a hash, in which others can only add to a count, so no frequent one is missed. This
+    leaves few different windows to count, and changes no count of a frequent phrase.
+    Where a list of frequent ones is too long to be sent to every machine, windows stay longer.
+    """
+    often: list[DataFrame] = []
+    for length in range(2, longest):
+        windows = cut_windows(word_windows(docs, length), often, length).where(F.col(f"w{length}").isNotNull())
+        keys = windows.groupBy(words_key(1, length).alias("key")).count().where(F.col("count") >= least)
+        keys = written_once(keys.select("key", F.lit(True).alias("known")), "phrases")
+        if keys.count() > MOST_SENT:
+            break
+        often.append(keys)
+    windows = cut_windows(word_windows(docs, longest), often, longest)
     return windows.groupBy("lang", *[f"w{nth}" for nth in range(1, longest + 1)]).agg(F.count("*").alias("times"))
 
 

@@ -4,6 +4,9 @@ import collections
 import random
 import re
 
+import pytest
+
+from pollwise.llm import phrases
 from pollwise.llm.phrases import collocations
 
 
@@ -24,10 +27,12 @@ def counted(rows, most, longest, least):
             left, right = min(cuts, key=lambda cut: 2_000_000 * a // sum(cut))
             found[lang].append((-(2_000_000 * a // (left + right)), -a, " ".join(words).encode(), left, right))
     return sorted((lang, rank, text.decode(), -a, left, right, sizes[lang], -score)
-                  for lang, phrases in found.items() for rank, (score, a, text, left, right) in enumerate(sorted(phrases)[:most], 1))
+                  for lang, scored in found.items() for rank, (score, a, text, left, right) in enumerate(sorted(scored)[:most], 1))
 
 
-def test_phrases_equal_plain_counting(spark):
+@pytest.mark.parametrize("most_sent", [phrases.MOST_SENT, 3], ids=["short lists", "long lists"])
+def test_phrases_equal_plain_counting(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(phrases, "MOST_SENT", most_sent)
     rng = random.Random(7)
     words = ["New", "york", "city", "ÉTÉ", "été", "of", "the", "und", "a|b", " x"]
     rows = [(None, "en"), ("", None), (" .,\t!\n", "en"), ("new york city " * 3_000, "xx")]
