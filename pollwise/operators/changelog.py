@@ -28,6 +28,12 @@ TOPIC_KEYS = {
     PER_CANDIDATE_GENDER: ["candidate_id", "gender"],
     PER_GENDER: ["gender"],
 }
+# Group keys of each tally: the topic's keys and what its messages say about them.
+TALLY_KEYS = {
+    PER_CANDIDATE: ["candidate_id", "candidate_name", "party", "photo_url"],
+    PER_CANDIDATE_GENDER: ["candidate_id", "gender"],
+    PER_GENDER: ["gender"],
+}
 MEMBERS = ["candidate_id", "candidate_name", "party", "photo_url", "gender"]
 
 # Records per scan segment. A segment is scanned by one task.

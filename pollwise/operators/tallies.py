@@ -52,6 +52,19 @@ def votes_by_gender(votes: DataFrame) -> DataFrame:
     return count_by(votes, ["gender"])
 
 
+def tallies_by_topic(enriched: DataFrame, topic_keys: dict[str, list[str]]) -> DataFrame:
+    """Several tallies in one aggregation: each record is counted under its key of
+    every topic. ``topic_keys`` names the group keys of each topic; the result
+    has topic, all keys (NULL where a topic has none) and the total."""
+    keys = list(dict.fromkeys(key for names in topic_keys.values() for key in names))
+    counts = enriched.groupingSets(list(topic_keys.values()), *keys).agg(
+        F.grouping_id().alias("_left_out"), F.count(F.lit(1)).alias(TOTAL))
+    # The grouping id has a bit for each key that a grouping set leaves out, the last key lowest.
+    bits = {topic: sum(1 << at for at, key in enumerate(reversed(keys)) if key not in names) for topic, names in topic_keys.items()}
+    topic = F.coalesce(*[F.when(F.col("_left_out") == left_out, F.lit(name)) for name, left_out in bits.items()])
+    return counts.select(topic.alias("topic"), *keys, TOTAL)
+
+
 def votes_by_state(votes: DataFrame) -> DataFrame:
     return count_by(votes, ["state"])
 

@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pollwise.operators.changelog import PER_CANDIDATE, PER_CANDIDATE_GENDER, PER_GENDER, TOPIC_KEYS, TOPICS
+from pollwise.operators.changelog import PER_CANDIDATE, PER_CANDIDATE_GENDER, PER_GENDER, TALLY_KEYS, TOPIC_KEYS, TOPICS
 from pollwise.operators.decode import decode_votes
-from pollwise.operators.tallies import CANDIDATE_COLUMNS, TOTAL, count_by, enrich_votes
+from pollwise.operators.tallies import TOTAL, count_by, enrich_votes, tallies_by_topic
 from pollwise.sources.files import publish_to_broker
 from pollwise.sources.tables import RECORD_KEYS
 from pollwise.streaming.copies import without_copies
@@ -39,12 +39,6 @@ EVENT_TIME_DELAY = "1 minute"
 # the batch, so offsets order records by batch first.
 SEQ_STRIDE = 1_000_000_000
 
-# Group keys of each published tally.
-TALLY_KEYS = {
-    PER_CANDIDATE: CANDIDATE_COLUMNS,
-    PER_CANDIDATE_GENDER: ["candidate_id", "gender"],
-    PER_GENDER: ["gender"],
-}
 _FIELDS = {
     PER_CANDIDATE: ["voted_to", "vote_timestamp"],
     PER_CANDIDATE_GENDER: ["gender", "voted_to", "vote_timestamp"],
@@ -81,13 +75,7 @@ def all_tallies(raw: DataFrame, roster: DataFrame, drop_copies: bool = True) ->
     """The running counts of all three tallies: each record is decoded and joined
     once and counted under its key of every topic. Columns: topic, all keys, total."""
     events = enrich_votes(vote_event_stream(raw, ["gender", "voted_to", "vote_timestamp"], drop_copies=drop_copies), roster)
-    keys = [*CANDIDATE_COLUMNS, "gender"]
-    counts = events.groupingSets([TALLY_KEYS[topic] for topic in TOPICS], *keys).agg(
-        F.grouping_id().alias("_left_out"), F.count(F.lit(1)).alias(TOTAL))
-    # The grouping id has a bit for each key that a grouping set leaves out, the last key lowest.
-    left_out = {topic: sum(1 << at for at, key in enumerate(reversed(keys)) if key not in TALLY_KEYS[topic]) for topic in TOPICS}
-    topic = F.coalesce(*[F.when(F.col("_left_out") == bits, F.lit(name)) for name, bits in left_out.items()])
-    return counts.select(topic.alias("topic"), *keys, TOTAL)
+    return tallies_by_topic(events, TALLY_KEYS)
 
 
 def changelog_rows(batch: DataFrame, batch_id: int, topic: str, stride: int = SEQ_STRIDE) -> DataFrame:
