@@ -103,6 +103,12 @@ def voter_profiles(pages: DataFrame) -> DataFrame:
     return people.where(F.col("id").isNotNull() & (F.col("id") != F.lit("")))
 
 
+def addresses(pages: DataFrame) -> DataFrame:
+    """Person records that carry an id, with their address and place in fetch order."""
+    people = flatten_profiles(pages, keep=["fetched_at"])
+    return people.where(F.col("id").isNotNull() & (F.col("id") != F.lit(""))).select("id", *ADDRESS, "fetched_at", "page_id", "pos")
+
+
 def latest_profiles(people: DataFrame) -> DataFrame:
     """Per id, the record of the latest fetch (ties: larger page, later
     position). ``max_by`` combines map-side, so a person fetched very often
@@ -188,16 +194,22 @@ def address_periods(records: DataFrame, segment_seconds: int = HISTORY_SEGMENT_S
     )
 
 
-def merge_address_history(history: DataFrame, earlier: DataFrame, records: DataFrame) -> DataFrame:
-    """Merge new profile ``records`` into the history table made from the ``earlier`` ones.
+def changed_periods(earlier: DataFrame, records: DataFrame) -> DataFrame:
+    """The address periods of the people in ``records``, from these and their ``earlier`` records.
 
-    People without new records keep their periods. The others' periods are made
-    anew from all their records: a period does not tell when its address was
-    seen again, which decides where a record that arrives late belongs.
+    They are made anew: a period does not tell when its address was seen again,
+    which decides where a record that arrives late belongs. A record given twice counts once.
     """
     touched = records.select("id").distinct()
     again = earlier.join(touched, "id", "left_semi").select(records.columns).unionByName(records)
-    return history.join(touched, "id", "left_anti").select(history.columns).unionByName(address_periods(again))
+    return address_periods(again.dropDuplicates(["id", "page_id", "pos"]))
+
+
+def merge_address_history(history: DataFrame, earlier: DataFrame, records: DataFrame) -> DataFrame:
+    """Merge new profile ``records`` into the history table made from the ``earlier``
+    ones. People without new records keep their periods."""
+    touched = records.select("id").distinct()
+    return history.join(touched, "id", "left_anti").select(history.columns).unionByName(changed_periods(earlier, records))
 
 
 def registry_quality_report(registry: DataFrame) -> DataFrame:

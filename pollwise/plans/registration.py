@@ -65,13 +65,6 @@ def moved_voters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rg.moved_voters(registry(spark, tables_dir), rg.voter_profiles(profile_pages(spark, tables_dir)))
 
 
-def voter_address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Address periods of every person from repeated profile fetches: one row per address held."""
-    people = rg.flatten_profiles(profile_pages(spark, tables_dir), keep=["fetched_at"])
-    known = people.where(F.col("id").isNotNull() & (F.col("id") != F.lit("")))
-    return rg.address_periods(known.select("id", *rg.ADDRESS, "fetched_at", "page_id", "pos"))
-
-
 def registry_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per registry column: lines, NULL lines, blank lines and distinct values."""
     return rg.registry_quality_report(registry(spark, tables_dir))

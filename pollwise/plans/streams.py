@@ -20,16 +20,19 @@ from pollwise.operators.changelog import (
     TOPIC_KEYS,
     decode_tally_feed,
 )
+from pollwise.operators.decode import producer_messages
+from pollwise.operators.registry import assign_vote_choices
 from pollwise.operators.results import latest_per_key, merged_latest_totals
-from pollwise.plans.common import DECODED_VOTES_SQL, roster
+from pollwise.plans.common import DECODED_VOTES_SQL, registry, roster
 from pollwise.plans.tallies import checked_roster
 from pollwise.session import ensure_utc, new_work_dir
-from pollwise.sources.tables import TALLY_FEED, VOTE_MESSAGES, table_path
+from pollwise.sources.tables import PROFILE_PAGES, TALLY_FEED, VOTE_MESSAGES, table_path
 from pollwise.streaming import results as live
 from pollwise.streaming import tallies as tl
 from pollwise.streaming import votes as sv
+from pollwise.streaming.addresses import read_address_history, start_address_history
 from pollwise.streaming.sources import landed_topic_stream
-from pollwise.streaming.tables import is_directory, read_latest, read_log
+from pollwise.streaming.tables import is_directory, is_finished, read_latest, read_log
 
 RUN_ONCE = {"availableNow": True}
 
@@ -153,6 +156,36 @@ def dedup_vote_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id", "log_partition", "log_offset", "msg_timestamp", "voted_to", "vote_timestamp")
 
 
+def voter_address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address periods of every person, merged into a stored table as profile pages arrive; returns the table."""
+    work = new_work_dir(spark, "address_history")
+    query = start_address_history(topic_stream(spark, tables_dir, PROFILE_PAGES), f"{work}/table", f"{work}/checkpoint", RUN_ONCE)
+    query.awaitTermination()
+    return read_address_history(spark, f"{work}/table")
+
+
+def rehearse_election(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dry run of election night: one seeded vote per registry line through topic, tallies and
+    changelogs to the live results; returns these."""
+    return run_rehearsal(spark, registry(spark, tables_dir), roster(spark, tables_dir), new_work_dir(spark, "rehearsal"))
+
+
+def run_rehearsal(spark: SparkSession, voters: DataFrame, candidates: DataFrame, work: str, max_files: int | None = None) -> DataFrame:
+    """Publish the stand-in votes, tally them as streams and build the results from the
+    published totals. Each step goes on where it stopped when the run is repeated in
+    the same folder ``work``; ``max_files`` limits the files that a micro-batch reads."""
+    ensure_utc(spark)
+    if not is_finished(spark, f"{work}/votes"):
+        votes = producer_messages(assign_vote_choices(voters, candidates)).select(F.col("value").cast("binary").alias("value"))
+        votes.write.mode("overwrite").parquet(f"{work}/votes")
+    # Every message is a vote of its own, so there are no copies to remove.
+    tl.start_tally_job(landed_topic_stream(spark, f"{work}/votes", max_files_per_trigger=max_files), candidates, f"{work}/changelog",
+                       f"{work}/checkpoints/tallies", RUN_ONCE, drop_copies=False).awaitTermination()
+    live.start_live_results(spark, landed_topic_stream(spark, f"{work}/changelog", max_files_per_trigger=max_files), candidates,
+                            f"{work}/live", f"{work}/checkpoints/results", RUN_ONCE).awaitTermination()
+    return read_latest(spark, f"{work}/live/results")
+
+
 def stream_complete_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-candidate tally rewriting the whole result table each micro-batch; returns its last version."""
     work = new_work_dir(spark, "complete_snapshot")

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pollwise.operators.changelog import MEMBERS, decode_tally_feed
 from pollwise.operators.results import live_results, merged_latest_totals
-from pollwise.streaming.tables import read_version, write_version
+from pollwise.streaming.tables import VersionWriter, read_version
 
 REFRESH_EVERY = "5 seconds"
 SNAPSHOT_KEYS = ["topic", "candidate_id", "gender"]
@@ -51,12 +51,13 @@ def live_results_writer(spark: SparkSession, roster: DataFrame, out_dir: str) ->
     """``foreachBatch`` function: merge the batch into snapshot version N and
     write result table version N. A replayed batch rebuilds the same
     version from version N-1."""
+    snapshots, results = VersionWriter(spark, f"{out_dir}/snapshot"), VersionWriter(spark, f"{out_dir}/results")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         previous = read_version(spark, f"{out_dir}/snapshot", batch_id - 1) if batch_id > 0 else None
         snapshot = merge_snapshot(previous, decode_tally_feed(batch)).cache()
-        write_version(snapshot, f"{out_dir}/snapshot", batch_id)
-        write_version(live_results(roster, snapshot_as_changelog(snapshot)), f"{out_dir}/results", batch_id)
+        snapshots.write(snapshot, batch_id)
+        results.write(live_results(roster, snapshot_as_changelog(snapshot)), batch_id)
         snapshot.unpersist()
 
     return refresh
@@ -85,13 +86,14 @@ def latest_totals_writer(spark: SparkSession, table_dir: str) -> Callable[[DataF
     """``foreachBatch`` function upserting changelog records into a table of
     latest totals by (topic, candidate_id, gender); a record never replaces
     one with a higher ``seq``."""
+    table = VersionWriter(spark, table_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = merged_latest_totals(decode_tally_feed(batch)).select(*SNAPSHOT_KEYS, "total_votes", "seq")
         if batch_id > 0:
             fresh = read_version(spark, table_dir, batch_id - 1).unionByName(fresh)
             fresh = merged_latest_totals(fresh).select(*SNAPSHOT_KEYS, "total_votes", "seq")
-        write_version(fresh, table_dir, batch_id)
+        table.write(fresh, batch_id)
 
     return merge
 

@@ -58,7 +58,7 @@ def vote_event_stream(
     """
     # Decoding first lets the copy-removing shuffle move the few decoded
     # fields instead of whole payloads.
-    decoded = decode_votes(raw, fields, keep=RECORD_KEYS)
+    decoded = decode_votes(raw, fields, keep=RECORD_KEYS if drop_copies else [])
     deduped = without_copies(decoded) if drop_copies else decoded
     return deduped.withWatermark("vote_timestamp", delay)
 

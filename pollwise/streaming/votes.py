@@ -16,7 +16,7 @@ from pollwise.operators.joins import bounded_broadcast
 from pollwise.operators.voters import first_vote_changes
 from pollwise.sources.tables import RECORD_KEYS
 from pollwise.streaming.copies import without_copies
-from pollwise.streaming.tables import read_log, write_batch, write_version
+from pollwise.streaming.tables import VersionWriter, read_log, write_batch
 from pollwise.streaming.tallies import EVENT_TIME_DELAY, tally_stream
 
 
@@ -115,9 +115,11 @@ def read_first_votes(spark: SparkSession, log_dir: str) -> DataFrame:
     return log.groupBy("id").agg(latest.alias("_r")).select("id", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def snapshot_writer(table_dir: str) -> Callable[[DataFrame, int], None]:
+def snapshot_writer(spark: SparkSession, table_dir: str) -> Callable[[DataFrame, int], None]:
+    table = VersionWriter(spark, table_dir)
+
     def replace(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, table_dir, batch_id)
+        table.write(batch, batch_id)
 
     return replace
 
@@ -132,7 +134,7 @@ def start_complete_snapshot(
     tally = tally_stream(raw, roster, PER_CANDIDATE, drop_copies)
     return (
         tally.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(snapshot_writer(table_dir))
+        .foreachBatch(snapshot_writer(raw.sparkSession, table_dir))
         .trigger(**_default(trigger)).queryName("complete_snapshot").start()
     )
 

@@ -53,7 +53,7 @@ CASES = {
     "register_candidates": (registration.register_candidates, registration.CANDIDATE_ROSTER_SQL),
     "new_registrations": (registration.new_registrations, registration.NEW_REGISTRATIONS_SQL),
     "moved_voters": (registration.moved_voters, registration.MOVED_VOTERS_SQL),
-    "voter_address_history": (registration.voter_address_history, registration.VOTER_ADDRESS_HISTORY_SQL),
+    "voter_address_history": (streams.voter_address_history, registration.VOTER_ADDRESS_HISTORY_SQL),
     "registry_quality_report": (registration.registry_quality_report, registration.REGISTRY_QUALITY_REPORT_SQL),
     "duplicate_registrations": (registration.duplicate_registrations, registration.DUPLICATE_REGISTRATIONS_SQL),
     "registry_by_state_gender": (registration.registry_by_state_gender, registration.REGISTRY_BY_STATE_GENDER_SQL),
