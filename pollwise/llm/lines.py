@@ -4,12 +4,16 @@ Equal lines of any length are counted by their hash; blank lines are layout and
 Two lines within k edits share one of k + 1 segments, shifted by k places at most.
 Each line enters an index under its segments and looks up its own substrings where
 such a segment can lie in lines of its length or a little less. What meets is
-compared in full. Everything runs on DataFrame functions.
+compared in full. Where too many lines meet, as those made from one template do,
+they are cut into more segments instead, of which each enters only its rarest.
+Everything runs on DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollwise.llm.common import WORD, sent_if_small, with_row_keys
@@ -18,6 +22,10 @@ from pollwise.session import written_once
 MOST_EDITS = 2
 #: Lines that differ are alike if they have this many characters for each edit allowed: in short ones, an edit makes another word or number.
 CHARS_PER_EDIT = 20
+#: Look-ups of one segment beyond which its lines are cut into more segments before they are compared.
+CROWD = 400
+#: Into how many segments, one step after the other; after the last, all that meet are compared.
+FINER = (9, 27)
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -26,7 +34,7 @@ def split_lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("text").rlike(WORD)).withColumn("key", F.xxhash64("text"))
 
 
-def _segment(length: Column, nth: int, segments: int) -> tuple[Column, Column]:
+def _segment(length: Column, nth: int | Column, segments: int) -> tuple[Column, Column]:
     """First character (from 1) and size of a segment; the last segments take what is left over."""
     size, left = F.floor(length / segments), length % segments
     longer = F.greatest(F.lit(0), left - (segments - nth))  # longer segments before this one
@@ -50,23 +58,64 @@ def shared_segments(most_edits: int) -> Column:
 def close_to_earlier(lines: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
     """key of those ``lines`` (key, doc_id, line, text, chars; each text once) within ``most_edits`` edits of an earlier one.
 
-    First only hashes meet, one row for each segment: most occur in one line. The
-    texts of the others are compared inside a semi-join, which never lists the
-    pairs of a large family of similar lines.
+    First only hashes meet, one row for each segment: most occur in one line.
     """
     segments = lines.select("key", F.explode(shared_segments(most_edits)).alias("at")).select("key", "at.segment")
-    shared = segments.groupBy("segment").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high")
-    shared = written_once(shared.select("segment"), "shared-segments")
+    shared = segments.groupBy("segment").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("n")).where("low != high")
+    shared = written_once(shared.select("segment", (F.col("n") > CROWD).alias("crowded")), "shared-segments")
     met = written_once(
         lines.withColumn("at", F.explode(shared_segments(most_edits))).select("key", "doc_id", "line", "text", "at.segment", "at.own")
-        .join(sent_if_small(shared), "segment", "left_semi"), "shared-segments")
+        .join(sent_if_small(shared), "segment"), "shared-segments")
+    found = [_close_pairs(met.where("not crowded"), most_edits)]
+    for segments in FINER:
+        crowd = written_once(met.where("crowded").dropDuplicates(["key"]).select("key", "doc_id", "line", "text"), "shared-segments")
+        if crowd.isEmpty():
+            break
+        met = _rarest_segments(crowd, most_edits, segments, segments == FINER[-1])
+        found.append(_close_pairs(met.where("not crowded"), most_edits))
+    return reduce(DataFrame.union, found).distinct()
+
+
+def _close_pairs(met: DataFrame, most_edits: int) -> DataFrame:
+    """key of the lines that are close to an earlier one of those they meet in a segment.
+
+    The texts are compared inside a semi-join, which never lists the pairs of a
+    large family of similar lines.
+    """
     before = F.struct("other.doc_id", "other.line") < F.struct("this.doc_id", "this.line")
     close = F.levenshtein("this.text", "other.text", most_edits) >= 0
     link = (F.col("this.segment") == F.col("other.segment")) & before & close
     # The line that looks up a segment is the longer one; either may be the earlier.
     one = met.alias("this").join(met.where("own").alias("other"), link, "left_semi")
     two = met.where("own").alias("this").join(met.alias("other"), link, "left_semi")
-    return one.select("key").union(two.select("key")).distinct()
+    return one.select("key").union(two.select("key"))
+
+
+def _rarest_segments(lines: DataFrame, most_edits: int, segments: int, last: bool) -> DataFrame:
+    """Where ``lines`` meet when each enters only the rarest of its ``segments``.
+
+    So many edits leave one of any ``most_edits`` + 1 segments whole, so a line may choose
+    them, and what a template has in common is never among them while enough else
+    differs. Returns the rows of a line's look-ups, with own and crowded.
+    """
+    # An untouched segment is shifted by the edits before it, and those after it make up the rest of the difference in length.
+    places = [(nth, shorter, shift) for nth in range(segments) for shorter in range(most_edits + 1)
+              for shift in range(-most_edits, most_edits + 1) if abs(shift) + abs(shorter - shift) <= most_edits]
+    at = F.explode(F.array(*[F.struct(*[F.lit(x).alias(name) for x, name in zip(place, ("nth", "shorter", "shift"), strict=True)]) for place in places]))
+    length = F.length("text") - F.col("at.shorter")
+    begin, size = _segment(length, F.col("at.nth"), segments)
+    looked_up = lines.withColumn("at", at).select(
+        *lines.columns, ((F.col("at.shorter") == 0) & (F.col("at.shift") == 0)).alias("own"),
+        F.xxhash64("at.nth", length, F.substring("text", (begin + F.col("at.shift")).cast("int"), size.cast("int"))).alias("segment"))
+    own = written_once(looked_up.where("own").select("key", "segment"), "shared-segments")
+    rarest = Window.partitionBy("key").orderBy("n", "segment")
+    chosen = own.join(own.groupBy("segment").agg(F.count("*").alias("n")), "segment").withColumn("nth", F.row_number().over(rarest)).where(
+        F.col("nth") <= most_edits + 1).select("key", "segment", F.lit(True).alias("chosen"))
+    chosen = written_once(chosen, "shared-segments")
+    crowded = F.lit(False) if last else F.col("n") > CROWD
+    entered = chosen.groupBy("segment").agg(F.count("*").alias("n")).select("segment", crowded.alias("crowded"))
+    met = looked_up.join(entered, "segment").join(chosen, ["key", "segment"], "left")
+    return written_once(met.select(*lines.columns, "segment", (F.col("own") & F.col("chosen").isNotNull()).alias("own"), "crowded"), "shared-segments")
 
 
 def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from pollwise.llm import language_model
+from pollwise.llm import lines as lines_module
 from pollwise.llm.binary_codes import near_vectors
 from pollwise.llm.fingerprints import near_duplicates, one_of_each, simhash
 from pollwise.llm.language_model import score_texts
@@ -72,9 +73,11 @@ def edits(a: str, b: str) -> int:
     return row[-1]
 
 
-def test_repeated_lines_equal_all_comparisons(spark):
+@pytest.mark.parametrize("crowd, common", [(400, 0), (2, 0), (2, 15)], ids=["few meet", "many meet", "one template"])
+def test_repeated_lines_equal_all_comparisons(spark, monkeypatch, crowd, common):
+    monkeypatch.setattr(lines_module, "CROWD", crowd)
     rng = random.Random(3)
-    base, lines = ["".join(rng.choice("abcdé ") for _ in range(rng.randint(40, 47))) for _ in range(12)], []
+    base, lines = ["a template, its"[:common] + "".join(rng.choice("abcdé ") for _ in range(rng.randint(40, 47) - common)) for _ in range(12)], []
     for _ in range(160):
         line = list(rng.choice(base))
         for _ in range(rng.randint(0, 3)):
