@@ -7,9 +7,10 @@ can repeat a batch, which repeats totals but never lowers them.
 
 Scans in changelog order (running leader, previous record of a key) are
 computed as segmented scans: records are cut into equal ``seq`` ranges of about
-a million records, however sparse the offsets are; each range is scanned in its own task, and a small per-range summary carries the
-state across range boundaries. No scan funnels a whole topic, or a whole hot
-key, through one task.
+a million records, however sparse the offsets are; each range is scanned in its own
+task, and then the records at the edges of the ranges, two for each, are scanned
+together to carry the state across. No scan funnels a whole topic, or a whole hot
+key, through one task, and the records are read once.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.window import WindowSpec
 
 PER_CANDIDATE = "votes_per_candidate"
 PER_CANDIDATE_GENDER = "votes_per_candidates_by_gender"
@@ -98,35 +100,33 @@ def neighbor_in_key(
     (``previous``) or after it (``next``) in ``order``.
 
     ``segment`` must grow with ``order`` (for example a range of ``seq`` or
-    a day of a timestamp). The window runs per (key, segment), and the edge
-    record of the nearest non-empty neighbouring segment of the key fills
-    in at each segment's edge, so one key holding most records still
-    spreads over many tasks.
+    a day of a timestamp). The window runs per (key, segment), then once more
+    over the first and last records of all segments of a key, so one key
+    holding most records still spreads over many tasks.
     """
-    seg = "_seg"
     forward = direction == "previous"
     carried = columns + [c for c in order if c not in columns]
-    df = records.withColumn(seg, segment)
     ordering = [F.col(c).asc() if forward else F.col(c).desc() for c in order]
-    within = Window.partitionBy(*keys, seg).orderBy(*ordering)
+    df, within, across = _with_edges(records, keys, ordering, segment)
     for c in carried:
         df = df.withColumn(f"{direction}_{c}", F.lag(c).over(within))
-    df = df.withColumn("_edge", F.row_number().over(within) == 1)
+    for c in carried:
+        name = f"{direction}_{c}"
+        df = df.withColumn(name, F.when(F.col("_first"), F.lag(c).over(across)).otherwise(F.col(name)))
+    return df.drop("_seg", "_first", "_inner")
 
-    edge_pick = F.max_by if forward else F.min_by
-    edge = edge_pick(F.struct(*[F.col(c) for c in carried]), F.struct(*[F.col(c) for c in order]))
-    summary = df.groupBy(*keys, seg).agg(edge.alias("_last"))
-    by_key = Window.partitionBy(*keys).orderBy(F.col(seg).asc() if forward else F.col(seg).desc())
-    carry = summary.select(*keys, seg, F.lag("_last").over(by_key).alias("_carry"))
 
-    cond = [df[seg] == carry[seg]] + [df[k].eqNullSafe(carry[k]) for k in keys]
-    joined = df.join(carry, cond, "left").select(df["*"], carry["_carry"])
-    for c in carried:
-        joined = joined.withColumn(
-            f"{direction}_{c}",
-            F.when(F.col("_edge"), F.col(f"_carry.{c}")).otherwise(F.col(f"{direction}_{c}")),
-        )
-    return joined.drop(seg, "_edge", "_carry")
+def _with_edges(records: DataFrame, keys: list[str], ordering: list[Column], segment: Column) -> tuple[DataFrame, WindowSpec, WindowSpec]:
+    """``records`` with their segment, a window within segments, and one across them.
+
+    The latter brings the first and last records of all segments of a key together
+    (``_inner`` is NULL for them), and leaves the others where they are.
+    """
+    within = Window.partitionBy(*keys, "_seg").orderBy(*ordering)
+    df = records.withColumn("_seg", segment).withColumn("_first", F.row_number().over(within) == 1)
+    is_last = F.lead(F.lit(True)).over(within).isNull()
+    df = df.withColumn("_inner", F.when(~(F.col("_first") | is_last), F.col("_seg")))
+    return df, within, Window.partitionBy(*keys, "_inner").orderBy(*ordering)
 
 
 def previous_in_key(
@@ -153,10 +153,8 @@ def running_leader(
     lead only with a strictly greater total. Adds ``previous_leader_id``, the
     leader before the record.
     """
-    seg = "_seg"
     segment_size = segment_size or segment_width(records, order)
-    df = records.withColumn(seg, _segment(F.col(order), segment_size))
-    within = Window.partitionBy(seg).orderBy(order)
+    df, within, across = _with_edges(records, [], [F.col(order)], _segment(F.col(order), segment_size))
     before = within.rowsBetween(Window.unboundedPreceding, -1)
     upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     df = (
@@ -166,30 +164,20 @@ def running_leader(
         .withColumn("_local_id", F.last(F.when(F.col("_takes"), F.col("candidate_id")), ignorenulls=True).over(upto))
         .withColumn("_local_prev", F.last(F.when(F.col("_takes"), F.col("candidate_id")), ignorenulls=True).over(before))
     )
+    # The leader at the end of the earlier segments: the greatest total at their edges, the first one among equals.
+    earlier = F.max_by(F.struct("_local_votes", "_local_id"), F.struct(F.col("_local_votes"), -F.col(order))).over(
+        across.rowsBetween(Window.unboundedPreceding, -1))
+    df = df.withColumn("_carry", F.when(F.col("_first"), earlier)).withColumn("_carry", F.first("_carry").over(upto))
 
-    # Per segment: its top total and the first record reaching it.
-    summary = df.groupBy(seg).agg(
-        F.max("total_votes").alias("_seg_votes"),
-        F.max_by("candidate_id", F.struct(F.col("total_votes"), -F.col(order))).alias("_seg_id"),
-    )
-    seg_order = Window.orderBy(seg)
-    seg_before = seg_order.rowsBetween(Window.unboundedPreceding, -1)
-    summary = (
-        summary.withColumn("_p_max", F.max("_seg_votes").over(seg_before))
-        .withColumn("_s_takes", F.col("_p_max").isNull() | (F.col("_seg_votes") > F.col("_p_max")))
-        .withColumn("_carry_id", F.last(F.when(F.col("_s_takes"), F.col("_seg_id")), ignorenulls=True).over(seg_before))
-        .select(seg, F.col("_p_max").alias("_carry_votes"), "_carry_id")
-    )
-
-    joined = df.join(summary, seg, "left")
-    carried_wins = F.col("_carry_votes").isNotNull() & (F.col("_carry_votes") >= F.col("_local_votes"))
+    carry_votes, carry_id = F.col("_carry._local_votes"), F.col("_carry._local_id")
+    carried_wins = carry_votes.isNotNull() & (carry_votes >= F.col("_local_votes"))
     # Before the record: the carried leader wins unless this segment already
     # beat it with an earlier record.
     prior_local = F.col("_prior_max")
-    prev_carried = F.col("_carry_votes").isNotNull() & (prior_local.isNull() | (F.col("_carry_votes") >= prior_local))
-    return joined.select(
+    prev_carried = carry_votes.isNotNull() & (prior_local.isNull() | (carry_votes >= prior_local))
+    return df.select(
         *[c for c in records.columns],
-        F.when(carried_wins, F.col("_carry_id")).otherwise(F.col("_local_id")).alias("leader_id"),
-        F.when(carried_wins, F.col("_carry_votes")).otherwise(F.col("_local_votes")).alias("leader_votes"),
-        F.when(prev_carried, F.col("_carry_id")).otherwise(F.col("_local_prev")).alias("previous_leader_id"),
+        F.when(carried_wins, carry_id).otherwise(F.col("_local_id")).alias("leader_id"),
+        F.when(carried_wins, carry_votes).otherwise(F.col("_local_votes")).alias("leader_votes"),
+        F.when(prev_carried, carry_id).otherwise(F.col("_local_prev")).alias("previous_leader_id"),
     )

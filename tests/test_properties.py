@@ -204,3 +204,9 @@ def test_approximate_results_stay_near_the_exact_ones(spark, folder):
     lags = sorted(r.lag for r in timed.select(((F.unix_micros("msg_timestamp") - F.unix_micros("vote_timestamp")) / 1e6).alias("lag")).collect())
     for row in recounts.approx_vote_lag_quantiles(spark, folder).collect():
         assert row.lag_seconds == pytest.approx(lags[math.ceil(row.quantile * len(lags)) - 1], rel=0.01)
+
+
+@pytest.mark.parametrize("job", [results.lead_changes, results.regressing_totals, results.changelog_replays])
+def test_ordered_scans_read_the_changelog_once(spark, data_root, job):
+    plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
