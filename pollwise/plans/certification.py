@@ -3,14 +3,19 @@ a ruling on every vote, double voters, and repair of published totals."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pollwise.operators import canvass as cv
 from pollwise.operators.changelog import TALLY_KEYS, decode_tally_feed
 from pollwise.operators.clusters import registration_clusters
+from pollwise.operators.decode import VOTER_FIELDS
 from pollwise.operators.offsets import offset_ranges
+from pollwise.operators.recovery import recover_votes, recovered_messages
 from pollwise.operators.repair import correction_messages, total_corrections
 from pollwise.operators.results import merged_latest_totals
+from pollwise.operators.roll import altered_votes, electoral_roll, persons
 from pollwise.operators.tallies import enrich_votes, tallies_by_topic
 from pollwise.plans.common import DECODED_VOTES_SQL, registry, vote_records
 from pollwise.plans.results import MERGED_LATEST_TOTALS_SQL
@@ -21,7 +26,9 @@ from pollwise.plans.tallies import (
     checked_roster,
 )
 from pollwise.session import ensure_utc, new_work_dir, written_once
-from pollwise.sources.tables import TALLY_FEED, VOTE_MESSAGES, read_table
+from pollwise.sources.files import csv_scan_inferred, csv_sink
+from pollwise.sources.tables import RECORD_KEYS, TALLY_FEED, VOTE_MESSAGES, read_table
+from pollwise.streaming.tables import is_directory
 
 
 def check_vote_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,6 +59,27 @@ def double_voters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cv.double_voters(registration_clusters(registry(spark, tables_dir)), vote_records(spark, tables_dir, ["id"]))
 
 
+def votes_with_altered_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Votes whose voter details contradict the registry line they should be copied from: forged or altered messages."""
+    return altered_votes(written_once(vote_records(spark, tables_dir, VOTER_FIELDS), "votes"), registry(spark, tables_dir))
+
+
+def build_electoral_roll(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The roll for election day: one clean line per person, with repeated registrations merged."""
+    work = new_work_dir(spark, "roll")
+    roll = write_electoral_roll(spark, tables_dir, work)
+    return csv_scan_inferred(spark, f"{work}/voters", roll.schema)
+
+
+def write_electoral_roll(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the roll as a voters file, and a table that leads from every registry id to its person's id."""
+    lines = registry(spark, tables_dir)
+    persons(lines, registration_clusters(lines)).write.parquet(f"{out_dir}/persons")
+    roll = electoral_roll(lines, spark.read.parquet(f"{out_dir}/persons"))
+    csv_sink(roll, f"{out_dir}/voters")
+    return roll
+
+
 def correct_published_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every published total that a recount of the vote topic contradicts, with the right one, which is published."""
     return publish_corrections(spark, tables_dir, f"{new_work_dir(spark, 'corrections')}/changelog")
@@ -70,6 +98,29 @@ def publish_corrections(spark: SparkSession, tables_dir: str, changelog_dir: str
     return corrections
 
 
+def recover_rejected_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vote that the tallies give to no candidate, with what can still be read of it and whom it was for."""
+    return send_recovered_votes(spark, tables_dir, new_work_dir(spark, "recovered")).select(
+        "log_partition", "log_offset", "id", "voted_to", "candidate_id")
+
+
+def send_recovered_votes(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Send the restored votes to the count again, as messages in the topic folder
+    ``out_dir``/votes, and set the others aside in a quarantine table of this run.
+
+    A message keeps the place of the record it restores, so another run with the same
+    ``out_dir`` sends only what has not been sent."""
+    ensure_utc(spark)
+    votes = read_table(spark, tables_dir, VOTE_MESSAGES)
+    recovered = written_once(recover_votes(votes, checked_roster(spark, tables_dir)), "recovered")
+    messages = recovered_messages(recovered)
+    if is_directory(spark, f"{out_dir}/votes"):
+        messages = messages.join(spark.read.schema(messages.schema).parquet(f"{out_dir}/votes"), RECORD_KEYS, "left_anti")
+    messages.write.mode("append").parquet(f"{out_dir}/votes")
+    recovered.where("candidate_id is null").write.parquet(f"{out_dir}/quarantine-{uuid.uuid4().hex[:12]}")
+    return recovered
+
+
 # --- The same results in plain SQL (DuckDB), used to check the plans. ------
 
 OFFSET_RANGES_SQL = """
@@ -105,3 +156,16 @@ sides AS (
 SELECT topic, candidate_id, gender, max(p) AS published_total, coalesce(max(c), 0) AS total_votes
 FROM sides GROUP BY topic, candidate_id, gender HAVING max(p) IS DISTINCT FROM coalesce(max(c), 0)
 """
+
+_DETAILS = [name for name in VOTER_FIELDS if name != "id"]
+_READ_AGE = "CASE WHEN regexp_matches(age, '^\\s*-?[0-9]+\\s*$') THEN try_cast(trim(age, ' ' || chr(9) || chr(10) || chr(13)) AS INTEGER) END"
+_SAME = {name: f"coalesce(v.{name}, '') = coalesce(r.{name}, '')" if name != "age" else "v.age IS NOT DISTINCT FROM r.age" for name in _DETAILS}
+
+ALTERED_VOTES_SQL = "WITH " + DECODED_VOTES_SQL + f""",
+r AS (SELECT DISTINCT * REPLACE ({_READ_AGE} AS age) FROM voter_registry),
+c AS (SELECT v.log_partition, v.log_offset, v.id, {", ".join(f"{same} AS {name}" for name, same in _SAME.items())}
+      FROM votes v JOIN r ON r.id = v.id)
+SELECT log_partition, log_offset, id, CAST(min({" + ".join(f"(NOT {name})::INT" for name in _DETAILS)}) AS INTEGER) AS differences,
+  concat_ws(',', {", ".join(f"CASE WHEN NOT bool_or({name}) THEN '{name}' END" for name in _DETAILS)}) AS unknown_details
+FROM c GROUP BY log_partition, log_offset, id HAVING min({" + ".join(f"(NOT {name})::INT" for name in _DETAILS)}) > 0
+"""

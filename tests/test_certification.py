@@ -4,11 +4,14 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import differences, duckdb_over, normalized
 from pollwise.operators import joins
 from pollwise.operators.canvass import certified_result, double_voters
+from pollwise.operators.decode import decode_votes
 from pollwise.operators.offsets import offset_ranges
+from pollwise.operators.recovery import recover_votes
 from pollwise.plans import certification as jobs
 from pollwise.plans.registration import registration_clusters
 
@@ -16,6 +19,7 @@ CHECKED = {
     "check_vote_log": jobs.OFFSET_RANGES_SQL,
     "canvass_votes": jobs.CANVASSED_VOTES_SQL,
     "correct_published_totals": jobs.CORRECTED_TOTALS_SQL,
+    "votes_with_altered_details": jobs.ALTERED_VOTES_SQL,
 }
 
 
@@ -80,3 +84,60 @@ def test_ranges_join_across_blocks(spark):
         assert sorted(tuple(row) for row in offset_ranges(log, block).where("log_partition = 0").collect()) == [
             (0, 0, 3, None, 1), (0, 7, 10, 3, 0), (0, 15, 15, 4, 0), (0, 20, 21, 4, 0)]
     assert offset_ranges(log).where("log_partition = 1").first().missing_before is None
+
+
+# Made-up messages, some of them damaged on purpose: (value, id and voted_to that can be read, candidate).
+DAMAGED = [
+    (b'{"id":"v1","voted_to":" C1\\n"}', "v1", " C1\n", "c1"),
+    (b'[{"id":"v2","voted_to":"c2"}]', "v2", "c2", "c2"),
+    (b'{"id":"v3","nested":{"voted_to":"c1"},"age":4,"voted_to":"c2","city":"Sp', "v3", "c2", "c2"),
+    (b'{"id":"v4","voted_to":"c', "v4", None, None),
+    (b'{"id":"v5","nested":{"voted_to":"c1"', "v5", None, None),
+    (b'{"id":"v6","voted_to":"both"}', "v6", "both", None),
+    (b'[{"id":"v7","voted_to":"c1"},{}]', None, None, None),
+    (b'{"id":"v8","voted_to":"c1"} more', None, None, None),
+    (b"\xff\xfe", None, None, None), (None, None, None, None), (b"[]", None, None, None), (b"", None, None, None), (b"{", None, None, None),
+    (b'{"id":"v9"}', "v9", None, None),
+    (b'{"id"', None, None, None),
+]
+
+
+def test_rejected_votes_are_restored_as_far_as_they_can_be_read(spark):
+    roster = spark.createDataFrame([("c1",), ("c2",), ("Both",), ("BOTH",)], "candidate_id string")
+    rows = [(0, at, row[0]) for at, row in enumerate(DAMAGED)] + [(1, 0, b'{"id":"v0","voted_to":"c1"}'), (0, 0, DAMAGED[0][0])]
+    raw = spark.createDataFrame(rows, "log_partition int, log_offset long, value binary")
+    found = recover_votes(raw, roster).orderBy("log_offset").collect()
+    assert [(row.log_offset, row.id, row.voted_to, row.candidate_id) for row in found] == [(at, *row[1:]) for at, row in enumerate(DAMAGED)]
+
+
+def test_a_second_run_sends_no_vote_again(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    found = jobs.send_recovered_votes(spark, folder, scratch)
+    restored = found.where("candidate_id is not null").count()
+    assert 0 < restored < found.count()
+    jobs.send_recovered_votes(spark, folder, scratch)
+    sent = spark.read.parquet(f"{scratch}/votes")
+    assert sent.count() == restored
+    again = decode_votes(sent, ["voted_to"], []).join(spark.read.parquet(f"{folder}/candidate_roster.parquet"), F.col("voted_to") == F.col("candidate_id"))
+    assert again.count() == restored
+
+
+def test_roll_has_the_fullest_line_of_each_person(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    lines = [row.asDict() for row in spark.read.parquet(f"{folder}/voter_registry.parquet").collect()]
+    cluster = {row.id: row.cluster_id for row in registration_clusters(spark, folder).collect()}
+    best, ids = {}, {}
+    for line in lines:
+        clean = {name: (text or "").strip(" \t\r\n") or None for name, text in line.items() if name != "id"}
+        clean["gender"] = clean["gender"] and clean["gender"].lower()
+        digits = clean["age"] and clean["age"].isascii() and clean["age"].isdigit() and int(clean["age"]) < 2**31
+        clean["age"] = clean["age"] if digits else None
+        order = (sum(text is None for text in clean.values()), *[(text is not None, text or "") for text in [line["id"], *clean.values()]])
+        person = cluster.get(line["id"], line["id"])
+        ids.setdefault(person, set()).add(line["id"])
+        best[person] = min(best.get(person, (order, clean)), (order, clean), key=lambda found: found[0])
+    want = [(person, len(ids[person]), *[text and int(text) if name == "age" else text for name, text in clean.items()])
+            for person, (_, clean) in best.items()]
+    roll = jobs.build_electoral_roll(spark, folder)
+    assert roll.columns[2:] == jobs.VOTER_FIELDS[1:]
+    assert normalized(map(tuple, roll.collect())) == normalized(want)
