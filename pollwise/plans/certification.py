@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from pollwise.operators import canvass as cv
+from pollwise.operators.areas import area_results
 from pollwise.operators.changelog import TALLY_KEYS, decode_tally_feed
 from pollwise.operators.clusters import registration_clusters
 from pollwise.operators.decode import VOTER_FIELDS
@@ -80,6 +81,12 @@ def write_electoral_roll(spark: SparkSession, tables_dir: str, out_dir: str) ->
     return roll
 
 
+def publish_area_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each candidate's votes by city, places with too few voters merged into larger areas, as written to the published table."""
+    votes = vote_records(spark, tables_dir, ["id", "state", "city", "voted_to"], [])
+    return written_once(area_results(votes, checked_roster(spark, tables_dir)), "area-results")
+
+
 def correct_published_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every published total that a recount of the vote topic contradicts, with the right one, which is published."""
     return publish_corrections(spark, tables_dir, f"{new_work_dir(spark, 'corrections')}/changelog")

@@ -141,3 +141,22 @@ def test_roll_has_the_fullest_line_of_each_person(spark, data_root, scratch):
     roll = jobs.build_electoral_roll(spark, folder)
     assert roll.columns[2:] == jobs.VOTER_FIELDS[1:]
     assert normalized(map(tuple, roll.collect())) == normalized(want)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_published_areas_are_safe_and_as_small_as_can_be(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    candidates = [row.candidate_id for row in spark.read.parquet(f"{folder}/candidate_roster.parquet").collect()]
+    rest = [row for row in jobs.vote_records(spark, folder, ["id", "state", "city", "voted_to"]).collect() if row.voted_to in candidates]
+    want = {}
+    for place in (lambda row: (row.state, row.city) if row.state and row.city else None,
+                  lambda row: (row.state, None) if row.state else None, lambda row: (None, None)):
+        groups = {}
+        for row in rest:
+            groups.setdefault(place(row), []).append(row)
+        safe = {key for key, rows in groups.items() if key and len({row.id for row in rows} - {None, ""}) >= 10 and len({row.voted_to for row in rows}) > 1}
+        for key in safe:
+            want |= {(*key, candidate): sum(row.voted_to == candidate for row in groups[key]) for candidate in candidates}
+        rest = [row for row in rest if place(row) not in safe]
+    found = jobs.publish_area_results(spark, folder).collect()
+    assert len(found) == len(want) and {(row.state, row.city, row.candidate_id): row.total_votes for row in found} == want
