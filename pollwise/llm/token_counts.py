@@ -105,6 +105,13 @@ class Encoding:
                 wanted &= ~found
                 if not wanted:
                     break
+            # Of a vocabulary in which some prefix has no such last token, that prefix is encoded.
+            if wanted & INSIDE:
+                parts = self.inner.tokenize(piece[:end])
+                last.append(parts[-1].value)
+                inside.append(len(parts))
+            if wanted & CLOSING:
+                whole.append(len(self.closing.tokenize(piece[:end])))
         self.piece = piece
         return whole.copy()
 
