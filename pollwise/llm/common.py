@@ -52,6 +52,40 @@ def sum_before(rows: DataFrame, group: str, part: str, order: list[str], value:
 MOST_SENT = 1_000_000
 
 
+def few(rows: DataFrame) -> bool:
+    """Whether ``rows``, narrow and already written, can be sent to every machine."""
+    return rows.limit(MOST_SENT + 1).count() <= MOST_SENT
+
+
 def sent_if_small(rows: DataFrame) -> DataFrame:
     """``rows``, narrow and already written, marked to be sent to every machine if they are few; else joins shuffle them."""
-    return F.broadcast(rows) if rows.limit(MOST_SENT + 1).count() <= MOST_SENT else rows
+    return F.broadcast(rows) if few(rows) else rows
+
+
+def key_filter(keys: DataFrame, key: str, places: int = MOST_SENT) -> DataFrame:
+    """``keys``, of which ``key`` is a 64-bit hash, as a table of bits: at most ``places`` rows, however many keys there are."""
+    place, bit = F.pmod(key, F.lit(places)), F.shiftrightunsigned(key, 58).cast("int")
+    return keys.select(place.alias("_place"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("_bit")).groupBy("_place").agg(
+        F.bit_or("_bit").alias("_bits"))
+
+
+def with_filter(rows: DataFrame, bits: DataFrame, key: str | Column, name: str, places: int = MOST_SENT) -> DataFrame:
+    """Add ``name``: false where ``key`` is surely not among the keys of ``bits`` (see :func:`key_filter`).
+
+    It is true for all of them, and for about one other in 64 when there are as many keys as ``places``.
+    """
+    found = rows.withColumn("_key", F.col(key) if isinstance(key, str) else key).withColumn("_place", F.pmod("_key", F.lit(places)))
+    found = found.join(F.broadcast(bits), "_place", "left")
+    is_set = F.getbit("_bits", F.shiftrightunsigned("_key", 58).cast("int")) == 1
+    return found.select(*rows.columns, F.coalesce(is_set, F.lit(False)).alias(name))
+
+
+def join_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Inner join of many ``rows`` with ``listed``, narrow and already written, on the hash ``key``.
+
+    If the list is too long to be sent to every machine, a filter of its keys is, so that
+    hardly any but the matching rows are shuffled.
+    """
+    if few(listed):
+        return rows.join(F.broadcast(listed), key)
+    return with_filter(rows, key_filter(listed, key), key, "_listed").where("_listed").drop("_listed").join(listed, key)

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollwise.llm.common import WORD, sent_if_small, with_row_keys
+from pollwise.llm.common import WORD, few, join_listed, key_filter, sent_if_small, with_filter, with_row_keys
 from pollwise.session import written_once
 
 MOST_EDITS = 2
@@ -63,9 +63,8 @@ def close_to_earlier(lines: DataFrame, most_edits: int = MOST_EDITS) -> DataFram
     segments = lines.select("key", F.explode(shared_segments(most_edits)).alias("at")).select("key", "at.segment")
     shared = segments.groupBy("segment").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("n")).where("low != high")
     shared = written_once(shared.select("segment", (F.col("n") > CROWD).alias("crowded")), "shared-segments")
-    met = written_once(
-        lines.withColumn("at", F.explode(shared_segments(most_edits))).select("key", "doc_id", "line", "text", "at.segment", "at.own")
-        .join(sent_if_small(shared), "segment"), "shared-segments")
+    entries = lines.withColumn("at", F.explode(shared_segments(most_edits))).select("key", "doc_id", "line", "text", "at.segment", "at.own")
+    met = written_once(join_listed(entries, shared, "segment"), "shared-segments")
     found = [_close_pairs(met.where("not crowded"), most_edits)]
     for segments in FINER:
         crowd = written_once(met.where("crowded").dropDuplicates(["key"]).select("key", "doc_id", "line", "text"), "shared-segments")
@@ -118,6 +117,23 @@ def _rarest_segments(lines: DataFrame, most_edits: int, segments: int, last: boo
     return written_once(met.select(*lines.columns, "segment", (F.col("own") & F.col("chosen").isNotNull()).alias("own"), "crowded"), "shared-segments")
 
 
+def long_lines(docs: DataFrame, firsts: DataFrame, least_chars: int) -> DataFrame:
+    """key, doc_id, line, text and chars of every text of a line of ``least_chars`` or more, once, where it occurs first.
+
+    ``firsts`` has key, first (doc_id and line) and n of every line.
+    """
+    lines = split_lines(docs).withColumn("chars", F.length("text")).where(F.col("chars") >= least_chars)
+    # Lines that occur once, the most by far, need no look-up.
+    again = firsts.where("n > 1").select("key", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line"))
+    is_first = "first_line is null or (doc_id <=> first_doc and line = first_line)"
+    columns = ["key", "doc_id", "line", "text", "chars"]
+    if few(again):
+        return lines.join(F.broadcast(again), "key", "left").where(is_first).select(*columns)
+    marked = with_filter(lines, written_once(key_filter(again, "key"), "lines"), "key", "again")
+    repeated = written_once(marked.where("again").join(again, "key", "left").where(is_first).select(*columns), "lines")
+    return marked.where("not again").select(*columns).union(repeated)
+
+
 def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
     """doc_id, line and near of every line of ``docs`` (doc_id, text) that repeats an earlier one.
 
@@ -128,13 +144,7 @@ def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
     places = written_once(split_lines(docs).select("doc_id", "line", "key"), "lines")
     place = F.struct("doc_id", "line")
     firsts = written_once(places.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("n")), "lines")
-    # Lines that occur once, the most by far, need no look-up.
-    again = sent_if_small(firsts.where("n > 1").select("key", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line")))
-    distinct = (
-        split_lines(docs).withColumn("chars", F.length("text")).where(F.col("chars") >= CHARS_PER_EDIT * most_edits)
-        .join(again, "key", "left").where("first_line is null or (doc_id <=> first_doc and line = first_line)")
-        .select("key", "doc_id", "line", "text", "chars")
-    )
+    distinct = long_lines(docs, firsts, CHARS_PER_EDIT * most_edits)
     near = written_once(close_to_earlier(distinct, most_edits).withColumn("near", F.lit(True)), "lines")
     copies = written_once(firsts.where("n > 1").select("key", "first").join(near, "key", "full"), "lines")
     return (

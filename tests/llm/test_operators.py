@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from pollwise.llm import language_model
+from pollwise.llm import common, language_model
 from pollwise.llm import lines as lines_module
 from pollwise.llm.binary_codes import near_vectors
 from pollwise.llm.fingerprints import near_duplicates, one_of_each, simhash
@@ -185,3 +185,19 @@ def test_vectors_without_direction_take_no_part(spark):
         best = sorted((-float(v @ usable[query]), i) for i, v in usable.items() if i != query)[:5]
         assert [row.vec_id for row in near if row.query_id == query] == [i for _, i in best]
     assert near_vectors(table.limit(0)).count() == nearest_vectors(table.limit(0), table["vec_id"] == 0).count() == 0
+
+
+def test_repeated_lines_of_long_lists_are_the_same(spark, monkeypatch):
+    rng = random.Random(9)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(30)]
+    lines = [" ".join(rng.choice(words) for _ in range(8)) for _ in range(30)]
+    lines += [rng.choice(lines) + rng.choice(["", "", "x"]) for _ in range(60)] + ["}", "}", ""]
+    docs = spark.createDataFrame([(i, "\n".join(lines[i::20])) for i in range(20)], "doc_id long, text string")
+    want = sorted(map(tuple, repeated_lines(docs).collect()))
+    monkeypatch.setattr(common, "MOST_SENT", 3)
+    with_text = []
+    monkeypatch.setattr(lines_module, "join_listed", lambda rows, listed, key: with_text.append(common.join_listed(rows, listed, key)) or with_text[-1])
+    assert want and sorted(map(tuple, repeated_lines(docs).collect())) == want
+    # Of either list only its filter is sent, before the texts are shuffled.
+    plan = with_text[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "_bits" in plan and plan.count("strategy=broadcast") == 2
