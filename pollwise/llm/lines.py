@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollwise.llm.common import WORD, few, join_listed, key_filter, sent_if_small, with_filter, with_row_keys
+from pollwise.llm.common import WORD, few, join_listed, key_filter, with_filter, with_row_keys
 from pollwise.session import written_once
 
 MOST_EDITS = 2
@@ -148,7 +148,7 @@ def repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
     near = written_once(close_to_earlier(distinct, most_edits).withColumn("near", F.lit(True)), "lines")
     copies = written_once(firsts.where("n > 1").select("key", "first").join(near, "key", "full"), "lines")
     return (
-        places.join(sent_if_small(copies), "key").where(F.col("near") | (place != F.col("first")))
+        join_listed(places, copies, "key").where(F.col("near") | (place != F.col("first")))
         .select("doc_id", "line", F.coalesce("near", F.lit(False)).alias("near"))
     )
 
