@@ -38,6 +38,22 @@ def learn_rotation(vectors: np.ndarray, bits: int, rounds: int = 50, seed: int =
     return axes @ turn
 
 
+def close_codes(codes: DataFrame) -> DataFrame:
+    """Pairs (id, anchor) of ``codes`` (id, code) that meet in a table and differ in MOST_BITS at most."""
+    mask = (1 << SEGMENT_BITS) - 1
+    cut = [F.shiftright("code", SEGMENT_BITS * s).bitwiseAND(F.lit(mask)) for s in range(SEGMENTS)]
+    entry = lambda s, value: (value + (s << SEGMENT_BITS)).cast("int")
+    tables = codes.select("id", "code", F.explode(F.array(*(entry(s, cut[s]) for s in range(SEGMENTS)))).alias("entry"))
+    balls = [entry(s, cut[s].bitwiseXOR(F.lit(flip))) for s in range(SEGMENTS) for flip in [0, *(1 << b for b in range(SEGMENT_BITS))]]
+    probes = codes.select(F.col("id").alias("other"), F.col("code").alias("other_code"), F.explode(F.array(*balls)).alias("entry"))
+    # Both sides are shuffled: one row of codes makes many of either, so the size of codes says nothing about what a broadcast would hold.
+    return (
+        tables.hint("merge").join(probes, "entry").where("id != other")
+        .where(F.bit_count(F.col("code").bitwiseXOR(F.col("other_code"))) <= MOST_BITS)
+        .select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("anchor")).distinct()
+    )
+
+
 def near_vectors(rows: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFrame:
     """Per row of ``rows`` (vec_id, embedding): vec_id, n_links, component_id, kept.
 
@@ -69,17 +85,7 @@ def near_vectors(rows: DataFrame, least_cosine: float = LEAST_COSINE) -> DataFra
 
     kind = rows.schema["vec_id"].dataType.simpleString()
     codes = written_once(distinct.select("id", "embedding").mapInArrow(encode, f"id {kind}, code long"), "vector-codes")
-    mask = (1 << SEGMENT_BITS) - 1
-    cut = [F.shiftright("code", SEGMENT_BITS * s).bitwiseAND(F.lit(mask)) for s in range(SEGMENTS)]
-    entry = lambda s, value: (value + (s << SEGMENT_BITS)).cast("int")
-    tables = codes.select("id", "code", F.explode(F.array(*(entry(s, cut[s]) for s in range(SEGMENTS)))).alias("entry"))
-    balls = [entry(s, cut[s].bitwiseXOR(F.lit(flip))) for s in range(SEGMENTS) for flip in [0, *(1 << b for b in range(SEGMENT_BITS))]]
-    probes = codes.select(F.col("id").alias("other"), F.col("code").alias("other_code"), F.explode(F.array(*balls)).alias("entry"))
-    pairs = (
-        tables.join(probes, "entry").where("id != other")
-        .where(F.bit_count(F.col("code").bitwiseXOR(F.col("other_code"))) <= MOST_BITS)
-        .select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("anchor")).distinct()
-    )
+    pairs = close_codes(codes)
     other = distinct.select(F.col("id").alias("anchor"), F.col("embedding").alias("vector"), F.col("norm").alias("length"), F.col("copies").alias("more"))
     links = written_once(
         pairs.join(distinct, "id").join(other, "anchor")

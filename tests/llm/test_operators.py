@@ -8,7 +8,7 @@ import pytest
 
 from pollwise.llm import common, language_model
 from pollwise.llm import lines as lines_module
-from pollwise.llm.binary_codes import near_vectors
+from pollwise.llm.binary_codes import close_codes, near_vectors
 from pollwise.llm.fingerprints import near_duplicates, one_of_each, simhash
 from pollwise.llm.language_model import score_texts
 from pollwise.llm.lines import repeated_lines, without_repeated_lines
@@ -19,6 +19,7 @@ from pollwise.llm.quality import site_quality
 from pollwise.llm.repeats import without_repeats
 from pollwise.llm.suffixes import repeated_starts, suffix_array
 from pollwise.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity, toxic_segments, without_toxic
+from pollwise.session import written_once
 
 # Made-up rows; the extra columns are named like the operators' own.
 DOCS = "doc_id long, text string, lang string, source string, n_chars int, line int, key long, fingerprint long"
@@ -201,3 +202,14 @@ def test_repeated_lines_of_long_lists_are_the_same(spark, monkeypatch):
     # Of either list only its filter is sent, before the texts are shuffled.
     plan = with_text[0]._jdf.queryExecution().optimizedPlan().toString()
     assert "_bits" in plan and plan.count("strategy=broadcast") == 2
+
+
+def test_codes_meet_without_a_broadcast(spark):
+    codes = written_once(spark.range(300).selectExpr("id", "id * id * 7919 as code"), "codes")
+    least = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10MB")
+    try:
+        pairs = close_codes(codes)
+        assert pairs.count() > 0 and "BroadcastExchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", least)
