@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollwise.llm.common import MOST_SENT, sent_if_small
+from pollwise.llm.common import MOST_SENT, key_filter, sent_if_small, with_filter
 from pollwise.session import written_once
 
 #: Signs that no phrase crosses.
@@ -41,15 +41,16 @@ def words_key(first: int, length: int) -> Column:
 
 
 def cut_windows(windows: DataFrame, often: list[DataFrame], longest: int) -> DataFrame:
-    """End each window before it would hold a pair, triple, ... that is in none of the lists ``often``."""
-    columns = [f"w{nth}" for nth in range(1, longest + 1)]
-    for length, keys in enumerate(often, 2):
-        for last in range(length, longest + 1):
-            found = windows.withColumn("key", words_key(last - length + 1, length)).join(F.broadcast(keys), "key", "left")
-            goes_on = F.col("known").isNotNull() & F.col(f"w{last - 1}").isNotNull()
-            windows = found.select("lang", *[F.when(goes_on, F.col(name)).alias(name) if name == f"w{last}" else name for name in columns])
-    for nth in range(3, longest + 1):
-        windows = windows.withColumn(f"w{nth}", F.when(F.col(f"w{nth - 1}").isNotNull(), F.col(f"w{nth}")))
+    """End each window before it would hold a pair, triple, ... that is surely in none of the lists ``often``.
+
+    The lists are filters of pairs, triples and so on. What is in one has its shorter parts in those
+    before, so each word is looked up once, with as many words before it as there are lists for.
+    """
+    for last in range(2, longest + 1 if often else 2):
+        length = min(last, len(often) + 1)
+        found = with_filter(windows, often[length - 2], words_key(last - length + 1, length), "goes_on", MOST_SENT)
+        goes_on = F.col("goes_on") & F.col(f"w{last - 1}").isNotNull()
+        windows = found.select("lang", *[F.when(goes_on, F.col(name)).alias(name) if name == f"w{last}" else name for name in windows.columns[1:]])
     return windows
 
 
@@ -59,16 +60,14 @@ def frequent_windows(docs: DataFrame, longest: int, least: int) -> DataFrame:
     A phrase is no more frequent than the pairs and triples inside it. Those are counted by
     a hash, in which others can only add to a count, so no frequent one is missed. This
     leaves few different windows to count, and changes no count of a frequent phrase.
-    Where a list of frequent ones is too long to be sent to every machine, windows stay longer.
+    Every machine gets a filter of the frequent ones, whose size has a limit; what
+    it lets through by chance only makes a window longer.
     """
     often: list[DataFrame] = []
     for length in range(2, longest):
         windows = cut_windows(word_windows(docs, length), often, length).where(F.col(f"w{length}").isNotNull())
         keys = windows.groupBy(words_key(1, length).alias("key")).count().where(F.col("count") >= least)
-        keys = written_once(keys.select("key", F.lit(True).alias("known")), "phrases")
-        if keys.count() > MOST_SENT:
-            break
-        often.append(keys)
+        often.append(written_once(key_filter(keys, "key", MOST_SENT), "phrases"))
     windows = cut_windows(word_windows(docs, longest), often, longest)
     return windows.groupBy("lang", *[f"w{nth}" for nth in range(1, longest + 1)]).agg(F.count("*").alias("times"))
 
