@@ -5,42 +5,34 @@ code, or first name, last name and photo. Clusters are the connected
 components of these links.
 
 Links are never enumerated as all pairs of a group: each group links every
-member to the group's smallest id (a star), which preserves connectivity
-with one edge per member. Components come from repeated star contraction of those
-edges; each round's edges are written to the shared checkpoint folder, which
-cuts the lineage and survives executor loss.
+member to the group's first line (a star), which preserves connectivity
+with one edge per member. Lines stand for their ids as numbers, which take a
+fraction of the room. The stars of the photos, by far the most where a photo
+serves many people, are shrunk to their first lines at once; components of the
+rest come from repeated star contraction. Each round's edges are written to the shared
+checkpoint folder, which cuts the lineage and survives executor loss.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollwise.session import written_once
 
-LINK_KEYS = [
-    ["firstName", "lastName", "postal_code"],
-    ["firstName", "lastName", "voter_photo_url"],
-]
+NAME_AND_PHOTO = ["firstName", "lastName", "voter_photo_url"]
+#: What else links lines; those of one id belong together.
+LINK_KEYS = [["id"], ["firstName", "lastName", "postal_code"]]
 
 
 def star_edges(lines: DataFrame, keys: list[str]) -> DataFrame:
-    """Edges (id, anchor) from each member of a key group to the group's
-    smallest id. Groups with a NULL key part link nothing."""
-    present = lines.where(F.col("id").isNotNull())
-    for k in keys:
-        present = present.where(F.col(k).isNotNull())
-    members = present.select("id", *keys).distinct()
-    anchors = members.groupBy(*keys).agg(F.min("id").alias("anchor"))
-    return members.join(anchors, keys).where(F.col("id") != F.col("anchor")).select("id", "anchor")
-
-
-def link_edges(lines: DataFrame, link_keys: list[list[str]] | None = None) -> DataFrame:
-    edges = None
-    for keys in link_keys or LINK_KEYS:
-        part = star_edges(lines, keys)
-        edges = part if edges is None else edges.unionByName(part)
-    return edges.distinct()
+    """Edges (line, anchor) from each member of a key group to the group's
+    first line. Groups with a NULL key part link nothing."""
+    members = lines.dropna(subset=keys).select("line", *keys)
+    anchors = members.groupBy(*keys).agg(F.min("line").alias("anchor"), F.max("line").alias("last"))
+    return members.join(anchors.where("anchor < last").drop("last"), keys).where("line != anchor").select("line", "anchor")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -72,9 +64,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.withColumnRenamed("anchor", "label").unionByName(roots)
 
 
+def linked_lines(lines: DataFrame) -> DataFrame:
+    """line and label of every line that is linked with another; those linked with each other have one label."""
+    stars = written_once(star_edges(lines, NAME_AND_PHOTO), "clusters")
+    edges = reduce(DataFrame.union, [star_edges(lines, keys) for keys in LINK_KEYS])
+    for end in ("line", "anchor"):
+        centres = stars.select(F.col("line").alias(end), F.col("anchor").alias("centre"))
+        edges = edges.join(centres, end, "left").withColumn(end, F.coalesce("centre", end)).drop("centre")
+    joined = written_once(connected_components(edges.withColumnRenamed("line", "id")).withColumnRenamed("id", "anchor"), "clusters")
+    members = stars.join(joined, "anchor", "left").select("line", F.coalesce("label", "anchor").alias("label"))
+    # The centres of stars stand for themselves, as do lines outside all stars.
+    centres = stars.select("anchor").distinct().join(joined, "anchor", "full")
+    return members.union(centres.select("anchor", F.coalesce("label", "anchor")))
+
+
 def registration_clusters(lines: DataFrame) -> DataFrame:
     """Per id in a cluster of two or more ids: the cluster (its smallest id)
     and the cluster size."""
-    labels = connected_components(link_edges(lines))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("id", F.col("label").alias("cluster_id"), "cluster_size")
+    columns = dict.fromkeys(name for keys in [*LINK_KEYS, NAME_AND_PHOTO] for name in keys)
+    lines = written_once(lines.where("id is not null").select(*columns, F.monotonically_increasing_id().alias("line")), "clusters")
+    members = written_once(linked_lines(lines).join(lines.select("line", "id"), "line").select("id", "label").distinct(), "clusters")
+    clusters = members.groupBy("label").agg(F.min("id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size"))
+    return members.join(clusters.where("cluster_size > 1"), "label").select("id", "cluster_id", "cluster_size")

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pollwise.functions.hashing import seeded_hash
+from pollwise.operators import clusters
 from pollwise.operators import results as res
 from pollwise.operators.changelog import previous_in_key, running_leader, segment_width
 from pollwise.operators.clusters import registration_clusters
@@ -140,6 +141,18 @@ def test_clusters_match_union_find(spark):
     assert got == _union_find(pairs)
 
 
+def test_people_who_share_a_photo_need_no_rounds(spark, monkeypatch):
+    # Made-up registry lines: 40 ids with one name and photo, two of which also share a postcode with another id.
+    cols = "id string, firstName string, lastName string, postal_code string, voter_photo_url string"
+    lines = [(f"i{n:02}", "Ann", "Lee", f"z{n}", "p1") for n in range(10, 50)] + [("i01", "Ann", "Lee", "z10", "p2"), ("i60", "Ann", "Lee", "z49", None)]
+    edges = []
+    monkeypatch.setattr(clusters, "connected_components", lambda found, plain=clusters.connected_components: edges.append(found.count()) or plain(found))
+    found = registration_clusters(spark.createDataFrame(lines, cols)).collect()
+    assert sorted(row.id for row in found) == sorted(line[0] for line in lines)
+    assert {(row.cluster_id, row.cluster_size) for row in found} == {("i01", 42)}
+    assert edges == [2]
+
+
 def test_enrichment_is_a_broadcast_join_without_python(spark, folder):
     plan = tallies.enrich_votes(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
