@@ -54,10 +54,11 @@ def double_voters(clusters: DataFrame, votes: DataFrame) -> DataFrame:
     """Ids that voted while another id of their registration cluster voted too.
 
     Returns id, cluster_id, ids_voted (the cluster's ids that voted), total_votes and
-    first_msg_at of the id's own records. Votes are reduced to one row per id first.
+    first_msg_at of the id's own records. Votes are reduced to one row per id first,
+    and written, since the count per cluster would read all of them again.
     """
     voted = votes.where(F.coalesce(F.col("id") != "", F.lit(False))).groupBy("id").agg(
         F.count(F.lit(1)).alias("total_votes"), F.min("msg_timestamp").alias("first_msg_at"))
-    members = clusters.select("id", "cluster_id").join(voted, "id")
+    members = written_once(clusters.select("id", "cluster_id").join(voted, "id"), "double-voters")
     several = members.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("ids_voted")).where("ids_voted > 1")
     return members.join(several, "cluster_id").select("id", "cluster_id", "ids_voted", "total_votes", "first_msg_at")

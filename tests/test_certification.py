@@ -77,6 +77,14 @@ def test_double_voters_need_two_ids_that_voted(spark):
     assert sorted(map(tuple, double_voters(clusters, votes).collect())) == [("a", "a", 2, 2, 1), ("b", "a", 2, 1, 3)]
 
 
+def test_double_voters_read_the_votes_once(spark):
+    clusters = spark.createDataFrame([("a", "a"), ("b", "a")], "id string, cluster_id string")
+    votes = spark.createDataFrame([("a", 1), ("b", 3)], "id string, msg_timestamp int")
+    found = double_voters(clusters, votes)
+    assert "ExistingRDD" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 2
+
+
 def test_ranges_join_across_blocks(spark):
     offsets = [0, 1, 2, 3, 3, 7, 8, 9, 10, 15, 20, 21]
     log = spark.createDataFrame([(0, offset) for offset in offsets] + [(1, 5)], "log_partition int, log_offset long")

@@ -141,6 +141,13 @@ def test_clusters_match_union_find(spark):
     assert got == _union_find(pairs)
 
 
+def test_names_that_run_together_alike_link_nothing(spark):
+    # Made-up registry lines whose texts are the same once they are joined.
+    cols = "id string, firstName string, lastName string, postal_code string, voter_photo_url string"
+    lines = [("i1", "Ann", "aLee", "10", None), ("i2", "Anna", "Lee", "10", None), ("i3", "Ann", "aLee1", "0", None), ("i4", "", "AnnaLee", "10", "")]
+    assert registration_clusters(spark.createDataFrame(lines, cols)).count() == 0
+
+
 def test_people_who_share_a_photo_need_no_rounds(spark, monkeypatch):
     # Made-up registry lines: 40 ids with one name and photo, two of which also share a postcode with another id.
     cols = "id string, firstName string, lastName string, postal_code string, voter_photo_url string"
