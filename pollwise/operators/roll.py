@@ -24,22 +24,23 @@ def clean_lines(registry: DataFrame) -> DataFrame:
 
 
 def persons(registry: DataFrame, clusters: DataFrame) -> DataFrame:
-    """The person behind every registry id: id and person, the smallest id of its cluster, else the id itself."""
+    """The person behind every registry id: id; person, the smallest id of its cluster, else the id itself;
+    and merged_ids, how many ids the person has."""
     ids = registry.select("id").where("id is not null").distinct()
-    return ids.join(clusters.select("id", "cluster_id"), "id", "left").select("id", F.coalesce("cluster_id", "id").alias("person"))
+    return ids.join(clusters, "id", "left").select(
+        "id", F.coalesce("cluster_id", "id").alias("person"), F.coalesce("cluster_size", F.lit(1).cast("bigint")).alias("merged_ids"))
 
 
 def electoral_roll(registry: DataFrame, people: DataFrame) -> DataFrame:
     """One line per person of ``people`` (see :func:`persons`), with all details from one registry line.
 
     That is the cleaned line with the fewest gaps; in a tie the first by its columns,
-    NULL before text. ``merged_ids`` counts the person's ids.
+    NULL before text.
     """
     gaps = sum(F.col(name).isNull().cast("int") for name in DETAILS)
     lines = clean_lines(registry).join(people, "id")
-    best = lines.groupBy("person").agg(F.min(F.struct(gaps.alias("gaps"), "id", *DETAILS)).alias("line"))
-    sizes = people.groupBy("person").agg(F.count(F.lit(1)).alias("merged_ids"))
-    return best.join(sizes, "person").select(
+    best = lines.groupBy("person", "merged_ids").agg(F.min(F.struct(gaps.alias("gaps"), "id", *DETAILS)).alias("line"))
+    return best.select(
         F.col("person").alias("id"), "merged_ids",
         *[F.col(f"line.{name}").cast("int" if name == "age" else "string").alias(name) for name in DETAILS])
 

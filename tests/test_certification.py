@@ -12,8 +12,10 @@ from pollwise.operators.canvass import certified_result, double_voters
 from pollwise.operators.decode import decode_votes
 from pollwise.operators.offsets import offset_ranges
 from pollwise.operators.recovery import recover_votes
+from pollwise.operators.roll import electoral_roll, persons
 from pollwise.plans import certification as jobs
 from pollwise.plans.registration import registration_clusters
+from pollwise.session import written_once
 
 CHECKED = {
     "check_vote_log": jobs.OFFSET_RANGES_SQL,
@@ -151,6 +153,16 @@ def test_roll_has_the_fullest_line_of_each_person(spark, data_root, scratch):
     assert normalized(map(tuple, roll.collect())) == normalized(want)
 
 
+def test_roll_reads_the_people_once(spark):
+    # Made-up registry lines: "a" and "b" are one person, who has the fuller line under "b".
+    lines = spark.createDataFrame([("a", "Ann", None), ("b", "Ann", "Rome"), ("b", "Ann", "Rome"), ("c", "Bo", None)], "id string, firstName string, city string")
+    lines = lines.select("id", *[F.col(name) if name in lines.columns else F.lit(None).cast("string").alias(name) for name in jobs.VOTER_FIELDS[1:]])
+    clusters = spark.createDataFrame([("a", "a", 2), ("b", "a", 2)], "id string, cluster_id string, cluster_size long")
+    roll = electoral_roll(lines, written_once(persons(lines, clusters), "persons"))
+    assert roll._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    assert sorted((row.id, row.merged_ids, row.firstName, row.city) for row in roll.collect()) == [("a", 2, "Ann", "Rome"), ("c", 1, "Bo", None)]
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
 def test_published_areas_are_safe_and_as_small_as_can_be(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
